@@ -23,7 +23,7 @@ def parse_date_inferred(col: Column, column_name: str = "date") -> Column:
     The time is dropped.  Non-null text matching no form fails the job.
     """
     stripped = F.regexp_replace(col, TIME_SUFFIX, "")
-    parsed = F.coalesce(F.try_to_date(stripped, F.lit(MDY_FORMAT)), F.try_to_date(stripped, F.lit(ISO_FORMAT)))
+    parsed = F.coalesce(F.try_to_date(stripped, MDY_FORMAT), F.try_to_date(stripped, ISO_FORMAT))
     return F.when(col.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparseable {column_name}: "), col))).otherwise(parsed)
 
 
