@@ -122,3 +122,18 @@ def sub_category_association_rules(silver: DataFrame, min_support: float = MIN_S
         "confidence",
         "lift",
     )
+
+
+# DuckDB statement over ``orders_cleaned``: pair counts by a self-join of the baskets.
+SUB_CATEGORY_PAIR_AFFINITY_SQL = """
+SELECT x.item AS item_a, y.item AS item_b, count(*) AS orders_with_both,
+  count(*) / n.n AS support,
+  (count(*) / n.n) / ((ca.c / n.n) * (cb.c / n.n)) AS lift
+FROM (SELECT DISTINCT order_id, sub_category AS item FROM orders_cleaned WHERE order_id IS NOT NULL AND sub_category IS NOT NULL) x
+JOIN (SELECT DISTINCT order_id, sub_category AS item FROM orders_cleaned WHERE order_id IS NOT NULL AND sub_category IS NOT NULL) y
+  ON x.order_id = y.order_id AND x.item < y.item
+JOIN (SELECT sub_category AS item, count(DISTINCT order_id) AS c FROM orders_cleaned WHERE order_id IS NOT NULL GROUP BY 1) ca ON ca.item = x.item
+JOIN (SELECT sub_category AS item, count(DISTINCT order_id) AS c FROM orders_cleaned WHERE order_id IS NOT NULL GROUP BY 1) cb ON cb.item = y.item
+CROSS JOIN (SELECT count(DISTINCT order_id) AS n FROM orders_cleaned WHERE order_id IS NOT NULL AND sub_category IS NOT NULL) n
+GROUP BY x.item, y.item, n.n, ca.c, cb.c
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators import sql_fragments as q
+
 from ordermart.functions.dates import month_index, year_month
 from ordermart.functions.numeric import exact_sum, round_ratio, sum_scaled, unscale
 from ordermart.operators.ranking import global_running_sum
@@ -180,3 +182,94 @@ def attribute_variants(silver: DataFrame) -> DataFrame:
     return variants("customer", "customer_id", ["customer_name", "segment"]).unionByName(
         variants("product", "product_id", ["product_name", "category", "sub_category"])
     )
+
+
+# DuckDB statements over the view ``orders_cleaned`` used to test the reports above.
+TOP_CUSTOMERS_PER_SEGMENT_SQL = f"""
+SELECT segment, customer_id, rev / 100.0 + 0.0 AS revenue, rank FROM (
+  SELECT segment, customer_id, rev, CAST(rank() OVER (PARTITION BY segment ORDER BY rev DESC) AS BIGINT) AS rank
+  FROM (SELECT segment, customer_id, sum({q.cents('sales')}) AS rev FROM orders_cleaned
+        WHERE customer_id IS NOT NULL GROUP BY segment, customer_id) WHERE rev IS NOT NULL
+) WHERE rank <= 10
+"""
+
+CUSTOMER_RFM_SQL = f"""
+SELECT customer_id, max(order_date) AS last_order_date,
+  CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM orders_cleaned)) AS BIGINT) AS recency_days,
+  count(DISTINCT order_id) AS frequency, {q.exact_sum('sales')} AS monetary
+FROM orders_cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_CHURN_FLAGS_SQL = f"""
+SELECT customer_id, last_order_date, days_since, days_since > 180 AS churned, lifetime_revenue FROM (
+  SELECT customer_id, max(order_date) AS last_order_date,
+    CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM orders_cleaned)) AS BIGINT) AS days_since,
+    {q.exact_sum('sales')} AS lifetime_revenue
+  FROM orders_cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id
+) WHERE last_order_date IS NOT NULL
+"""
+
+_COHORT_LINES = f"""
+  SELECT l.customer_id, l.m, l.m - c.cohort AS months_since, c.cohort, l.sales
+  FROM (SELECT customer_id, {q.month_index('order_date')} AS m, sales FROM orders_cleaned
+        WHERE customer_id IS NOT NULL AND order_date IS NOT NULL) l
+  JOIN (SELECT customer_id, min({q.month_index('order_date')}) AS cohort FROM orders_cleaned
+        WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id) c USING (customer_id)
+"""
+
+COHORT_RETENTION_SQL = f"""
+SELECT {q.month_label('a.cohort')} AS cohort_month, CAST(a.months_since AS BIGINT) AS months_since, a.active AS active_customers,
+  s.size AS cohort_size, {q.round_away('a.active / s.size', 4)} AS retention
+FROM (SELECT cohort, months_since, count(DISTINCT customer_id) AS active FROM ({_COHORT_LINES}) GROUP BY ALL) a
+JOIN (SELECT cohort, count(DISTINCT customer_id) AS size FROM ({_COHORT_LINES}) GROUP BY ALL) s USING (cohort)
+"""
+
+COHORT_CUMULATIVE_REVENUE_SQL = f"""
+SELECT {q.month_label('cohort')} AS cohort_month, CAST(months_since AS BIGINT) AS months_since,
+  rev / 100.0 + 0.0 AS revenue, cum / 100.0 + 0.0 AS cumulative_revenue, size AS cohort_size,
+  round(cum / size) / 100.0 + 0.0 AS revenue_per_customer
+FROM (
+  SELECT a.cohort, a.months_since, a.rev, s.size,
+    sum(a.rev) OVER (PARTITION BY a.cohort ORDER BY a.months_since ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM (SELECT cohort, months_since, sum({q.cents('sales')}) AS rev FROM ({_COHORT_LINES}) GROUP BY ALL) a
+  JOIN (SELECT cohort, count(DISTINCT customer_id) AS size FROM ({_COHORT_LINES}) GROUP BY ALL) s USING (cohort)
+)
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+SELECT segment, order_year, count(*) AS customers, CAST(count_if(n >= 2) AS BIGINT) AS repeat_customers,
+  {q.round_away('count_if(n >= 2) / count(*)', 4)} AS repeat_rate
+FROM (SELECT segment, order_year, customer_id, count(DISTINCT order_id) AS n FROM orders_cleaned
+      WHERE customer_id IS NOT NULL AND order_year IS NOT NULL GROUP BY ALL)
+GROUP BY segment, order_year
+"""
+
+CUSTOMER_REVENUE_PARETO_SQL = f"""
+SELECT customer_id, CAST(row_number() OVER w AS BIGINT) AS position, rev / 100.0 + 0.0 AS revenue,
+  sum(rev) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(rev) OVER () AS cumulative_share
+FROM (SELECT customer_id, sum({q.cents('sales')}) AS rev FROM orders_cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id)
+WHERE rev IS NOT NULL
+WINDOW w AS (ORDER BY rev DESC, customer_id ASC)
+"""
+
+INTERPURCHASE_GAP_SQL = f"""
+SELECT customer_id, count(*) AS order_days,
+  CASE WHEN count(*) > 1 THEN {q.round_away("date_diff('day', min(order_date), max(order_date)) / (count(*) - 1)", 2)} END AS mean_gap_days,
+  CAST(max(gap) AS BIGINT) AS max_gap_days
+FROM (SELECT customer_id, order_date,
+        date_diff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+      FROM (SELECT DISTINCT customer_id, order_date FROM orders_cleaned WHERE customer_id IS NOT NULL AND order_date IS NOT NULL))
+GROUP BY customer_id
+"""
+
+CUSTOMER_ATTRIBUTE_VARIANTS_SQL = """
+SELECT 'customer' AS kind, customer_id AS id, coalesce(customer_name, '') || ' | ' || coalesce(segment, '') AS variant, lines
+FROM (SELECT customer_id, customer_name, segment, count(*) AS lines,
+        count(*) OVER (PARTITION BY customer_id) AS n
+      FROM orders_cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id, customer_name, segment) WHERE n >= 2
+UNION ALL
+SELECT 'product', product_id, coalesce(product_name, '') || ' | ' || coalesce(category, '') || ' | ' || coalesce(sub_category, ''), lines
+FROM (SELECT product_id, product_name, category, sub_category, count(*) AS lines,
+        count(*) OVER (PARTITION BY product_id) AS n
+      FROM orders_cleaned WHERE product_id IS NOT NULL GROUP BY product_id, product_name, category, sub_category) WHERE n >= 2
+"""

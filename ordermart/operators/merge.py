@@ -128,3 +128,48 @@ def late_line_revenue_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     delta = F.round((F.coalesce(F.col("revenue_after"), F.lit(0.0)) - F.coalesce(F.col("revenue_before"), F.lit(0.0))) * 100) / 100.0 + F.lit(0.0)
     return joined.filter(~F.col("revenue_before").eqNullSafe(F.col("revenue_after"))).withColumn("delta", delta)
+
+
+# DuckDB statements used to test the merges.  LATEST_RESEND_SQL reads
+# ``order_lines_resend``; MERGED_LINES_SQL also reads ``order_lines_raw``.
+_RAW_LIST = ", ".join(RAW_COLUMNS)
+
+DISTINCT_RAW_SQL = f"SELECT DISTINCT {_RAW_LIST} FROM order_lines_raw"
+
+LATEST_RESEND_SQL = f"""
+SELECT {_RAW_LIST} FROM (
+  SELECT *, row_number() OVER (PARTITION BY CAST(row_id AS BIGINT) ORDER BY exported_at DESC) AS rn
+  FROM order_lines_resend
+) WHERE rn = 1
+"""
+
+MERGED_LINES_SQL = f"""
+SELECT {_RAW_LIST} FROM ({DISTINCT_RAW_SQL})
+WHERE CAST(row_id AS BIGINT) NOT IN (SELECT CAST(row_id AS BIGINT) FROM order_lines_resend)
+UNION ALL
+{LATEST_RESEND_SQL}
+"""
+
+RESEND_CHANGE_REPORT_SQL = f"""
+SELECT CAST(n.row_id AS BIGINT) AS row_id, v.versions,
+  CASE WHEN o.row_id IS NULL THEN 'new'
+       WHEN len(list_filter([{", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in RAW_COLUMNS)}], lambda x: x IS NOT NULL)) > 0 THEN 'changed'
+       ELSE 'unchanged' END AS change,
+  CASE WHEN o.row_id IS NOT NULL THEN list_filter([{", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in RAW_COLUMNS)}], lambda x: x IS NOT NULL) END AS changed_columns
+FROM ({LATEST_RESEND_SQL}) n
+JOIN (SELECT CAST(row_id AS BIGINT) AS rid, count(DISTINCT exported_at) AS versions FROM order_lines_resend GROUP BY 1) v
+  ON v.rid = CAST(n.row_id AS BIGINT)
+LEFT JOIN ({DISTINCT_RAW_SQL}) o ON CAST(o.row_id AS BIGINT) = CAST(n.row_id AS BIGINT)
+"""
+
+LATE_LINE_REVENUE_IMPACT_SQL = """
+SELECT coalesce(b.region, a.region) AS region, coalesce(b.order_year_month, a.order_year_month) AS order_year_month,
+  b.revenue AS revenue_before, a.revenue AS revenue_after,
+  round((coalesce(a.revenue, 0) - coalesce(b.revenue, 0)) * 100) / 100.0 + 0.0 AS delta
+FROM (SELECT region, order_year_month, sum(CAST(round(sales * 100) AS BIGINT)) / 100.0 + 0.0 AS revenue
+      FROM before_silver WHERE order_date IS NOT NULL GROUP BY ALL) b
+FULL OUTER JOIN (SELECT region, order_year_month, sum(CAST(round(sales * 100) AS BIGINT)) / 100.0 + 0.0 AS revenue
+      FROM after_silver WHERE order_date IS NOT NULL GROUP BY ALL) a
+  ON b.region IS NOT DISTINCT FROM a.region AND b.order_year_month = a.order_year_month
+WHERE b.revenue IS DISTINCT FROM a.revenue
+"""

@@ -187,3 +187,18 @@ def monthly_revenue_forecast(silver: DataFrame, horizon: int = FORECAST_MONTHS,
     forecast = F.col("_icpt") + F.col("_slope") * F.col("m").cast("double") + F.coalesce(F.col("_season"), F.lit(0.0))
     label = F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"))
     return out.select(*keys, label.alias("order_year_month"), (F.round(F.greatest(forecast, F.lit(0.0)) * 100) / 100.0).alias("forecast_revenue"))
+
+
+# DuckDB statement over ``orders_cleaned``: least-squares fit per sub-category.
+DISCOUNT_MARGIN_REGRESSION_SQL = """
+SELECT sub_category, n, slope, intercept,
+  CASE WHEN slope IS NOT NULL AND vy > 0 THEN 1 - (vy - slope * cxy) / vy END AS r2
+FROM (
+  SELECT sub_category, n, cxy, vy, CASE WHEN dx >= 2 THEN cxy / vx END AS slope,
+    my - (CASE WHEN dx >= 2 THEN cxy / vx END) * mx AS intercept
+  FROM (SELECT sub_category, count(*) AS n, count(DISTINCT discount) AS dx, var_pop(discount) AS vx,
+          var_pop(profit_margin_pct) AS vy, covar_pop(discount, profit_margin_pct) AS cxy,
+          avg(discount) AS mx, avg(profit_margin_pct) AS my
+        FROM orders_cleaned WHERE discount IS NOT NULL AND profit_margin_pct IS NOT NULL GROUP BY sub_category)
+)
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators import sql_fragments as q
+
 from ordermart.functions.numeric import sum_scaled, unscale
 
 
@@ -34,3 +36,25 @@ def product_rank_change(silver: DataFrame) -> DataFrame:
     out = ranked.withColumn("prev_rank", prev)
     return out.select("category", "order_year", "product_id", unscale(F.col("_rev"), 2).alias("revenue"), "rank", "prev_rank",
                       (F.col("prev_rank") - F.col("rank")).cast("long").alias("rank_change"))
+
+
+# DuckDB statements over the view ``orders_cleaned`` used to test the rankings above.
+TOP_PRODUCTS_BY_PROFIT_SQL = f"""
+SELECT category, product_id, p / 100.0 + 0.0 AS total_profit, rank FROM (
+  SELECT category, product_id, p, CAST(rank() OVER (PARTITION BY category ORDER BY p DESC) AS BIGINT) AS rank
+  FROM (SELECT category, product_id, sum({q.cents('profit')}) AS p FROM orders_cleaned
+        WHERE product_id IS NOT NULL GROUP BY category, product_id) WHERE p IS NOT NULL
+) WHERE rank <= 10
+"""
+
+PRODUCT_RANK_CHANGE_SQL = f"""
+SELECT a.category, a.order_year, a.product_id, a.rev / 100.0 + 0.0 AS revenue, a.rank, b.rank AS prev_rank,
+  b.rank - a.rank AS rank_change
+FROM (SELECT *, CAST(rank() OVER (PARTITION BY category, order_year ORDER BY rev DESC) AS BIGINT) AS rank
+      FROM (SELECT category, order_year, product_id, sum({q.cents('sales')}) AS rev FROM orders_cleaned
+            WHERE product_id IS NOT NULL AND order_year IS NOT NULL GROUP BY ALL) WHERE rev IS NOT NULL) a
+LEFT JOIN (SELECT *, CAST(rank() OVER (PARTITION BY category, order_year ORDER BY rev DESC) AS BIGINT) AS rank
+      FROM (SELECT category, order_year, product_id, sum({q.cents('sales')}) AS rev FROM orders_cleaned
+            WHERE product_id IS NOT NULL AND order_year IS NOT NULL GROUP BY ALL) WHERE rev IS NOT NULL) b
+  ON a.category IS NOT DISTINCT FROM b.category AND a.product_id = b.product_id AND b.order_year = a.order_year - 1
+"""

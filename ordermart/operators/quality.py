@@ -259,3 +259,45 @@ UNION ALL
 SELECT 'dim_products', product_id, count(*)
 FROM dim_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
 """
+
+# DuckDB statement over ``order_export`` (headers already normalised): the raw checks.
+RAW_CHECKS_SQL = f"""
+SELECT check_name AS "check", failures, failures = 0 AS passed FROM (
+  SELECT unnest([
+    {{'check_name': 'file_has_rows', 'failures': CAST(CASE WHEN count(*) > 0 THEN 0 ELSE 1 END AS BIGINT)}},
+    {{'check_name': 'order_id_column_exists', 'failures': CAST(CASE WHEN (SELECT count(*) FROM information_schema.columns
+        WHERE table_name = 'order_export' AND column_name = 'order_id') > 0 THEN 0 ELSE 1 END AS BIGINT)}},
+    {{'check_name': 'minimum_row_count', 'failures': CAST(CASE WHEN count(*) > {MIN_ROWS} THEN 0 ELSE 1 END AS BIGINT)}}
+  ], recursive := true) FROM order_export
+)
+"""
+
+
+def model_tests_sql() -> str:
+    """DuckDB statement over views named after the models: the model tests."""
+    parts = [
+        f"SELECT '{m}' AS model, '{c}' AS column_name, 'not_null' AS test, CAST(count_if({c} IS NULL) AS BIGINT) AS failures FROM {m}"
+        for m, c in NOT_NULL_TESTS
+    ]
+    parts += [
+        f"SELECT '{m}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+        for m, c in UNIQUE_TESTS
+    ]
+    parts.append(
+        "SELECT 'orders_cleaned', 'profit_margin_pct', 'margin_within_100', "
+        "CAST(count_if(profit_margin_pct > 100 OR profit_margin_pct < -100) AS BIGINT) FROM orders_cleaned"
+    )
+    return "SELECT model, column_name, test, failures, failures = 0 AS passed FROM (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+def column_profile_sql(table: str, columns: list[str]) -> str:
+    """DuckDB statement profiling every column of ``table``."""
+    from ordermart.functions.text import WHITESPACE_CLASS
+
+    parts = [
+        f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+        f"CAST(min(length({c})) AS BIGINT) AS min_length, CAST(max(length({c})) AS BIGINT) AS max_length, "
+        f"CAST(count_if(regexp_matches({c}, '^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$')) AS BIGINT) AS padded_count FROM {table}"
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)

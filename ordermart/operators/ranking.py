@@ -45,7 +45,7 @@ def global_running_sum(df: DataFrame, order: list[Column], value_col: str, parti
     schema = StructType(ordered.schema.fields + [StructField("_local_pos", LongType()), StructField("_local_cum", LongType())])
     local = ordered.mapInPandas(_local_running(value_col), schema)
     local = local.checkpoint()
-    per_part = local.groupBy("_pid").agg(F.max("_local_pos").alias("_n"), F.max("_local_cum").alias("_t"))
+    per_part = local.groupBy("_pid").agg(F.max("_local_pos").alias("_n"), F.max_by("_local_cum", "_local_pos").alias("_t"))
     # One row per partition: a window over it is bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

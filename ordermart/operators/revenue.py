@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.operators import sql_fragments as q
+
 from ordermart.functions.dates import month_index
 from ordermart.functions.derive import FAST, SAME_DAY, SLOW, STANDARD
 from ordermart.functions.numeric import exact_mean, exact_sum, round_half_away, round_ratio, scaled, sum_scaled, unscale
@@ -250,3 +252,123 @@ def geography_rollup(silver: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0).cast("long")
     return rolled.select(level.alias("level"), "country", "region", "state", "orders", "customers", "revenue")
+
+
+# DuckDB statements over the view ``orders_cleaned`` used to test the reports above.
+MONTHLY_REGION_REVENUE_SQL = f"""
+SELECT region, order_year_month, order_year, count(*) AS lines, count(DISTINCT order_id) AS orders,
+  {q.exact_sum('sales')} AS revenue, {q.exact_sum('profit')} AS profit,
+  sum(sum({q.cents('sales')})) OVER (PARTITION BY region, order_year ORDER BY order_year_month
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 100.0 + 0.0 AS ytd_revenue
+FROM orders_cleaned WHERE order_date IS NOT NULL
+GROUP BY region, order_year_month, order_year
+"""
+
+CATEGORY_ROLLUP_SQL = f"""
+SELECT CAST(2 - grouping(category) - grouping(sub_category) AS BIGINT) AS level, category, sub_category,
+  count(*) AS lines, {q.exact_sum('sales')} AS revenue, {q.exact_sum('profit')} AS profit,
+  CAST(count_if(is_loss_making) AS BIGINT) AS loss_lines
+FROM orders_cleaned GROUP BY ROLLUP (category, sub_category)
+"""
+
+YOY_CATEGORY_GROWTH_SQL = f"""
+SELECT a.category, a.order_year, a.revenue, b.revenue AS prev_revenue,
+  CASE WHEN b.revenue <> 0 THEN {q.round_away('(a.revenue - b.revenue) / b.revenue * 100', 2)} END AS growth_pct
+FROM (SELECT category, order_year, {q.exact_sum('sales')} AS revenue FROM orders_cleaned
+      WHERE order_year IS NOT NULL GROUP BY category, order_year) a
+LEFT JOIN (SELECT category, order_year, {q.exact_sum('sales')} AS revenue FROM orders_cleaned
+      WHERE order_year IS NOT NULL GROUP BY category, order_year) b
+  ON a.category IS NOT DISTINCT FROM b.category AND b.order_year = a.order_year - 1
+"""
+
+DISCOUNT_BAND_MARGIN_SQL = f"""
+SELECT category, band, count(*) AS lines, {q.exact_sum('sales')} AS revenue, {q.exact_sum('profit')} AS profit,
+  CAST(count_if(is_loss_making) AS BIGINT) AS loss_lines,
+  {q.round_away('count_if(is_loss_making) / count(*)', 4)} AS loss_share,
+  {q.exact_mean('profit_margin_pct', 2, 2)} AS avg_margin
+FROM (SELECT *, CASE WHEN discount IS NULL THEN 'unknown' WHEN discount = 0 THEN 'none'
+        WHEN discount <= 0.2 THEN 'low' WHEN discount <= 0.4 THEN 'mid' ELSE 'high' END AS band
+      FROM orders_cleaned)
+GROUP BY category, band
+"""
+
+SHIP_MODE_PERFORMANCE_SQL = f"""
+SELECT ship_mode, count(*) AS lines, count(DISTINCT order_id) AS orders,
+  {q.exact_mean('days_to_ship', 0, 2)} AS avg_days_to_ship,
+  CAST(count_if(shipping_speed = 'Same Day') AS BIGINT) AS same_day,
+  CAST(count_if(shipping_speed = 'Fast') AS BIGINT) AS fast,
+  CAST(count_if(shipping_speed = 'Standard') AS BIGINT) AS standard,
+  CAST(count_if(shipping_speed = 'Slow') AS BIGINT) AS slow
+FROM orders_cleaned GROUP BY ship_mode
+"""
+
+REGION_REVENUE_MOVING_AVERAGE_SQL = f"""
+SELECT region, {q.month_label('m')} AS order_year_month, rev / 100.0 + 0.0 AS revenue,
+  round(avg(rev) OVER (PARTITION BY region ORDER BY m ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)) / 100.0 + 0.0 AS moving_avg_3m
+FROM (
+  SELECT c.region, c.m, coalesce(s.rev, 0) AS rev
+  FROM (SELECT region, unnest(generate_series(lo, hi)) AS m
+        FROM (SELECT region, min(m) AS lo, max(m) AS hi
+              FROM (SELECT region, {q.month_index('order_date')} AS m FROM orders_cleaned WHERE order_date IS NOT NULL)
+              GROUP BY region)) c
+  LEFT JOIN (SELECT region, {q.month_index('order_date')} AS m, sum({q.cents('sales')}) AS rev
+             FROM orders_cleaned WHERE order_date IS NOT NULL GROUP BY ALL) s
+    ON c.region IS NOT DISTINCT FROM s.region AND c.m = s.m
+)
+"""
+
+ORDER_SUMMARY_SQL = f"""
+SELECT order_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+  {q.exact_sum('sales')} AS revenue, {q.exact_sum('profit')} AS profit,
+  count(DISTINCT product_id) AS products, min(order_date) AS order_date,
+  max(days_to_ship) AS max_days_to_ship
+FROM orders_cleaned GROUP BY order_id
+"""
+
+MONTHLY_SALES_PIVOT_SQL = (
+    "SELECT category, order_year, "
+    + ", ".join(f"sum(CASE WHEN order_month = {m} THEN {q.cents('sales')} END) / 100.0 + 0.0 AS m{m:02d}" for m in range(1, 13))
+    + f", {q.exact_sum('sales')} AS total FROM orders_cleaned WHERE order_date IS NOT NULL GROUP BY category, order_year"
+)
+
+PROFITABILITY_CUBE_SQL = f"""
+SELECT CAST(grouping(region, category, segment) AS BIGINT) AS grouping_id, region, category, segment,
+  count(*) AS lines, {q.exact_sum('sales')} AS revenue, {q.exact_sum('profit')} AS profit
+FROM orders_cleaned GROUP BY CUBE (region, category, segment)
+"""
+
+SALES_PERCENTILES_SQL = """
+SELECT category, count(sales) AS lines,
+  quantile_cont(sales, 0.5) AS p50, quantile_cont(sales, 0.9) AS p90, quantile_cont(sales, 0.99) AS p99
+FROM orders_cleaned GROUP BY category
+"""
+
+WEEKDAY_REVENUE_SQL = f"""
+SELECT order_year, CAST(isodow(order_date) AS BIGINT) AS weekday, count(DISTINCT order_id) AS orders,
+  {q.exact_sum('sales')} AS revenue,
+  CASE WHEN count(DISTINCT order_id) > 0 THEN round(sum({q.cents('sales')}) / count(DISTINCT order_id)) / 100.0 + 0.0 END AS avg_order_value
+FROM orders_cleaned WHERE order_date IS NOT NULL GROUP BY order_year, isodow(order_date)
+"""
+
+SEGMENT_SHARE_BY_REGION_SQL = f"""
+SELECT order_year, region, segment, rev / 100.0 + 0.0 AS revenue, reg / 100.0 + 0.0 AS region_revenue,
+  CASE WHEN reg <> 0 THEN {q.round_away('rev / reg', 4)} END AS share
+FROM (SELECT order_year, region, segment, sum({q.cents('sales')}) AS rev,
+        sum(sum({q.cents('sales')})) OVER (PARTITION BY order_year, region) AS reg
+      FROM orders_cleaned WHERE order_year IS NOT NULL GROUP BY order_year, region, segment)
+"""
+
+DISCOUNT_REVENUE_GIVEN_UP_SQL = f"""
+SELECT category, order_year, gross, net, given / 100.0 + 0.0 AS given_up,
+  CASE WHEN base <> 0 THEN {q.round_away('given / base', 4)} END AS given_up_share
+FROM (SELECT category, order_year, {q.exact_sum('sales')} AS gross, {q.exact_sum('discounted_sales')} AS net,
+        sum(CASE WHEN sales IS NOT NULL AND discounted_sales IS NOT NULL THEN {q.cents('sales')} - {q.cents('discounted_sales')} END) AS given,
+        sum(CASE WHEN sales IS NOT NULL AND discounted_sales IS NOT NULL THEN {q.cents('sales')} END) AS base
+      FROM orders_cleaned WHERE order_year IS NOT NULL GROUP BY category, order_year)
+"""
+
+GEOGRAPHY_ROLLUP_SQL = f"""
+SELECT CAST(3 - grouping(country) - grouping(region) - grouping(state) AS BIGINT) AS level, country, region, state,
+  count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, {q.exact_sum('sales')} AS revenue
+FROM orders_cleaned GROUP BY ROLLUP (country, region, state)
+"""

@@ -66,3 +66,12 @@ def sample_by_region(silver: DataFrame, fractions: dict[str | None, float], seed
         rate = F.when(cond, F.lit(float(f))).otherwise(rate)
     return silver.filter(F.rand(seed) < rate)
 
+
+
+# DuckDB statement over ``orders_cleaned``: exact heavy hitters at the default share.
+HEAVY_HITTER_PRODUCTS_SQL = f"""
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS est_units
+FROM orders_cleaned WHERE product_id IS NOT NULL AND quantity > 0
+GROUP BY product_id
+HAVING sum(quantity) >= {HEAVY_HITTER_SHARE} * (SELECT sum(quantity) FROM orders_cleaned WHERE product_id IS NOT NULL AND quantity > 0)
+"""

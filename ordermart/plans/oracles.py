@@ -1,38 +1,135 @@
 """DuckDB statements stating what the named reports return, over the raw tables as views.
 
-Each statement binds the cleaned lines (and any gold table it reads) as
+Each statement binds the cleaned lines (and any derived table it reads) as
 CTEs, so it runs on a connection where only ``order_lines_raw``,
-``order_export`` and ``order_lines_resend`` exist.  They are used to test the
-Spark jobs against an independent engine.
+``order_export`` and ``order_lines_resend`` exist.  They test the Spark jobs
+against an independent engine.  Reports whose result is not fixed exactly
+(models, sketches, samples, stamped rows) have no statement.
 """
 
 from __future__ import annotations
 
-from ordermart.operators.clean import ORDERS_CLEANED_MODEL_SQL, with_views
+from ordermart.operators import baskets, customers, merge, models, products, quality, revenue, sketches
+from ordermart.operators.clean import ORDERS_CLEANED_MODEL_SQL, cleaned_model_sql, with_views
 from ordermart.operators.dimensions import DIM_CUSTOMERS_SQL, DIM_GEOGRAPHY_SQL, DIM_PRODUCTS_SQL
 from ordermart.operators.facts import FACT_PROFITABILITY_SQL, FACT_SALES_SQL
+from ordermart.schemas import RAW_COLUMNS, SILVER_CONTENT_COLUMNS
+from ordermart.sources.export import infer_types_sql, null_tokens_sql
 
 CLEANED = [("orders_cleaned", ORDERS_CLEANED_MODEL_SQL)]
-GOLD_INPUTS = CLEANED + [
+GOLD = CLEANED + [
     ("dim_customers", DIM_CUSTOMERS_SQL),
     ("dim_products", DIM_PRODUCTS_SQL),
+    ("dim_geography", DIM_GEOGRAPHY_SQL),
     ("fact_sales", FACT_SALES_SQL),
+    ("fact_profitability", FACT_PROFITABILITY_SQL),
 ]
+MERGED = [("merged_lines", merge.MERGED_LINES_SQL), ("orders_cleaned", cleaned_model_sql("merged_lines"))]
+DEDUPLICATED = [("distinct_lines", merge.DISTINCT_RAW_SQL), ("orders_cleaned", cleaned_model_sql("distinct_lines"))]
 
+GOLD_TABLES = ["dim_customers", "dim_products", "dim_geography", "fact_sales", "fact_profitability"]
 
-def over_cleaned(sql: str) -> str:
-    return with_views(sql, CLEANED)
 
+def over(views, sql: str) -> str:
+    return with_views(sql, views)
 
-def over_gold(sql: str) -> str:
-    return with_views(sql, GOLD_INPUTS)
+
+def _counts(tables: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {rel}" for name, rel in tables)
+
+
+def _load_audit_sql() -> str:
+    raw_cols = ", ".join(f"'{c}'" for c in RAW_COLUMNS)
+    silver_cols = ", ".join(f"'{c}'" for c in SILVER_CONTENT_COLUMNS + ["loaded_at"])
+    return f"""
+SELECT 'bronze' AS stage, count(*) AS rows_read, CAST(0 AS BIGINT) AS rows_dropped, count(*) AS rows_written, [{raw_cols}] AS columns FROM order_lines_raw
+UNION ALL
+SELECT 'silver', count(*), CAST(count_if(order_id IS NULL) AS BIGINT), CAST(count_if(order_id IS NOT NULL) AS BIGINT), [{silver_cols}] FROM order_lines_raw
+"""
+
+
+def _reconciliation_sql() -> str:
+    rows = [("orders_cleaned", "sales"), ("dim_customers", "lifetime_sales"), ("dim_geography", "total_sales"),
+            ("fact_sales", "sales"), ("fact_profitability", "total_revenue")]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count, sum(CAST(round({c} * 100) AS BIGINT)) / 100.0 + 0.0 AS total_revenue FROM {t}"
+        for t, c in rows
+    )
+
+
+def _full_refresh_sql() -> str:
+    raw_checks = quality.RAW_CHECKS_SQL.replace("order_export", "order_lines_raw")
+    return f"""
+SELECT 'bronze' AS stage, "check", failures, passed FROM raw_checks
+UNION ALL
+SELECT 'silver', "check", failures, passed FROM clean_checks WHERE (SELECT bool_and(passed) FROM raw_checks)
+UNION ALL
+SELECT 'gold', model || '.' || column_name || '.' || test, failures, passed FROM model_tests
+WHERE (SELECT bool_and(passed) FROM raw_checks) AND (SELECT bool_and(passed) FROM clean_checks)
+""", raw_checks
 
 
 def statements() -> dict[str, str]:
+    gold_with_stage = GOLD + [("stg_orders", "SELECT * FROM order_lines_raw")]
+    refresh_sql, raw_checks = _full_refresh_sql()
     return {
-        "dim_customers": over_cleaned(DIM_CUSTOMERS_SQL),
-        "dim_products": over_cleaned(DIM_PRODUCTS_SQL),
-        "dim_geography": over_cleaned(DIM_GEOGRAPHY_SQL),
-        "fact_sales": over_gold("SELECT * FROM fact_sales"),
-        "fact_profitability": over_gold(FACT_PROFITABILITY_SQL),
+        "dim_customers": over(CLEANED, DIM_CUSTOMERS_SQL),
+        "dim_products": over(CLEANED, DIM_PRODUCTS_SQL),
+        "dim_geography": over(CLEANED, DIM_GEOGRAPHY_SQL),
+        "fact_sales": over(GOLD, "SELECT * FROM fact_sales"),
+        "fact_profitability": over(GOLD, "SELECT * FROM fact_profitability"),
+        "ingest_bronze": null_tokens_sql("order_export", RAW_COLUMNS),
+        "raw_gate": quality.RAW_CHECKS_SQL,
+        "clean_gate": over(CLEANED, quality.CLEAN_CHECKS_SQL),
+        "csv_infer_schema": over([("bronze", null_tokens_sql("order_export", RAW_COLUMNS))], infer_types_sql("bronze", RAW_COLUMNS)),
+        "load_audit": _load_audit_sql(),
+        "build_gold": over(GOLD, _counts([(t, t) for t in GOLD_TABLES])),
+        "restart_after_stop": over(GOLD, _counts([("bronze", "order_lines_raw"), ("orders_cleaned", "orders_cleaned")] + [(t, t) for t in GOLD_TABLES])),
+        "model_test_suite": over(gold_with_stage, quality.model_tests_sql()),
+        "full_refresh": over(
+            gold_with_stage + [("raw_checks", raw_checks), ("clean_checks", quality.CLEAN_CHECKS_SQL), ("model_tests", quality.model_tests_sql())],
+            refresh_sql,
+        ),
+        "margin_outliers": over(CLEANED, quality.MARGIN_OUTLIERS_SQL),
+        "unique_key_conflicts": over(GOLD, quality.UNIQUE_KEY_CONFLICTS_SQL),
+        "quarantine_failed_lines": over(CLEANED, quality.QUARANTINE_SQL),
+        "revenue_reconciliation": over(GOLD, _reconciliation_sql()),
+        "raw_column_profile": quality.column_profile_sql("order_lines_raw", RAW_COLUMNS),
+        "monthly_region_revenue": over(CLEANED, revenue.MONTHLY_REGION_REVENUE_SQL),
+        "category_rollup": over(CLEANED, revenue.CATEGORY_ROLLUP_SQL),
+        "yoy_category_growth": over(CLEANED, revenue.YOY_CATEGORY_GROWTH_SQL),
+        "discount_band_margin": over(CLEANED, revenue.DISCOUNT_BAND_MARGIN_SQL),
+        "ship_mode_performance": over(CLEANED, revenue.SHIP_MODE_PERFORMANCE_SQL),
+        "region_revenue_moving_average": over(CLEANED, revenue.REGION_REVENUE_MOVING_AVERAGE_SQL),
+        "order_summary": over(CLEANED, revenue.ORDER_SUMMARY_SQL),
+        "monthly_sales_pivot": over(CLEANED, revenue.MONTHLY_SALES_PIVOT_SQL),
+        "profitability_cube": over(CLEANED, revenue.PROFITABILITY_CUBE_SQL),
+        "sales_percentiles": over(CLEANED, revenue.SALES_PERCENTILES_SQL),
+        "weekday_revenue": over(CLEANED, revenue.WEEKDAY_REVENUE_SQL),
+        "segment_share_by_region": over(CLEANED, revenue.SEGMENT_SHARE_BY_REGION_SQL),
+        "discount_revenue_given_up": over(CLEANED, revenue.DISCOUNT_REVENUE_GIVEN_UP_SQL),
+        "geography_rollup": over(CLEANED, revenue.GEOGRAPHY_ROLLUP_SQL),
+        "top_customers_per_segment": over(CLEANED, customers.TOP_CUSTOMERS_PER_SEGMENT_SQL),
+        "customer_rfm": over(CLEANED, customers.CUSTOMER_RFM_SQL),
+        "customer_churn_flags": over(CLEANED, customers.CUSTOMER_CHURN_FLAGS_SQL),
+        "cohort_retention": over(CLEANED, customers.COHORT_RETENTION_SQL),
+        "cohort_cumulative_revenue": over(CLEANED, customers.COHORT_CUMULATIVE_REVENUE_SQL),
+        "repeat_purchase_rate": over(CLEANED, customers.REPEAT_PURCHASE_RATE_SQL),
+        "customer_revenue_pareto": over(CLEANED, customers.CUSTOMER_REVENUE_PARETO_SQL),
+        "interpurchase_gap": over(CLEANED, customers.INTERPURCHASE_GAP_SQL),
+        "customer_attribute_variants": over(CLEANED, customers.CUSTOMER_ATTRIBUTE_VARIANTS_SQL),
+        "top_products_by_profit": over(CLEANED, products.TOP_PRODUCTS_BY_PROFIT_SQL),
+        "product_rank_change": over(CLEANED, products.PRODUCT_RANK_CHANGE_SQL),
+        "sub_category_pair_affinity": over(CLEANED, baskets.SUB_CATEGORY_PAIR_AFFINITY_SQL),
+        "heavy_hitter_products": over(CLEANED, sketches.HEAVY_HITTER_PRODUCTS_SQL),
+        "discount_margin_regression": over(CLEANED, models.DISCOUNT_MARGIN_REGRESSION_SQL),
+        "deduplicated_silver": over(DEDUPLICATED, "SELECT * FROM orders_cleaned"),
+        "upsert_silver_by_row_id": over(MERGED, "SELECT * FROM orders_cleaned"),
+        "resend_change_report": merge.RESEND_CHANGE_REPORT_SQL,
+        "incremental_dim_customers": over(MERGED, DIM_CUSTOMERS_SQL),
+        "late_line_revenue_impact": over(
+            [("distinct_lines", merge.DISTINCT_RAW_SQL), ("before_silver", cleaned_model_sql("distinct_lines")),
+             ("merged_lines", merge.MERGED_LINES_SQL), ("after_silver", cleaned_model_sql("merged_lines"))],
+            merge.LATE_LINE_REVENUE_IMPACT_SQL,
+        ),
     }

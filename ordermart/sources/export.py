@@ -107,3 +107,25 @@ def apply_inferred_types(bronze: DataFrame, types: DataFrame) -> DataFrame:
     """Cast bronze columns to the inferred types (collects one small row per column)."""
     mapping = {r["column_name"]: r["inferred_type"] for r in types.collect()}
     return bronze.select(*[F.col(c).cast(mapping.get(c, "string")).alias(c) for c in bronze.columns])
+
+
+def _sql_tokens(tokens: list[str]) -> str:
+    return ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
+
+
+def null_tokens_sql(table: str, columns: list[str], tokens: list[str] | None = None) -> str:
+    """DuckDB statement returning ``table`` with null tokens turned into nulls."""
+    listed = _sql_tokens(NULL_TOKENS if tokens is None else tokens)
+    return "SELECT " + ", ".join(f"CASE WHEN {c} IN ({listed}) THEN NULL ELSE {c} END AS {c}" for c in columns) + f" FROM {table}"
+
+
+def infer_types_sql(table: str, columns: list[str]) -> str:
+    """DuckDB statement guessing each column's type of ``table`` (already null-token cleaned)."""
+    parts = [
+        f"SELECT '{c}' AS column_name, CAST({i} AS BIGINT) AS position, "
+        f"CASE WHEN count_if({c} IS NULL) = 0 AND count_if(NOT regexp_full_match({c}, '{INTEGER_TEXT[1:-1]}')) = 0 THEN 'bigint' "
+        f"WHEN count_if({c} IS NOT NULL AND NOT regexp_full_match({c}, '{NUMERIC_TEXT[1:-1]}')) = 0 THEN 'double' ELSE 'string' END AS inferred_type "
+        f"FROM {table}"
+        for i, c in enumerate(columns, start=1)
+    ]
+    return "\nUNION ALL\n".join(parts)
