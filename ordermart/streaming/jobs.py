@@ -136,9 +136,11 @@ def merged_silver(store: TableStore, state_name: str = "order_lines_merged") ->
 def daily_revenue_watermark(lines: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days") -> StreamingQuery:
     """Daily revenue per region in event-time windows on order date, closed after ``lateness``.
 
-    A day's row is emitted once the watermark (latest order date seen minus
-    the allowance) passes its end; lines for a day already closed are
-    dropped.  State is bounded by the open days.
+    The watermark is the latest order date seen in earlier micro-batches
+    minus the allowance.  A day's row is emitted once the watermark passes
+    its end and its state is then dropped, so a line arriving for a closed
+    day is discarded; a line within the allowance still counts.  State is
+    bounded by the open days.
     """
     cleaned = clean_orders(lines).filter(F.col("order_date").isNotNull())
     timed = cleaned.withColumn("event_time", F.col("order_date").cast("timestamp")).withWatermark("event_time", lateness)
