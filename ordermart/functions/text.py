@@ -59,13 +59,11 @@ def trim_text(col: Column) -> Column:
 
 def _capitalise_pieces(col: Column, boundary_class: str) -> Column:
     # Split just after every boundary character, so each piece starts where a
-    # word starts; upper-case its first character and lower-case the rest.
+    # word starts and holds no boundary except possibly its last character.
+    # initcap then title-cases the first character and lower-cases the rest
+    # (a leading sharp s becomes "Ss", as title casing defines it).
     pieces = F.split(col, f"(?<={boundary_class})", -1)
-    cased = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(p.substr(F.lit(1), F.lit(1))), F.lower(p.substr(F.lit(2), F.length(p)))),
-    )
-    return F.array_join(cased, "")
+    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
 
 
 def initcap_delimited(col: Column) -> Column:

@@ -8,7 +8,7 @@ narrow projection.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -68,10 +68,14 @@ def loss_training_rows(silver: DataFrame) -> DataFrame:
     )
 
 
-def fit_loss_classifier(rows: DataFrame, latest_year: int, seed: int = 11) -> PipelineModel:
-    """Train gradient-boosted trees on lines ordered before ``latest_year``."""
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)
-    return loss_feature_pipeline(gbt).fit(rows.filter(F.col("order_year") < latest_year))
+def fit_loss_classifier(rows: DataFrame, latest_year: int) -> PipelineModel:
+    """Train a logistic model on lines ordered before ``latest_year``.
+
+    One-hot categories plus standardised numeric features; L-BFGS runs as
+    tree-aggregated passes over the cached training rows.
+    """
+    logistic = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100)
+    return loss_feature_pipeline(logistic).fit(rows.filter(F.col("order_year") < latest_year))
 
 
 def score_loss(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -105,7 +109,8 @@ CLUSTER_FEATURES = ["recency_days", "frequency", "monetary", "avg_discount"]
 def customer_behaviour_clusters(silver: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
     """K-means clusters of customers on standardised recency, frequency, spend and discount use."""
     as_of = silver.agg(F.max("order_date")).scalar()
-    feats = customer_features(silver, as_of)
+    # One row per customer; cut the lineage so the k-means passes reread it instead of re-cleaning lines.
+    feats = customer_features(silver, as_of).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -134,7 +139,7 @@ def customer_churn_model(silver: DataFrame, horizon_days: int = CHURN_HORIZON_DA
         silver.filter(F.col("customer_id").isNotNull() & (F.col("order_date") > cutoff))
         .select("customer_id").distinct().withColumn("_returned", F.lit(1.0))
     )
-    train = past.join(later, "customer_id", "left").withColumn("label", F.when(F.col("_returned").isNull(), 1.0).otherwise(0.0))
+    train = past.join(later, "customer_id", "left").withColumn("label", F.when(F.col("_returned").isNull(), 1.0).otherwise(0.0)).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

@@ -123,3 +123,10 @@ def test_text_functions_on_nulls_and_empty(spark):
 def test_cleaning_is_one_narrow_stage(spark):
     plan = clean_orders(raw_frame(spark, [line()]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sharp_s_title_cases_to_ss(spark):
+    # An invented hyphenated name whose second word starts with a sharp s.
+    rows = [line(customer_name="linys-ßvroc")]
+    assert cleaned(spark, rows, "model")[0]["customer_name"] == "Linys-Ssvroc"
+    assert cleaned(spark, rows, "script")[0]["customer_name"] == "linys-ßvroc".title()
