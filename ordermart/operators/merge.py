@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ordermart.functions.numeric import exact_sum
 from ordermart.operators.clean import clean_orders, silver_content
 from ordermart.operators.dimensions import CUSTOMER_KEYS, dim_customers
-from ordermart.schemas import RAW_COLUMNS
+from ordermart.schemas import RAW_COLUMNS, SILVER_SCHEMA
+from ordermart.sources.bucketed import BucketedTable
 
 EXPORTED_AT = "exported_at"
+# Silver as the merge keeps it: the cleaned columns without the load stamp.
+MERGED_SILVER_SCHEMA = StructType([f for f in SILVER_SCHEMA.fields if f.name != "loaded_at"])
 
 
 def line_key():
@@ -65,6 +69,25 @@ def upsert_silver_by_row_id(raw: DataFrame, resend: DataFrame) -> DataFrame:
     return silver_of_state(merge_resend(merge_state(raw), resend))
 
 
+MERGE_STATE_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS] + [StructField(EXPORTED_AT, TimestampType())])
+
+
+def merge_in_place(state: BucketedTable, silver: BucketedTable, resend: DataFrame) -> list[int]:
+    """Merge a re-export into a bucketed merge state and its silver, rewriting only touched buckets.
+
+    Returns the buckets rewritten.  Reads and writes never share a path (each
+    write is a new snapshot), and the merge is idempotent, so a stopped merge
+    is repaired by running it again.
+    """
+    touched = state.buckets_of(resend)
+    if not touched:
+        return []
+    merged = merge_resend(state.read(touched), resend)
+    state.write(merged, touched)
+    silver.write(silver_of_state(state.read(touched)), touched)
+    return touched
+
+
 def resend_change_report(raw: DataFrame, resend: DataFrame) -> DataFrame:
     """For each re-exported row_id: its versions, and whether the chosen one is new, changed or unchanged.
 

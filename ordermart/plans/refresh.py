@@ -11,27 +11,17 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from ordermart.operators.clean import clean_orders, conform_to_silver
 from ordermart.operators.dimensions import dim_customers, dim_geography, dim_products
 from ordermart.operators.facts import fact_profitability, fact_sales
-from ordermart.operators.quality import (
-    MIN_ROWS,
-    GateFailed,
-    clean_checks,
-    enforce,
-    model_tests,
-    passing_lines,
-    quarantine_lines,
-)
-from ordermart.plans.gold import default_store
-from ordermart.schemas import RAW_COLUMNS, SILVER_COLUMNS
+from ordermart.operators.quality import MIN_ROWS, clean_checks, enforce, model_tests, raw_checks
+from ordermart.schemas import SILVER_COLUMNS
 from ordermart.sources.export import text_export
-from ordermart.sources.tables import TableStore, read_input
-from ordermart.operators.quality import raw_checks
+from ordermart.sources.tables import TableStore, register_views
 
 GOLD_TABLES = ["dim_customers", "dim_products", "dim_geography", "fact_sales", "fact_profitability"]
 
@@ -124,21 +114,26 @@ def full_refresh(export: DataFrame, store: TableStore, min_rows: int = MIN_ROWS,
     if not all(r["passed"] for r in raw_rows):
         result.failed_stage = "bronze"
         return result
-    bronze = store.replace(export, "staging_raw_data", namespace="bronze")
+    # Row counts are observed while each table is written, with no extra pass.
+    bronze_obs = Observation("bronze_write")
+    bronze = store.replace(export.observe(bronze_obs, F.count(F.lit(1)).alias("rows")), "staging_raw_data", namespace="bronze")
+    bronze_rows = bronze_obs.get["rows"]
+    result.audit.append({"stage": "bronze", "rows_read": bronze_rows, "rows_dropped": 0, "rows_written": bronze_rows, "columns": list(bronze.columns)})
 
     cleaned = conform_to_silver(clean_orders(bronze, profile="model", loaded_at=loaded_at))
-    counts = bronze.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("order_id").isNull()).alias("dropped")).first()
-    result.audit.append({"stage": "bronze", "rows_read": counts["n"], "rows_dropped": 0, "rows_written": counts["n"], "columns": list(bronze.columns)})
     silver_rows = [dict(r.asDict(), stage="silver") for r in clean_checks(cleaned, min_rows).collect()]
     result.checks += silver_rows
     if not all(r["passed"] for r in silver_rows):
         result.failed_stage = "silver"
         return result
-    silver = store.replace(cleaned, "orders_cleaned", namespace="silver")
-    result.audit.append({"stage": "silver", "rows_read": counts["n"], "rows_dropped": counts["dropped"],
-                         "rows_written": counts["n"] - counts["dropped"], "columns": list(silver.columns)})
+    silver_obs = Observation("silver_write")
+    silver = store.replace(cleaned.observe(silver_obs, F.count(F.lit(1)).alias("rows")), "orders_cleaned", namespace="silver")
+    written = silver_obs.get["rows"]
+    result.audit.append({"stage": "silver", "rows_read": bronze_rows, "rows_dropped": bronze_rows - written,
+                         "rows_written": written, "columns": list(silver.columns)})
 
     gold = build_gold(silver, store)
+    register_views({"stg_orders": bronze, "orders_cleaned": silver, **gold})
     tests = model_tests({"stg_orders": bronze, "orders_cleaned": silver, **gold})
     for r in tests.collect():
         result.checks.append({"stage": "gold", "check": f"{r['model']}.{r['column_name']}.{r['test']}", "failures": r["failures"], "passed": r["passed"]})

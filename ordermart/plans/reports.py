@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.operators import baskets, customers, merge, models, products, revenue, sketches
 from ordermart.operators.dimensions import dim_customers
 from ordermart.plans.gold import cleaned_lines, default_store
+from ordermart.sources.bucketed import BucketedTable
 from ordermart.sources.tables import read_input
 
 RESEND = "order_lines_resend"
@@ -190,13 +191,31 @@ def deduplicated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_store(spark).replace(out, "orders_deduplicated", namespace="silver")
 
 
+def merge_tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable]:
+    """The bucketed merge state and merged silver under ``root``."""
+    state = BucketedTable(spark, f"{root}/bronze/order_lines_merged", merge.MERGE_STATE_SCHEMA)
+    silver = BucketedTable(spark, f"{root}/silver/orders_merged", merge.MERGED_SILVER_SCHEMA)
+    return state, silver
+
+
+def start_merge_tables(spark: SparkSession, raw: DataFrame, root: str) -> tuple[BucketedTable, BucketedTable]:
+    """Write the merge state and silver of an export's distinct lines (every bucket)."""
+    state, silver = merge_tables(spark, root)
+    state.write(merge.merge_state(raw))
+    silver.write(merge.silver_of_state(state.read()))
+    return state, silver
+
+
 def upsert_silver_by_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the re-export into the stored merge state and silver by row_id; returns silver read back."""
-    store = default_store(spark)
-    raw = read_input(spark, data_dir, "order_lines_raw")
-    state = store.replace(merge.merge_state(raw), "order_lines_merged", namespace="bronze")
-    new_state = store.replace(merge.merge_resend(state, read_input(spark, data_dir, RESEND)), "order_lines_merged", namespace="bronze")
-    return store.replace(merge.silver_of_state(new_state), "orders_merged", namespace="silver")
+    """Start merged silver from the raw lines, then merge the re-export into it in place by row_id.
+
+    Only the row_id buckets the re-export touches are rewritten; returns
+    merged silver read back.
+    """
+    root = f"{default_store(spark).root}/merges/{uuid.uuid4().hex}"
+    state, silver = start_merge_tables(spark, read_input(spark, data_dir, "order_lines_raw"), root)
+    merge.merge_in_place(state, silver, read_input(spark, data_dir, RESEND))
+    return silver.read()
 
 
 def resend_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,14 +223,18 @@ def resend_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the customer dimension of the deduplicated lines, then update it for the re-export."""
+    """Publish the customer dimension of the distinct lines, merge the re-export, then update the dimension.
+
+    Only customer groups touched by a re-exported line are recomputed.
+    """
     store = default_store(spark)
-    raw = read_input(spark, data_dir, "order_lines_raw")
+    root = f"{store.root}/merges/{uuid.uuid4().hex}"
     resend = read_input(spark, data_dir, RESEND)
-    before = store.replace(merge.deduplicated_silver(raw), "orders_deduplicated", namespace="silver")
+    state, silver = start_merge_tables(spark, read_input(spark, data_dir, "order_lines_raw"), root)
+    before = silver.read()
     stored = store.replace(dim_customers(before), "dim_customers_current")
-    after = store.replace(merge.upsert_silver_by_row_id(raw, resend), "orders_merged", namespace="silver")
-    updated = merge.incremental_dim_customers(stored, before, after, resend.select("row_id"))
+    merge.merge_in_place(state, silver, resend)
+    updated = merge.incremental_dim_customers(stored, before, silver.read(), resend.select("row_id"))
     return store.replace(updated, "dim_customers_current")
 
 

@@ -1,0 +1,96 @@
+"""Line tables stored by row_id bucket, so merging a re-export rewrites only the buckets it touches.
+
+A table is a folder of snapshots.  Each snapshot names the buckets it
+replaces (empty marker folders under ``touched/``, created before any data is
+written) and holds their new rows under ``data/row_bucket=<k>/``; Spark's
+file committer writes ``data/_SUCCESS`` only after every file is in place.
+A bucket's current content is its newest complete snapshot that touched
+it, so a reader never sees a half-written merge, a stopped merge leaves the
+previous content current, and no file is ever rewritten or removed.  A full
+write touches every bucket and bounds how far back readers look.
+
+Choose ``buckets`` so one bucket holds at most a few gigabytes: each bucket
+is written by one task.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BUCKET_COLUMN = "row_bucket"
+DEFAULT_BUCKETS = 64
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.buckets = buckets
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def bucket_of(self) -> Column:
+        """The bucket of a line: a hash of its row_id compared as an integer."""
+        return F.pmod(F.xxhash64(F.col("row_id").cast("long")), F.lit(self.buckets)).cast("int")
+
+    def _children(self, folder: str) -> list[str]:
+        p = self._Path(folder)
+        if not self._fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
+
+    def _current(self) -> dict[int, str]:
+        """Bucket -> newest complete snapshot that touched it."""
+        owner: dict[int, str] = {}
+        for snap in reversed(self._children(self.path)):
+            if not snap.startswith("snapshot-"):
+                continue
+            base = f"{self.path}/{snap}"
+            if not self._fs.exists(self._Path(f"{base}/data/_SUCCESS")):
+                continue
+            for marker in self._children(f"{base}/touched"):
+                owner.setdefault(int(marker.split("=")[1]), base)
+            if len(owner) == self.buckets:
+                break
+        return owner
+
+    def exists(self) -> bool:
+        return bool(self._current())
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows, optionally of some buckets only (the others are not even listed)."""
+        owner = self._current()
+        wanted = owner if buckets is None else {k: owner[k] for k in buckets if k in owner}
+        present = set()
+        for k, base in wanted.items():
+            if self._fs.exists(self._Path(f"{base}/data/{BUCKET_COLUMN}={k}")):
+                present.add(k)
+        paths = [f"{wanted[k]}/data/{BUCKET_COLUMN}={k}" for k in sorted(present)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, touched: list[int] | None = None) -> None:
+        """Replace the ``touched`` buckets (all when None) with the rows of ``df`` in them.
+
+        Rows of ``df`` outside the touched buckets are an error of the caller
+        and are dropped.
+        """
+        touched = list(range(self.buckets)) if touched is None else sorted(set(touched))
+        base = f"{self.path}/snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        for k in touched:
+            self._fs.mkdirs(self._Path(f"{base}/touched/{BUCKET_COLUMN}={k}"))
+        rows = df.select(*self.schema.fieldNames()).withColumn(BUCKET_COLUMN, self.bucket_of())
+        rows = rows.filter(F.col(BUCKET_COLUMN).isin(touched))
+        rows.repartition(len(touched), BUCKET_COLUMN).write.partitionBy(BUCKET_COLUMN).parquet(f"{base}/data")
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The distinct buckets of the row_ids in ``keys`` (at most ``buckets`` small ints reach the driver)."""
+        return [r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect()]

@@ -96,3 +96,13 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose DataFrames as session views under their model names, e.g. ``stg_orders`` for bronze.
+
+    Views are lazy: SQL over them is planned with the same pruning and
+    pushdown as the DataFrame API.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

@@ -23,9 +23,10 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ordermart.functions.numeric import sum_scaled, unscale
 from ordermart.operators.clean import clean_orders, silver_content
-from ordermart.operators.merge import EXPORTED_AT, line_key, merge_resend, silver_of_state
+from ordermart.operators.merge import EXPORTED_AT, line_key, merge_in_place
 from ordermart.operators.quality import ROW_CHECK_NAMES, row_check_conditions
 from ordermart.schemas import RAW_SCHEMA
+from ordermart.sources.bucketed import BucketedTable
 from ordermart.sources.tables import TableStore
 
 RESEND_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField(EXPORTED_AT, TimestampType())])
@@ -111,16 +112,16 @@ def gate_metrics_rows(totals: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*entries)))
 
 
-def upsert_resend(resend: DataFrame, store: TableStore, checkpoint: str, state_name: str = "order_lines_merged") -> StreamingQuery:
-    """Merge each micro-batch of re-exported lines into the stored merge state by row_id.
+def upsert_resend(resend: DataFrame, state: BucketedTable, silver: BucketedTable, checkpoint: str) -> StreamingQuery:
+    """Merge each micro-batch of re-exported lines into the bucketed merge state and silver by row_id.
 
     The state keeps each line's applied export time, so a version replaces
-    the stored line only when it is later, whatever the arrival order; a
-    replayed batch rewrites the same state.
+    the stored line only when it is later, whatever the arrival order; each
+    batch rewrites only the row_id buckets it touches, and a replayed batch
+    writes the same content again.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        state = store.read(state_name, "bronze")
-        store.replace(merge_resend(state, batch), state_name, "bronze")
+        merge_in_place(state, silver, batch)
 
     return (
         resend.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
@@ -128,9 +129,9 @@ def upsert_resend(resend: DataFrame, store: TableStore, checkpoint: str, state_n
     )
 
 
-def merged_silver(store: TableStore, state_name: str = "order_lines_merged") -> DataFrame:
-    """Silver of the current merge state, as the upsert stream leaves it."""
-    return silver_of_state(store.read(state_name, "bronze")).select(*UPSERT_COLUMNS)
+def merged_silver(silver: BucketedTable) -> DataFrame:
+    """The columns of merged silver that the upsert stream reports."""
+    return silver.read().select(*UPSERT_COLUMNS)
 
 
 def daily_revenue_watermark(lines: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days") -> StreamingQuery:

@@ -78,3 +78,31 @@ def test_late_lines_change_only_their_months(spark):
     got = [tuple(r) for r in merge.late_line_revenue_impact(before, after).collect()]
     assert got == [("EAST", "2016-03", None, 100.0, 100.0)]
     assert set(RAW_COLUMNS) <= set(merge.merge_state(raw).columns)
+
+
+def test_in_place_merge_rewrites_only_touched_buckets(spark, tmp_path, data_dir):
+    from ordermart.plans.reports import start_merge_tables
+
+    raw = spark.read.parquet(os.path.join(data_dir, "order_lines_raw.parquet"))
+    resend = spark.read.parquet(os.path.join(data_dir, "order_lines_resend.parquet")).limit(5)
+    state, silver = start_merge_tables(spark, raw, str(tmp_path / "wh"))
+    before = content(silver.read())
+    touched = merge.merge_in_place(state, silver, resend)
+    assert 0 < len(touched) <= 5
+    snapshots = sorted(p for p in os.listdir(tmp_path / "wh" / "silver" / "orders_merged") if p.startswith("snapshot-"))
+    newest = tmp_path / "wh" / "silver" / "orders_merged" / snapshots[-1] / "data"
+    assert sorted(int(p.split("=")[1]) for p in os.listdir(newest) if p.startswith("row_bucket=")) == sorted(touched)
+    assert content(silver.read()) == content(merge.upsert_silver_by_row_id(raw, resend))
+    merge.merge_in_place(state, silver, resend)
+    assert content(silver.read()) == content(merge.upsert_silver_by_row_id(raw, resend))
+    assert before != content(silver.read())
+
+
+def test_unfinished_snapshot_is_ignored(spark, tmp_path):
+    from ordermart.sources.bucketed import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "t"), merge.MERGE_STATE_SCHEMA, buckets=4)
+    table.write(merge.merge_state(raw_frame(spark, [line(row_id=str(i)) for i in range(1, 9)])))
+    # A merge stopped after naming its buckets but before committing data.
+    (tmp_path / "t" / "snapshot-99999999999999999999-dead" / "touched" / "row_bucket=0").mkdir(parents=True)
+    assert table.read().count() == 8

@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from ordermart.operators.clean import silver_content, clean_orders
-from ordermart.operators.merge import deduplicated_silver, merge_state, upsert_silver_by_row_id
+from ordermart.operators.merge import deduplicated_silver, upsert_silver_by_row_id
 from ordermart.sources.tables import TableStore
 from ordermart.streaming import jobs as streams
 
@@ -74,18 +74,19 @@ def test_region_month_revenue_and_gate_metrics(spark, tmp_path, small_dir):
 
 
 def test_upsert_stream_is_order_independent(spark, tmp_path, small_dir):
+    from ordermart.plans.reports import start_merge_tables
+
     raw = spark.read.parquet(os.path.join(small_dir, "order_lines_raw.parquet"))
     resend = spark.read.parquet(os.path.join(small_dir, "order_lines_resend.parquet"))
     want = content(upsert_silver_by_row_id(raw, resend).select(*streams.UPSERT_COLUMNS))
     for order in ("asc", "desc"):
-        store = TableStore(spark, str(tmp_path / f"wh-{order}"))
-        store.replace(merge_state(raw), "order_lines_merged", "bronze")
+        state, silver = start_merge_tables(spark, raw, str(tmp_path / f"wh-{order}"))
         key = F.col("exported_at").asc() if order == "asc" else F.col("exported_at").desc()
         feed = str(tmp_path / f"feed-{order}")
         resend.repartitionByRange(3, key).write.parquet(feed)
         stream = streams.line_stream(spark, feed, schema=streams.RESEND_SCHEMA)
-        streams.run_available(streams.upsert_resend(stream, store, str(tmp_path / f"ckpt-{order}")))
-        assert content(streams.merged_silver(store)) == want
+        streams.run_available(streams.upsert_resend(stream, state, silver, str(tmp_path / f"ckpt-{order}")))
+        assert content(streams.merged_silver(silver)) == want
 
 
 def test_watermark_drops_lines_for_closed_days(spark, tmp_path):
