@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import sql_fragments as q
 
-from ordermart.functions.numeric import sum_scaled, unscale
+from ordermart.functions.numeric import round_ratio, scaled, sum_scaled, unscale
 
 
 def top_products_by_profit(silver: DataFrame, k: int = 10) -> DataFrame:
@@ -58,3 +58,41 @@ LEFT JOIN (SELECT *, CAST(rank() OVER (PARTITION BY category, order_year ORDER B
             WHERE product_id IS NOT NULL AND order_year IS NOT NULL GROUP BY ALL) WHERE rev IS NOT NULL) b
   ON a.category IS NOT DISTINCT FROM b.category AND a.product_id = b.product_id AND b.order_year = a.order_year - 1
 """
+
+
+def product_return_lines(silver: DataFrame) -> DataFrame:
+    """Returns per product and month: lines with negative quantity or sales, and their units and value.
+
+    ``return_share`` is return lines over all lines of the product in that
+    month; months without a return are left out.  Lines without an order
+    date or product id are not attributed.
+    """
+    is_return = (F.col("quantity") < 0) | (F.col("sales") < 0)
+    per = (
+        silver.filter(F.col("product_id").isNotNull() & F.col("order_year_month").isNotNull())
+        .groupBy("product_id", "order_year_month")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("lines"),
+            F.count_if(is_return).cast("long").alias("return_lines"),
+            F.sum(F.when(F.col("quantity") < 0, -F.col("quantity"))).cast("long").alias("returned_units"),
+            F.sum(F.when(F.col("sales") < 0, -scaled(F.col("sales"), 2))).alias("_value"),
+        )
+        .filter(F.col("return_lines") > 0)
+    )
+    share = round_ratio(F.col("return_lines"), F.col("lines"), 4)
+    return per.select("product_id", "order_year_month", "lines", "return_lines", "returned_units",
+                      unscale(F.col("_value"), 2).alias("returned_value"), share.alias("return_share"))
+
+
+
+PRODUCT_RETURN_LINES_SQL = f"""
+SELECT product_id, order_year_month, lines, return_lines, returned_units, returned_value,
+  {q.round_away('return_lines / lines', 4)} AS return_share
+FROM (SELECT product_id, order_year_month, count(*) AS lines,
+        CAST(count_if(quantity < 0 OR sales < 0) AS BIGINT) AS return_lines,
+        CAST(sum(CASE WHEN quantity < 0 THEN -quantity END) AS BIGINT) AS returned_units,
+        sum(CASE WHEN sales < 0 THEN -{q.cents('sales')} END) / 100.0 + 0.0 AS returned_value
+      FROM orders_cleaned WHERE product_id IS NOT NULL AND order_year_month IS NOT NULL
+      GROUP BY product_id, order_year_month)
+WHERE return_lines > 0
+"""

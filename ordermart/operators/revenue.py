@@ -372,3 +372,28 @@ SELECT CAST(3 - grouping(country) - grouping(region) - grouping(state) AS BIGINT
   count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, {q.exact_sum('sales')} AS revenue
 FROM orders_cleaned GROUP BY ROLLUP (country, region, state)
 """
+
+
+def order_size_distribution(silver: DataFrame) -> DataFrame:
+    """How many orders have each number of lines and of distinct sub-categories, with their revenue.
+
+    Sizes the baskets behind the affinity reports: one row per (lines,
+    sub_categories) pair over orders as they stand.
+    """
+    orders = silver.groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count_distinct("sub_category").cast("long").alias("sub_categories"),
+        _cents().alias("_rev"),
+    )
+    return orders.groupBy("lines", "sub_categories").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        unscale(F.sum("_rev"), 2).alias("revenue"),
+    )
+
+
+ORDER_SIZE_DISTRIBUTION_SQL = f"""
+SELECT lines, sub_categories, count(*) AS orders, sum(rev) / 100.0 + 0.0 AS revenue
+FROM (SELECT order_id, count(*) AS lines, count(DISTINCT sub_category) AS sub_categories,
+        sum({q.cents('sales')}) AS rev FROM orders_cleaned GROUP BY order_id)
+GROUP BY lines, sub_categories
+"""

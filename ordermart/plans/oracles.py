@@ -120,6 +120,8 @@ def statements() -> dict[str, str]:
         "customer_attribute_variants": over(CLEANED, customers.CUSTOMER_ATTRIBUTE_VARIANTS_SQL),
         "top_products_by_profit": over(CLEANED, products.TOP_PRODUCTS_BY_PROFIT_SQL),
         "product_rank_change": over(CLEANED, products.PRODUCT_RANK_CHANGE_SQL),
+        "product_return_lines": over(CLEANED, products.PRODUCT_RETURN_LINES_SQL),
+        "order_size_distribution": over(CLEANED, revenue.ORDER_SIZE_DISTRIBUTION_SQL),
         "sub_category_pair_affinity": over(CLEANED, baskets.SUB_CATEGORY_PAIR_AFFINITY_SQL),
         "heavy_hitter_products": over(CLEANED, sketches.HEAVY_HITTER_PRODUCTS_SQL),
         "discount_margin_regression": over(CLEANED, models.DISCOUNT_MARGIN_REGRESSION_SQL),

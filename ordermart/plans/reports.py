@@ -116,6 +116,14 @@ def customer_attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.attribute_variants(cleaned_lines(spark, data_dir))
 
 
+def product_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_return_lines(cleaned_lines(spark, data_dir))
+
+
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.order_size_distribution(cleaned_lines(spark, data_dir))
+
+
 def top_products_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_products_by_profit(cleaned_lines(spark, data_dir))
 
