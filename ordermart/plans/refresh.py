@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
@@ -48,7 +48,7 @@ AUDIT_SCHEMA = StructType(
 def ingest_bronze(export: DataFrame, store: TableStore, min_rows: int = MIN_ROWS) -> DataFrame:
     """Normalise headers and null tokens, gate, then replace ``bronze.staging_raw_data``.
 
-    Raises :class:`GateFailed` (naming every failed check) before writing
+    Raises :class:`~ordermart.operators.quality.GateFailed` (naming every failed check) before writing
     anything when the export is empty, lacks order_id, or has too few rows.
     """
     bronze = text_export(export)
@@ -114,10 +114,9 @@ def full_refresh(export: DataFrame, store: TableStore, min_rows: int = MIN_ROWS,
     if not all(r["passed"] for r in raw_rows):
         result.failed_stage = "bronze"
         return result
-    # Row counts are observed while each table is written, with no extra pass.
-    bronze_obs = Observation("bronze_write")
-    bronze = store.replace(export.observe(bronze_obs, F.count(F.lit(1)).alias("rows")), "staging_raw_data", namespace="bronze")
-    bronze_rows = bronze_obs.get["rows"]
+    # Row counts of the published Parquet snapshots come from file footers, without a data pass.
+    bronze = store.replace(export, "staging_raw_data", namespace="bronze")
+    bronze_rows = bronze.count()
     result.audit.append({"stage": "bronze", "rows_read": bronze_rows, "rows_dropped": 0, "rows_written": bronze_rows, "columns": list(bronze.columns)})
 
     cleaned = conform_to_silver(clean_orders(bronze, profile="model", loaded_at=loaded_at))
@@ -126,9 +125,8 @@ def full_refresh(export: DataFrame, store: TableStore, min_rows: int = MIN_ROWS,
     if not all(r["passed"] for r in silver_rows):
         result.failed_stage = "silver"
         return result
-    silver_obs = Observation("silver_write")
-    silver = store.replace(cleaned.observe(silver_obs, F.count(F.lit(1)).alias("rows")), "orders_cleaned", namespace="silver")
-    written = silver_obs.get["rows"]
+    silver = store.replace(cleaned, "orders_cleaned", namespace="silver")
+    written = silver.count()
     result.audit.append({"stage": "silver", "rows_read": bronze_rows, "rows_dropped": bronze_rows - written,
                          "rows_written": written, "columns": list(silver.columns)})
 
@@ -142,9 +140,17 @@ def full_refresh(export: DataFrame, store: TableStore, min_rows: int = MIN_ROWS,
 
 
 def checks_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """The checks of a refresh (a few dozen rows) as a DataFrame."""
     return spark.createDataFrame([(r["stage"], r["check"], int(r["failures"]), bool(r["passed"])) for r in rows], CHECK_SCHEMA)
 
 
+def audit_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """The per-stage audit of a refresh (one row per stage) as a DataFrame."""
+    return spark.createDataFrame(
+        [(r["stage"], int(r["rows_read"]), int(r["rows_dropped"]), int(r["rows_written"]), list(r["columns"])) for r in rows], AUDIT_SCHEMA
+    )
+
+
 def load_audit(raw: DataFrame) -> DataFrame:
     """Rows read, dropped and written, and the column list, for the bronze and silver stages."""
     counted = raw.agg(F.count(F.lit(1)).cast("long").alias("n"), F.count_if(F.col("order_id").isNull()).cast("long").alias("d"))

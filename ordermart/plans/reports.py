@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.operators import baskets, customers, merge, models, products, revenue, sketches
 from ordermart.operators.dimensions import dim_customers
 from ordermart.plans.gold import cleaned_lines, default_store
-from ordermart.sources.bucketed import BucketedTable
+from ordermart.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 from ordermart.sources.tables import read_input
 
 RESEND = "order_lines_resend"
@@ -200,9 +200,14 @@ def deduplicated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable]:
-    """The bucketed merge state and merged silver under ``root``."""
-    state = BucketedTable(spark, f"{root}/bronze/order_lines_merged", merge.MERGE_STATE_SCHEMA)
-    silver = BucketedTable(spark, f"{root}/silver/orders_merged", merge.MERGED_SILVER_SCHEMA)
+    """The bucketed merge state and merged silver under ``root``.
+
+    ``spark.ordermart.mergeBuckets`` sets the number of row_id buckets; size
+    it so one bucket of the merged lines stays within a few gigabytes.
+    """
+    buckets = int(spark.conf.get("spark.ordermart.mergeBuckets", str(DEFAULT_BUCKETS)))
+    state = BucketedTable(spark, f"{root}/bronze/order_lines_merged", merge.MERGE_STATE_SCHEMA, buckets)
+    silver = BucketedTable(spark, f"{root}/silver/orders_merged", merge.MERGED_SILVER_SCHEMA, buckets)
     return state, silver
 
 
