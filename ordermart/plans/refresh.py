@@ -104,7 +104,8 @@ def full_refresh(export: DataFrame, store: TableStore, min_rows: int = MIN_ROWS,
     """Bronze, silver, gold and model tests, stopping at the first failed gate.
 
     ``export`` is the day's export with normalised headers and real nulls.
-    Model-test failures are reported but do not undo gold.
+    Model-test failures fail the run (``failed_stage == "gold"``) but do not
+    undo gold.
     """
     result = RefreshResult()
     loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -133,9 +134,12 @@ def full_refresh(export: DataFrame, store: TableStore, min_rows: int = MIN_ROWS,
     gold = build_gold(silver, store)
     register_views({"stg_orders": bronze, "orders_cleaned": silver, **gold})
     tests = model_tests({"stg_orders": bronze, "orders_cleaned": silver, **gold})
-    for r in tests.collect():
-        result.checks.append({"stage": "gold", "check": f"{r['model']}.{r['column_name']}.{r['test']}", "failures": r["failures"], "passed": r["passed"]})
-    result.succeeded = True
+    gold_rows = [{"stage": "gold", "check": f"{r['model']}.{r['column_name']}.{r['test']}", "failures": r["failures"], "passed": r["passed"]}
+                 for r in tests.collect()]
+    result.checks += gold_rows
+    # A failed model test fails the run but leaves the published tables in place.
+    result.succeeded = all(r["passed"] for r in gold_rows)
+    result.failed_stage = None if result.succeeded else "gold"
     return result
 
 

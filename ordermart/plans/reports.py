@@ -179,8 +179,8 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on earlier years, keep the model in the table store, score every line.
 
-    The held-out area under the ROC curve on the latest year is logged with
-    the saved model's path.
+    The held-out area under the ROC curve on the latest year is written next
+    to the saved model (``<model>-metrics``) and logged.
     """
     rows = models.loss_training_rows(cleaned_lines(spark, data_dir)).checkpoint()
     latest = rows.agg(F.max("order_year")).first()[0]
@@ -189,6 +189,7 @@ def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().save(path)
     scored = models.score_loss(model, rows)
     auc = models.held_out_auc(scored, latest)
+    spark.createDataFrame([(latest, auc)], "held_out_year bigint, area_under_roc double").write.json(f"{path}-metrics")
     log.info("loss model saved to %s; held-out AUC %.4f on %s", path, auc, latest)
     return scored.select("row_id", "order_year", "p_loss")
 
