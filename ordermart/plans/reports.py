@@ -203,10 +203,11 @@ def deduplicated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable]:
     """The bucketed merge state and merged silver under ``root``.
 
-    ``spark.ordermart.mergeBuckets`` sets the number of row_id buckets; size
-    it so one bucket of the merged lines stays within a few gigabytes.
+    ``spark.ordermart.mergeBuckets`` (default: the shuffle partition count)
+    sets the number of row_id buckets of a new table; size it so one bucket
+    of the merged lines stays within a few gigabytes.
     """
-    buckets = int(spark.conf.get("spark.ordermart.mergeBuckets", str(DEFAULT_BUCKETS)))
+    buckets = int(spark.conf.get("spark.ordermart.mergeBuckets", spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))))
     state = BucketedTable(spark, f"{root}/bronze/order_lines_merged", merge.MERGE_STATE_SCHEMA, buckets)
     silver = BucketedTable(spark, f"{root}/silver/orders_merged", merge.MERGED_SILVER_SCHEMA, buckets)
     return state, silver

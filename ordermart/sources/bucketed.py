@@ -10,7 +10,8 @@ previous content current, and no file is ever rewritten or removed.  A full
 write touches every bucket and bounds how far back readers look.
 
 Choose ``buckets`` so one bucket holds at most a few gigabytes: each bucket
-is written by one task.
+is written by one task.  The count is recorded when the table is first
+written and reused by every later writer and reader.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET_COLUMN = "row_bucket"
 DEFAULT_BUCKETS = 64
+# Folder name recording a table's bucket count.
+COUNT_MARKER = "_buckets"
 
 
 class BucketedTable:
@@ -35,6 +38,10 @@ class BucketedTable:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # A table keeps the bucket count it was created with.
+        for name in self._children(self.path):
+            if name.startswith(f"{COUNT_MARKER}="):
+                self.buckets = int(name.split("=")[1])
 
     def bucket_of(self) -> Column:
         """The bucket of a line: a hash of its row_id compared as an integer."""
@@ -65,17 +72,29 @@ class BucketedTable:
         return bool(self._current())
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """Current rows, optionally of some buckets only (the others are not even listed)."""
+        """Current rows, optionally of some buckets only.
+
+        Each owning snapshot is read once through its ``data`` folder with a
+        filter on the bucket column, which Spark turns into partition
+        pruning, so the number of scanned folders follows the snapshots
+        involved rather than the bucket count.
+        """
         owner = self._current()
         wanted = owner if buckets is None else {k: owner[k] for k in buckets if k in owner}
-        present = set()
+        by_snapshot: dict[str, list[int]] = {}
         for k, base in wanted.items():
-            if self._fs.exists(self._Path(f"{base}/data/{BUCKET_COLUMN}={k}")):
-                present.add(k)
-        paths = [f"{wanted[k]}/data/{BUCKET_COLUMN}={k}" for k in sorted(present)]
-        if not paths:
+            by_snapshot.setdefault(base, []).append(k)
+        with_bucket = StructType(self.schema.fields + [StructField(BUCKET_COLUMN, IntegerType())])
+        parts = [
+            self.spark.read.schema(with_bucket).parquet(f"{base}/data").filter(F.col(BUCKET_COLUMN).isin(sorted(ks)))
+            for base, ks in sorted(by_snapshot.items())
+        ]
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.drop(BUCKET_COLUMN)
 
     def write(self, df: DataFrame, touched: list[int] | None = None) -> None:
         """Replace the ``touched`` buckets (all when None) with the rows of ``df`` in them.
@@ -84,6 +103,7 @@ class BucketedTable:
         and are dropped.
         """
         touched = list(range(self.buckets)) if touched is None else sorted(set(touched))
+        self._fs.mkdirs(self._Path(f"{self.path}/{COUNT_MARKER}={self.buckets}"))
         base = f"{self.path}/snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for k in touched:
             self._fs.mkdirs(self._Path(f"{base}/touched/{BUCKET_COLUMN}={k}"))

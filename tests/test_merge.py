@@ -106,3 +106,11 @@ def test_unfinished_snapshot_is_ignored(spark, tmp_path):
     # A merge stopped after naming its buckets but before committing data.
     (tmp_path / "t" / "snapshot-99999999999999999999-dead" / "touched" / "row_bucket=0").mkdir(parents=True)
     assert table.read().count() == 8
+
+
+def test_bucket_count_is_kept_by_the_table(spark, tmp_path):
+    from ordermart.sources.bucketed import BucketedTable
+
+    path = str(tmp_path / "t")
+    BucketedTable(spark, path, merge.MERGE_STATE_SCHEMA, buckets=4).write(merge.merge_state(raw_frame(spark, [line()])))
+    assert BucketedTable(spark, path, merge.MERGE_STATE_SCHEMA, buckets=16).buckets == 4
