@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -70,7 +70,8 @@ def sub_category_pair_affinity(silver: DataFrame) -> DataFrame:
     size = vocab.count()
     if size > MAX_VOCABULARY:
         raise ValueError(f"{size} sub-categories exceed the pair-matrix limit of {MAX_VOCABULARY}")
-    coded = vocab.withColumn("code", (F.row_number().over(_ordered_window()) - 1).cast("long"))
+    # The vocabulary has one row per sub-category (size checked above), so numbering it in one task is bounded.
+    coded = vocab.withColumn("code", (F.row_number().over(Window.orderBy("item")) - 1).cast("long"))
     codes = items.join(F.broadcast(coded.select("item", "code")), "item")
     per_order = codes.groupBy("order_id").agg(F.array_sort(F.collect_list("code")).alias("codes"))
     schema = StructType([StructField("a", LongType()), StructField("b", LongType()), StructField("n", LongType())])
@@ -85,13 +86,6 @@ def sub_category_pair_affinity(silver: DataFrame) -> DataFrame:
     return out.select("item_a", "item_b", "orders_with_both", support.alias("support"), lift.alias("lift"))
 
 
-def _ordered_window():
-    from pyspark.sql import Window
-
-    # The vocabulary is one row per sub-category, so one ordered task is bounded by it.
-    return Window.orderBy("item")
-
-
 def fp_growth_model(silver: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE):
     """Fit FP-growth on the sub-category baskets."""
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
