@@ -1,0 +1,105 @@
+"""A log of re-exported lines appended per micro-batch and merged into the bucketed state later.
+
+Appending a micro-batch writes only its own rows, so a stream of small
+batches never rewrites the merged table; readers resolve the pending
+changes against the table at read time (latest export time wins), and
+:meth:`ChangeLog.compact` folds them into the bucketed state in one merge
+that rewrites only the buckets they touch.
+
+Each append goes to a new folder named after its batch id; a batch counts
+once its ``_SUCCESS`` marker exists, and a retried batch whose first attempt
+committed is skipped, so replays never double a change.  Compaction records
+the last batch id it folded in; a stopped compaction is repaired by running
+it again, because merging is idempotent.  Batch ids are those of one
+streaming query, so a log belongs to one checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermart.operators.merge import EXPORTED_AT, MERGE_STATE_SCHEMA, line_key, merge_in_place, merge_resend, silver_of_state
+from ordermart.schemas import RAW_COLUMNS
+from ordermart.sources.bucketed import BucketedTable
+
+COMPACTED_MARKER = "_compacted_through"
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self) -> list[str]:
+        p = self._Path(self.path)
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(p)) if self._fs.exists(p) else []
+
+    def _committed(self) -> dict[int, str]:
+        """Batch id -> the folder of its first committed attempt."""
+        out: dict[int, str] = {}
+        for name in self._names():
+            if name.startswith("batch-") and self._fs.exists(self._Path(f"{self.path}/{name}/_SUCCESS")):
+                out.setdefault(int(name.split("-")[1]), f"{self.path}/{name}")
+        return out
+
+    def compacted_through(self) -> int:
+        marks = [int(n.split("=")[1]) for n in self._names() if n.startswith(f"{COMPACTED_MARKER}=")]
+        return max(marks, default=-1)
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of re-exported lines, unless that batch id is already committed."""
+        if batch_id in self._committed():
+            return
+        rows = batch.select(*RAW_COLUMNS, EXPORTED_AT)
+        rows.write.parquet(f"{self.path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    def pending(self) -> DataFrame | None:
+        """Committed changes not yet folded into the state (None when there are none)."""
+        done = self.compacted_through()
+        folders = [f for b, f in sorted(self._committed().items()) if b > done]
+        if not folders:
+            return None
+        return self.spark.read.schema(MERGE_STATE_SCHEMA).parquet(*folders)
+
+    def compact(self, state: BucketedTable, silver: BucketedTable) -> list[int]:
+        """Fold every pending change into the state and silver; returns the buckets rewritten."""
+        committed = self._committed()
+        changes = self.pending()
+        if changes is None:
+            return []
+        touched = merge_in_place(state, silver, changes)
+        self._fs.mkdirs(self._Path(f"{self.path}/{COMPACTED_MARKER}={max(committed)}"))
+        return touched
+
+    def current_state(self, state: BucketedTable) -> DataFrame:
+        """The merge state with pending changes applied (latest export time wins)."""
+        changes = self.pending()
+        base = state.read()
+        if changes is None:
+            return base
+        keys = changes.select(line_key().alias("_key")).distinct()
+        keyed = base.withColumn("_key", line_key())
+        # Lines without a pending change pass through; only the changed ones are merged.
+        untouched = keyed.join(keys, "_key", "left_anti").drop("_key")
+        changed = merge_resend(keyed.join(keys, "_key", "left_semi").drop("_key"), changes)
+        return untouched.unionByName(changed)
+
+    def current_silver(self, state: BucketedTable, silver: BucketedTable) -> DataFrame:
+        """Merged silver with pending changes applied, without rewriting the stored table.
+
+        The pending row_ids are few next to the table, so adaptive execution
+        can broadcast them (by measured size) into the anti- and semi-joins.
+        """
+        changes = self.pending()
+        if changes is None:
+            return silver.read()
+        keys = changes.select(line_key().alias("_key")).distinct()
+        untouched = silver.read().join(keys.withColumnRenamed("_key", "row_id"), "row_id", "left_anti")
+        keyed = state.read().withColumn("_key", line_key())
+        changed = merge_resend(keyed.join(keys, "_key", "left_semi").drop("_key"), changes)
+        return untouched.unionByName(silver_of_state(changed))

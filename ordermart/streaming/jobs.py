@@ -23,10 +23,11 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ordermart.functions.numeric import sum_scaled, unscale
 from ordermart.operators.clean import clean_orders, silver_content
-from ordermart.operators.merge import EXPORTED_AT, line_key, merge_in_place
+from ordermart.operators.merge import EXPORTED_AT, line_key
 from ordermart.operators.quality import ROW_CHECK_NAMES, row_check_conditions
 from ordermart.schemas import RAW_SCHEMA
 from ordermart.sources.bucketed import BucketedTable
+from ordermart.sources.changes import ChangeLog
 from ordermart.sources.tables import TableStore
 
 RESEND_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField(EXPORTED_AT, TimestampType())])
@@ -112,16 +113,20 @@ def gate_metrics_rows(totals: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*entries)))
 
 
-def upsert_resend(resend: DataFrame, state: BucketedTable, silver: BucketedTable, checkpoint: str) -> StreamingQuery:
-    """Merge each micro-batch of re-exported lines into the bucketed merge state and silver by row_id.
+def upsert_resend(resend: DataFrame, changes: ChangeLog, state: BucketedTable, silver: BucketedTable, checkpoint: str,
+                  compact_every: int = 8) -> StreamingQuery:
+    """Merge re-exported lines into the merged silver by row_id as they stream in.
 
-    The state keeps each line's applied export time, so a version replaces
-    the stored line only when it is later, whatever the arrival order; each
-    batch rewrites only the row_id buckets it touches, and a replayed batch
-    writes the same content again.
+    Each micro-batch is appended to the change log (its own rows only);
+    every ``compact_every`` batches the pending changes are folded into the
+    bucketed merge state and silver.  The state keeps each line's applied
+    export time, so a version wins only when it is later, whatever the
+    arrival order, and a replayed batch is recognised by its id.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_in_place(state, silver, batch)
+        changes.append(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            changes.compact(state, silver)
 
     return (
         resend.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
@@ -129,9 +134,9 @@ def upsert_resend(resend: DataFrame, state: BucketedTable, silver: BucketedTable
     )
 
 
-def merged_silver(silver: BucketedTable) -> DataFrame:
-    """The columns of merged silver that the upsert stream reports."""
-    return silver.read().select(*UPSERT_COLUMNS)
+def merged_silver(changes: ChangeLog, state: BucketedTable, silver: BucketedTable) -> DataFrame:
+    """The columns of merged silver that the upsert stream reports, pending changes included."""
+    return changes.current_silver(state, silver).select(*UPSERT_COLUMNS)
 
 
 def daily_revenue_watermark(lines: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days") -> StreamingQuery:
