@@ -27,15 +27,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Largest input (splits times the split size) that is round-robined to all cores.
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
+def _bytes(setting: str) -> int:
+    text = setting.strip().lower()
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = text[:-1] if text.endswith("b") and len(text) > 1 and text[-2] in units else text
+    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text)
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has cores.
+    """Round-robin a small scan that yields fewer splits than the session has cores.
 
-    A large input already arrives in many splits and passes through
-    untouched; a small file stored as one row group would otherwise run
-    every narrow transform in a single task.
+    A file stored as one row group arrives as one split and would run every
+    narrow transform in a single task.  Only inputs of at most
+    ``SPREAD_LIMIT_BYTES`` (split count times the split size) are spread, so
+    the extra shuffle is bounded; a large input already arrives in many
+    splits and passes through untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if splits < cores and splits * split_bytes <= SPREAD_LIMIT_BYTES:
         return df.repartition(cores)
     return df
 

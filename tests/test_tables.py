@@ -40,3 +40,13 @@ def test_small_scans_are_spread_and_large_ones_kept(spark):
 def test_views_are_queryable(spark):
     register_views({"stg_orders": spark.createDataFrame([("A-1",)], "order_id string")})
     assert spark.sql("SELECT count(*) FROM stg_orders").first()[0] == 1
+
+
+def test_spread_is_bounded_by_input_size(spark):
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    try:
+        two_splits = spark.range(0, 100, 1, 2)
+        assert spread_small_scan(two_splits).rdd.getNumPartitions() == 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
