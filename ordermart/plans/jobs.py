@@ -8,6 +8,7 @@ a DataFrame; jobs that publish tables write them to the session's table store
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ordermart.sources.export import infer_types, text_export
 from ordermart.sources.tables import read_input
 
 EXPORT = "order_export"
+log = logging.getLogger(__name__)
 RAW_LINES = "order_lines_raw"
 
 
@@ -82,8 +84,15 @@ def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily refresh on the raw lines; every check evaluated, by stage."""
+    """Run the daily refresh on the raw lines; every check evaluated, by stage.
+
+    The per-stage audit (rows read, dropped and written) is logged.
+    """
     result = refresh.full_refresh(read_input(spark, data_dir, RAW_LINES), default_store(spark))
+    for stage in result.audit:
+        log.info("%s: read %d, dropped %d, written %d", stage["stage"], stage["rows_read"], stage["rows_dropped"], stage["rows_written"])
+    if not result.succeeded:
+        log.warning("refresh stopped at %s", result.failed_stage)
     return refresh.checks_frame(spark, result.checks)
 
 
