@@ -196,3 +196,35 @@ FULL OUTER JOIN (SELECT region, order_year_month, sum(CAST(round(sales * 100) AS
   ON b.region IS NOT DISTINCT FROM a.region AND b.order_year_month = a.order_year_month
 WHERE b.revenue IS DISTINCT FROM a.revenue
 """
+
+
+LATE_ARRIVAL_DAYS = 30
+
+
+def late_arrival_lines(raw: DataFrame, min_days: int = LATE_ARRIVAL_DAYS) -> DataFrame:
+    """Lines whose order date is at least ``min_days`` older than every earlier-exported line's latest.
+
+    Export order is row_id order; ``latest_before`` is the latest order date
+    among the distinct lines exported before this one, and ``delay_days`` how
+    far this line's order date lags it.  Sizes the late-line problem that the
+    re-export merges repair.
+    """
+    from ordermart.operators.ranking import global_max_before
+
+    silver = deduplicated_silver(raw).select("row_id", "order_id", "order_date")
+    epoch = F.lit("1970-01-01").cast("date")
+    days = silver.withColumn("_day", F.datediff("order_date", epoch).cast("long"))
+    ranked = global_max_before(days, [F.col("row_id").asc()], "_day")
+    latest = F.date_add(epoch, F.col("max_before").cast("int"))
+    delay = (F.col("max_before") - F.col("_day")).cast("long")
+    return ranked.filter(delay >= min_days).select("row_id", "order_id", "order_date", latest.alias("latest_before"), delay.alias("delay_days"))
+
+
+# DuckDB statement over ``orders_cleaned`` (the distinct lines): late arrivals.
+LATE_ARRIVAL_LINES_SQL = f"""
+SELECT row_id, order_id, order_date, latest_before, CAST(date_diff('day', order_date, latest_before) AS BIGINT) AS delay_days
+FROM (SELECT row_id, order_id, order_date,
+        max(order_date) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+      FROM orders_cleaned)
+WHERE date_diff('day', order_date, latest_before) >= {LATE_ARRIVAL_DAYS}
+"""

@@ -62,3 +62,44 @@ def global_running_sum(df: DataFrame, order: list[Column], value_col: str, parti
         (F.col("_local_cum") + F.col("_cum_off")).cast("long").alias("running_total"),
         F.col("_grand").cast("long").alias("grand_total"),
     )
+
+
+def _local_max_before(value_col: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            values = batch[value_col].astype("float64")
+            # cummax leaves a missing value where the input is missing; carry the maximum over it.
+            running = values.cummax().ffill()
+            if carry is not None:
+                running = running.where(running >= carry, carry).fillna(carry)
+            before = running.shift(1)
+            if carry is not None and len(before):
+                before.iloc[0] = carry
+            batch = batch.copy()
+            batch["_local_max_before"] = before.astype("Int64")
+            if len(running) and not pd.isna(running.iloc[-1]):
+                carry = running.iloc[-1] if carry is None else max(carry, running.iloc[-1])
+            yield batch
+    return run
+
+
+def global_max_before(df: DataFrame, order: list[Column], value_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``max_before``: the largest non-null long ``value_col`` over all rows strictly earlier in ``order``.
+
+    Same layout as :func:`global_running_sum`: range partitions compute their
+    own running maxima and a one-row-per-partition table supplies the maximum
+    of all earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    schema = StructType(ordered.schema.fields + [StructField("_local_max_before", LongType())])
+    local = ordered.mapInPandas(_local_max_before(value_col), schema).checkpoint()
+    per_part = local.groupBy("_pid").agg(F.max(value_col).alias("_m"))
+    # One row per partition: a window over it is bounded by the partition count.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.max("_m").over(before).alias("_prev"))
+    joined = local.join(F.broadcast(offsets), "_pid", "left")
+    best = F.greatest(F.col("_local_max_before"), F.col("_prev"))
+    return joined.select(*df.columns, best.cast("long").alias("max_before"))

@@ -126,6 +126,7 @@ def statements() -> dict[str, str]:
         "heavy_hitter_products": over(CLEANED, sketches.HEAVY_HITTER_PRODUCTS_SQL),
         "discount_margin_regression": over(CLEANED, models.DISCOUNT_MARGIN_REGRESSION_SQL),
         "deduplicated_silver": over(DEDUPLICATED, "SELECT * FROM orders_cleaned"),
+        "late_arrival_lines": over(DEDUPLICATED, merge.LATE_ARRIVAL_LINES_SQL),
         "upsert_silver_by_row_id": over(MERGED, "SELECT * FROM orders_cleaned"),
         "resend_change_report": merge.RESEND_CHANGE_REPORT_SQL,
         "incremental_dim_customers": over(MERGED, DIM_CUSTOMERS_SQL),

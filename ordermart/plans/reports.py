@@ -253,6 +253,10 @@ def incremental_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(updated, "dim_customers_current")
 
 
+def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.late_arrival_lines(read_input(spark, data_dir, "order_lines_raw"))
+
+
 def late_line_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_input(spark, data_dir, "order_lines_raw")
     resend = read_input(spark, data_dir, RESEND)
