@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import WHITESPACE_CLASS, is_padded
+
 MIN_ROWS = 1000
 
 # Row checks of the cleaned lines, in report order: name -> condition that must hold.
@@ -197,8 +199,6 @@ def column_profile(raw: DataFrame, columns: list[str] | None = None) -> DataFram
     The table is unpivoted to (column, value) so one grouped aggregate covers
     every column; the distinct count then shuffles on (column, value).
     """
-    from ordermart.functions.text import is_padded
-
     columns = columns or raw.columns
     long = raw.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot([], columns, "column_name", "value")
     v = F.col("value")
@@ -292,8 +292,6 @@ def model_tests_sql() -> str:
 
 def column_profile_sql(table: str, columns: list[str]) -> str:
     """DuckDB statement profiling every column of ``table``."""
-    from ordermart.functions.text import WHITESPACE_CLASS
-
     parts = [
         f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count, count(DISTINCT {c}) AS distinct_count, "
         f"CAST(min(length({c})) AS BIGINT) AS min_length, CAST(max(length({c})) AS BIGINT) AS max_length, "
