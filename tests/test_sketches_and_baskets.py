@@ -97,3 +97,11 @@ def test_frequent_sets_and_rules_match_brute_force(spark):
     rules = {(tuple(r["antecedent"]), r["consequent"]): r["confidence"] for r in baskets.sub_category_association_rules(silver, minsup, 0.3).collect()}
     for (ante, cons), conf in rules.items():
         assert math.isclose(conf, want[tuple(sorted(ante + (cons,)))] / want[ante])
+
+
+def test_sample_by_region_rates(spark, small_dir):
+    silver = cleaned_lines(spark, small_dir)
+    kept = sketches.sample_by_region(silver, {"EAST": 1.0, "WEST": 0.0})
+    regions = {r["region"] for r in kept.select("region").distinct().collect()}
+    assert regions == {"EAST"}
+    assert kept.count() == silver.filter(F.col("region") == "EAST").count()
