@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 256
+BUCKETS = 1024
 
 
 def numbered(df: DataFrame, group: str, key: str, name: str, buckets: int = BUCKETS, first: Column | None = None) -> DataFrame:
