@@ -17,7 +17,13 @@ def _towards_smallest(edges: DataFrame, every: bool) -> DataFrame:
     sides = edges.union(edges.select("b", "a")) if every else edges
     least = sides.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
     moved = sides.filter("b > a") if every else edges.union(least.select("a", F.col("a").alias("b")))
-    return moved.join(least, "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return moved.join(least, "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge to a smaller node or only edges from larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).filter("down + up > 1").isEmpty()
 
 
 def component_ids(edges: DataFrame) -> DataFrame:
@@ -29,12 +35,8 @@ def component_ids(edges: DataFrame) -> DataFrame:
     the number of rounds grows with the logarithm of the longest path.
     """
     edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = stored(edges, "links"), None
-    while True:
-        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == before or not mark[0]:
-            break
-        before = mark
-        edges = stored(_towards_smallest(_towards_smallest(edges, True), False), "links")
+    edges = stored(edges, "links")
+    while not _only_stars(edges):
+        edges = stored(_towards_smallest(_towards_smallest(edges, True), False).distinct(), "links")
     heads = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(heads)
