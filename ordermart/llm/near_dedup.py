@@ -8,8 +8,8 @@ document's set are its sketch.  The steps:
 2. Inverted lists hold the documents in which the same ``RUN`` retained values
    follow each other.  Similar sets keep long stretches of their sketches in
    common, unrelated ones don't, so a frequent shingle alone joins nobody.
-3. In each list every document is paired with the smallest one only, so a list
-   of any length gives fewer pairs than members.
+3. In each list every document is paired with two heads only, the most typical
+   and the first member, so the pairs grow with the list and not with its square.
 4. Set sizes and the Jaccard estimate from the union sketch drop pairs that
    can't reach the threshold; the full sets decide about the others.
 5. Two documents may be linked though neither is linked with the head of
@@ -35,7 +35,7 @@ SKETCH = 64
 KEYED = 32
 RUN = 3
 #: Values of a document that its list's head lacks and that make new lists.
-RESIDUE = 16
+RESIDUE = 64
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -99,10 +99,23 @@ def run_keys(sketch: str) -> F.Column:
     return F.when(F.size(kept) >= RUN, runs).otherwise(F.array(F.xxhash64(kept)))
 
 
-def pairs_with_heads(listed: DataFrame) -> DataFrame:
-    """From (key, doc_id): each document with the smallest one of each of its lists, once."""
-    heads = listed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
-    return listed.join(heads.select("key", "head"), "key").filter("doc_id != head").select("doc_id", "head").distinct()
+def shared_keys(listed: DataFrame) -> DataFrame:
+    """From (doc_id, key): the rows whose key several documents have, with their number ``n``."""
+    counts = listed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    return listed.join(counts, "key")
+
+
+def pairs_with_heads(shared: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each document with the two heads of each of its lists, once.
+
+    One head has most in common with all others (``weight`` in ``popular``):
+    of many edited copies it is the one nearest to the original, and so
+    linked with the most.  The other is the smallest doc_id.
+    """
+    ranked = shared.join(popular, "doc_id", "left").select("key", "doc_id", F.struct(F.coalesce("weight", F.lit(0)).alias("weight"), (-F.col("doc_id")).alias("least")).alias("rank"))
+    heads = ranked.groupBy("key").agg(F.max("rank").alias("typical"), F.min("doc_id").alias("first"))
+    heads = heads.select("key", F.array_distinct(F.array(-F.col("typical.least"), "first")).alias("heads"))
+    return ranked.join(heads, "key").select("doc_id", F.explode("heads").alias("head")).filter("doc_id != head").distinct()
 
 
 def between_components(pairs: DataFrame, heads: DataFrame) -> DataFrame:
@@ -177,7 +190,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = stored(named.groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "set-classes")
     # With at most ``different`` values no two different sets reach the threshold.
     listed = classes.filter(F.col("size") * (100 - percent) * 1.0 >= percent - (100 - percent)).select("doc_id", F.explode(run_keys("sketch")).alias("key"))
-    pairs = stored(judged(pairs_with_heads(listed), classes, percent), "pairs")
+    shared = stored(shared_keys(listed), "shared-keys")
+    popular = stored(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "popular")
+    pairs = stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs")
     wanted = pairs.select("doc_id").union(pairs.select(F.col("head").alias("doc_id"))).distinct()
     sets = stored(full_sets(docs, wanted, words).dropDuplicates(["doc_id"]), "sets")
     links = heads = None
@@ -189,7 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links = found if links is None else links.union(found)
         heads = stored(component_ids(links), "components")
         apart = result.select("doc_id", F.explode("residue").alias("key")).union(pairs.select("doc_id", F.explode("keys").alias("key"))).distinct()
-        pairs = stored(judged(between_components(pairs_with_heads(apart), heads), classes, percent), "pairs")
+        pairs = stored(judged(between_components(pairs_with_heads(shared_keys(apart), popular), heads), classes, percent), "pairs")
     members = classes.select("size", "sum_a", "sum_b", F.col("doc_id").alias("node")).join(heads, "node", "left")
     members = members.select("size", "sum_a", "sum_b", F.coalesce("component", "node").alias("component_id"))
     found = sketched.select("doc_id", "size", "sum_a", "sum_b").join(members, ["size", "sum_a", "sum_b"], "left")
