@@ -1,31 +1,18 @@
 """Market-basket analysis over sub-categories: pair affinity, frequent sets and rules.
 
-An order's basket is its set of distinct sub-categories.  Pair counts come
-from per-partition co-occurrence matrices (basket-by-item indicator matrix
-times its transpose, in numpy inside each task) that are then summed by a
-grouped aggregate, so no row is emitted per pair of lines; the number of rows
-leaving a task is bounded by the square of the sub-category vocabulary.
+An order's basket is its set of distinct sub-categories.
 Frequent sets of any size use Spark MLlib's parallel FP-growth, which
 partitions conditional transactions by item instead of enumerating subsets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.3
-# Largest sub-category vocabulary the pair matrices accept (the matrix is v x v per task).
-MAX_VOCABULARY = 4096
-# Baskets per indicator-matrix chunk inside a task.
-CHUNK_ROWS = 1024
 
 
 def basket_items(silver: DataFrame) -> DataFrame:
@@ -40,50 +27,24 @@ def baskets(silver: DataFrame) -> DataFrame:
     return basket_items(silver).groupBy("order_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
-def _pair_counts(vocab_size: int):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gram = np.zeros((vocab_size, vocab_size), dtype=np.int64)
-        for batch in batches:
-            codes = batch["codes"].to_numpy()
-            for start in range(0, len(codes), CHUNK_ROWS):
-                chunk = codes[start:start + CHUNK_ROWS]
-                rows = np.repeat(np.arange(len(chunk)), [len(c) for c in chunk])
-                if rows.size == 0:
-                    continue
-                x = np.zeros((len(chunk), vocab_size), dtype=np.float32)
-                x[rows, np.concatenate(chunk).astype(np.int64)] = 1.0
-                # Each entry counts at most CHUNK_ROWS baskets, exact in float32.
-                gram += (x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(gram, k=1))
-        yield pd.DataFrame({"a": a.astype(np.int64), "b": b.astype(np.int64), "n": gram[a, b]})
-    return count
-
-
 def sub_category_pair_affinity(silver: DataFrame) -> DataFrame:
     """Every pair of different sub-categories bought in one order, with support and lift.
 
     ``item_a < item_b`` in code-point order; support is the share of orders
     holding both, lift divides it by the product of the two single supports.
+    A basket holds the few sub-categories of one order, so its pairs are few;
+    tasks add them up before anything is shuffled.
     """
     items = basket_items(silver)
-    vocab = items.groupBy("item").agg(F.count(F.lit(1)).cast("long").alias("item_orders"))
-    size = vocab.count()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"{size} sub-categories exceed the pair-matrix limit of {MAX_VOCABULARY}")
-    # The vocabulary has one row per sub-category (size checked above), so numbering it in one task is bounded.
-    coded = vocab.withColumn("code", (F.row_number().over(Window.orderBy("item")) - 1).cast("long"))
-    codes = items.join(F.broadcast(coded.select("item", "code")), "item")
-    per_order = codes.groupBy("order_id").agg(F.array_sort(F.collect_list("code")).alias("codes"))
-    schema = StructType([StructField("a", LongType()), StructField("b", LongType()), StructField("n", LongType())])
-    partial = per_order.select("codes").mapInPandas(_pair_counts(int(size)), schema)
-    pairs = partial.groupBy("a", "b").agg(F.sum("n").cast("long").alias("orders_with_both"))
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
     n_orders = items.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
-    left = coded.select(F.col("code").alias("a"), F.col("item").alias("item_a"), F.col("item_orders").alias("_na"))
-    right = coded.select(F.col("code").alias("b"), F.col("item").alias("item_b"), F.col("item_orders").alias("_nb"))
-    out = pairs.join(F.broadcast(left), "a").join(F.broadcast(right), "b")
+    pairs = F.flatten(F.transform("items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b")))))
+    both = baskets(silver).select(F.inline(pairs)).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).cast("long").alias("orders_with_both"))
+    a = counts.select(F.col("item").alias("item_a"), F.col("orders").alias("orders_a"))
+    b = counts.select(F.col("item").alias("item_b"), F.col("orders").alias("orders_b"))
     support = F.col("orders_with_both") / n_orders
-    lift = support / ((F.col("_na") / n_orders) * (F.col("_nb") / n_orders))
-    return out.select("item_a", "item_b", "orders_with_both", support.alias("support"), lift.alias("lift"))
+    lift = support / ((F.col("orders_a") / n_orders) * (F.col("orders_b") / n_orders))
+    return both.join(a, "item_a").join(b, "item_b").select("item_a", "item_b", "orders_with_both", support.alias("support"), lift.alias("lift"))
 
 
 def fp_growth_model(silver: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE):

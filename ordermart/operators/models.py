@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import month_index
 from ordermart.functions.numeric import sum_scaled, unscale
+from ordermart.session import cut_lineage
 
 
 def discount_margin_regression(silver: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def customer_behaviour_clusters(silver: DataFrame, k: int = 4, seed: int = 5) ->
     """K-means clusters of customers on standardised recency, frequency, spend and discount use."""
     as_of = silver.agg(F.max("order_date")).scalar()
     # One row per customer; cut the lineage so the k-means passes reread it instead of re-cleaning lines.
-    feats = customer_features(silver, as_of).checkpoint()
+    feats = cut_lineage(customer_features(silver, as_of))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -121,32 +122,37 @@ def customer_behaviour_clusters(silver: DataFrame, k: int = 4, seed: int = 5) ->
 
 
 CHURN_HORIZON_DAYS = 180
+ACTIVE_DAYS = 365
 CHURN_FEATURES = ["recency_days", "frequency", "monetary", "avg_discount", "tenure_days"]
 
 
-def customer_churn_model(silver: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
+def customer_churn_model(silver: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS, active_days: int = ACTIVE_DAYS) -> DataFrame:
     """Chance that each active customer places no order in the next ``horizon_days`` days.
 
+    A customer is active with an order in the last ``active_days`` days, both
+    where the model learns and where it scores.
+
     Training looks back: features from lines up to ``as_of - horizon`` and
     the label "no order in the following horizon" for customers active by
     then.  The fitted logistic model then scores features as of the latest
-    date.  Active customers are those with an order in the last year.
+    date.
     """
     as_of = silver.agg(F.max("order_date")).scalar()
     cutoff = F.date_sub(as_of, horizon_days)
-    past = customer_features(silver, cutoff)
+    active = F.col("recency_days") <= active_days
+    past = customer_features(silver, cutoff).filter(active)
     later = (
         silver.filter(F.col("customer_id").isNotNull() & (F.col("order_date") > cutoff))
         .select("customer_id").distinct().withColumn("_returned", F.lit(1.0))
     )
-    train = past.join(later, "customer_id", "left").withColumn("label", F.when(F.col("_returned").isNull(), 1.0).otherwise(0.0)).checkpoint()
+    train = cut_lineage(past.join(later, "customer_id", "left").withColumn("label", F.when(F.col("_returned").isNull(), 1.0).otherwise(0.0)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50),
     ])
     model = pipeline.fit(train)
-    now = customer_features(silver, as_of).filter(F.col("recency_days") <= 365)
+    now = customer_features(silver, as_of).filter(active)
     return model.transform(now).select(
         "customer_id", "recency_days", "frequency", "monetary",
         vector_to_array("probability")[1].alias("p_no_order_180d"),
@@ -159,7 +165,8 @@ FORECAST_MONTHS = 3
 def monthly_revenue_forecast(silver: DataFrame, horizon: int = FORECAST_MONTHS, season_years: int = 1) -> DataFrame:
     """Next ``horizon`` months of revenue per region and category.
 
-    Each series (dense over its calendar months, empty months zero) gets a
+    The forecast starts after the latest month in the data, the same for every
+    series.  Each series (dense up to that month, empty months zero) gets a
     least-squares trend fitted with Spark's regression aggregates, and the
     forecast adds the mean residual of the same calendar month (seasonal
     index) over its history.
@@ -167,7 +174,8 @@ def monthly_revenue_forecast(silver: DataFrame, horizon: int = FORECAST_MONTHS,
     dated = silver.filter(F.col("order_date").isNotNull()).select("region", "category", month_index(F.col("order_date")).alias("m"), "sales")
     keys = ["region", "category"]
     monthly = dated.groupBy(*keys, "m").agg(sum_scaled(F.col("sales"), 2).alias("_rev"))
-    spans = monthly.groupBy(*keys).agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+    latest = dated.agg(F.max("m")).scalar()
+    spans = monthly.groupBy(*keys).agg(F.min("m").alias("lo")).withColumn("hi", latest)
     calendar = spans.select(*keys, "hi", F.explode(F.sequence("lo", "hi")).alias("m")).alias("cal")
     sums = monthly.alias("sums")
     cond = [F.col(f"cal.{k}").eqNullSafe(F.col(f"sums.{k}")) for k in keys] + [F.col("cal.m") == F.col("sums.m")]

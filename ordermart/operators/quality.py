@@ -102,11 +102,8 @@ def failed_row_checks(silver: DataFrame) -> Column:
 
 
 def quarantine_lines(silver: DataFrame) -> DataFrame:
-    """Lines failing at least one row check, with the names of the checks they fail."""
-    return (
-        silver.select("row_id", "order_id", failed_row_checks(silver).alias("failed_checks"))
-        .filter(F.size("failed_checks") > 0)
-    )
+    """Whole lines failing at least one row check, with the names of the checks they fail."""
+    return silver.withColumn("failed_checks", failed_row_checks(silver)).filter(F.size("failed_checks") > 0)
 
 
 def passing_lines(silver: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ordermart.session import cut_lineage
+
 
 def _local_running(value_col: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,7 +46,7 @@ def global_running_sum(df: DataFrame, order: list[Column], value_col: str, parti
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
     schema = StructType(ordered.schema.fields + [StructField("_local_pos", LongType()), StructField("_local_cum", LongType())])
     local = ordered.mapInPandas(_local_running(value_col), schema)
-    local = local.checkpoint()
+    local = cut_lineage(local)
     per_part = local.groupBy("_pid").agg(F.max("_local_pos").alias("_n"), F.max_by("_local_cum", "_local_pos").alias("_t"))
     # One row per partition: a window over it is bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,7 +97,7 @@ def global_max_before(df: DataFrame, order: list[Column], value_col: str, partit
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
     schema = StructType(ordered.schema.fields + [StructField("_local_max_before", LongType())])
-    local = ordered.mapInPandas(_local_max_before(value_col), schema).checkpoint()
+    local = cut_lineage(ordered.mapInPandas(_local_max_before(value_col), schema))
     per_part = local.groupBy("_pid").agg(F.max(value_col).alias("_m"))
     # One row per partition: a window over it is bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation for distinct customers.
@@ -10,6 +10,8 @@ DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.001
+#: Steps of a sampling rate.
+DRAWS = 1_000_000_000
 SAMPLE_FRACTION = 0.01
 
 
@@ -49,23 +51,28 @@ def heavy_hitter_products(silver: DataFrame, share: float = HEAVY_HITTER_SHARE)
     return units.filter(F.col("est_units") >= total * share)
 
 
+def _drawn(rate: float | Column, seed: int) -> Column:
+    """Whether a line's hash with the seed falls below ``rate``; it doesn't depend on how the table is laid out."""
+    return F.pmod(F.xxhash64(F.lit(seed), "row_id", "order_id"), F.lit(DRAWS)) < rate * F.lit(float(DRAWS))
+
+
 def stratified_line_sample(silver: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 7) -> DataFrame:
-    """Keep each line independently with probability ``fraction``, the same in every region.
+    """Keep each line with probability ``fraction``, the same in every region.
 
-    Bernoulli sampling with one rate per stratum is a stratified sample with
-    proportional allocation; the seed makes it repeatable for the same input.
+    One rate for all strata gives a stratified sample with proportional
+    allocation.  The same seed picks the same lines under any file layout;
+    repeats of a line are kept or left together.
     """
-    return silver.filter(F.rand(seed) < fraction).select("row_id", "order_id", "region", "sales", "profit")
+    return silver.filter(_drawn(fraction, seed)).select("row_id", "order_id", "region", "sales", "profit")
 
 
 def sample_by_region(silver: DataFrame, fractions: dict[str | None, float], seed: int = 7) -> DataFrame:
-    """Bernoulli sample with a rate per region (``None`` keys the null region); other regions are dropped."""
+    """Sample with a rate per region (``None`` keys the null region); other regions are dropped."""
     rate = F.lit(0.0)
     for region, f in fractions.items():
         cond = F.col("region").isNull() if region is None else F.col("region") == region
         rate = F.when(cond, F.lit(float(f))).otherwise(rate)
-    return silver.filter(F.rand(seed) < rate)
-
+    return silver.filter(_drawn(rate, seed))
 
 
 # DuckDB statement over ``orders_cleaned``: exact heavy hitters at the default share.

@@ -8,12 +8,14 @@ return it read back from the published snapshot.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.clean import clean_orders
 from ordermart.operators.dimensions import dim_customers, dim_geography, dim_products
 from ordermart.operators.facts import fact_profitability, fact_sales
-from ordermart.session import warehouse_dir
+from ordermart.session import shared_dir, warehouse_dir
 from ordermart.sources.tables import TableStore, read_input
 
 RAW_LINES = "order_lines_raw"
@@ -28,14 +30,16 @@ def cleaned_lines(spark: SparkSession, data_dir: str, profile: str = "model") ->
     return clean_orders(read_input(spark, data_dir, RAW_LINES), profile=profile)
 
 
-def published_silver(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Clean the raw lines once, publish them as ``silver.orders_cleaned`` and read them back.
+def staged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw lines once into a private table of this run and read them back.
 
-    Several gold tables read silver; a published table cuts the lineage so
-    the text cleaning runs once instead of once per consumer.
+    Several gold tables read silver, and a written table saves cleaning the
+    text for each.  ``silver.orders_cleaned`` stays as its gated job left it.
     """
-    store = store or default_store(spark)
-    return store.replace(cleaned_lines(spark, data_dir), "orders_cleaned", namespace="silver")
+    path = f"{shared_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}"
+    silver = cleaned_lines(spark, data_dir)
+    silver.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def orders_cleaned_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +72,11 @@ def build_fact_sales(silver: DataFrame, store: TableStore) -> DataFrame:
 def publish_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and replace ``gold.fact_sales`` (with the dimensions it joins)."""
     store = default_store(spark)
-    return build_fact_sales(published_silver(spark, data_dir, store), store)
+    return build_fact_sales(staged_silver(spark, data_dir), store)
 
 
 def publish_fact_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and replace ``gold.fact_profitability`` from a freshly built ``gold.fact_sales``."""
     store = default_store(spark)
-    sales = build_fact_sales(published_silver(spark, data_dir, store), store)
+    sales = build_fact_sales(staged_silver(spark, data_dir), store)
     return store.replace(fact_profitability(sales), "fact_profitability")

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.numeric import exact_sum
 from ordermart.operators import quality
-from ordermart.operators.clean import clean_orders
 from ordermart.operators.dimensions import dim_customers, dim_products
 from ordermart.plans import refresh
-from ordermart.plans.gold import cleaned_lines, default_store, published_silver
+from ordermart.plans.gold import cleaned_lines, default_store, staged_silver
 from ordermart.sources.export import infer_types, text_export
 from ordermart.sources.tables import read_input
 
@@ -49,13 +48,16 @@ def clean_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_to_silver_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The script profile of silver over the ingested export.
+    """The script profile of silver over the ingested export, gated, then published.
 
-    Publishing it goes through :func:`ordermart.plans.refresh.clean_to_silver`,
-    which gates the rows first and keeps the previous silver table when a
-    check fails.
+    The seven checks run every time.  Silver is replaced only if all pass;
+    otherwise the failed ones are logged and the previous table stays.
+    The cleaned rows are returned either way.
     """
-    return clean_orders(bronze_export(spark, data_dir), profile="script")
+    rows, failed = refresh.gated_silver(bronze_export(spark, data_dir), default_store(spark), profile="script")
+    if failed:
+        log.warning("silver kept as it was; failed checks: %s", ", ".join(failed))
+    return rows
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +73,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver and the five gold tables; one row count per gold table read back."""
     store = default_store(spark)
-    gold = refresh.build_gold(published_silver(spark, data_dir, store), store)
+    gold = refresh.build_gold(staged_silver(spark, data_dir), store)
     return refresh.row_counts(spark, gold)
 
 
 def model_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build gold, then run the sixteen model tests over the staged, silver and gold tables."""
+    """Build gold, then run the model tests over the staged, silver and gold tables."""
     store = default_store(spark)
-    silver = published_silver(spark, data_dir, store)
+    silver = staged_silver(spark, data_dir)
     gold = refresh.build_gold(silver, store)
     return quality.model_tests({"stg_orders": read_input(spark, data_dir, RAW_LINES), "orders_cleaned": silver, **gold})
 
@@ -109,22 +111,22 @@ def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product ids with more than one dimension row."""
-    silver = published_silver(spark, data_dir)
+    silver = staged_silver(spark, data_dir)
     return quality.unique_key_conflicts(dim_customers(silver), dim_products(silver))
 
 
 def quarantine_failed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish passing lines to silver and failing lines to a quarantine table; returns the quarantine."""
+    """Publish the passing lines as silver and the failing ones, whole and with their reasons, as a quarantine table."""
     store = default_store(spark)
-    silver = published_silver(spark, data_dir, store)
-    store.replace(quality.passing_lines(silver), "orders_passing", namespace="silver")
-    return store.replace(quality.quarantine_lines(silver), "orders_quarantine", namespace="silver")
+    silver = staged_silver(spark, data_dir)
+    store.replace(quality.passing_lines(silver), "orders_cleaned", namespace="silver")
+    return store.replace(quality.quarantine_lines(silver), "orders_quarantine", namespace="silver").select("row_id", "order_id", "failed_checks")
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and total revenue across silver and the gold tables."""
     store = default_store(spark)
-    silver = published_silver(spark, data_dir, store)
+    silver = staged_silver(spark, data_dir)
     gold = refresh.build_gold(silver, store)
     measures = [
         ("orders_cleaned", silver, "sales"),

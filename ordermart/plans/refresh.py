@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
+from ordermart.functions.numeric import exact_sum
 from ordermart.operators.clean import clean_orders, conform_to_silver
 from ordermart.operators.dimensions import dim_customers, dim_geography, dim_products
 from ordermart.operators.facts import fact_profitability, fact_sales
 from ordermart.operators.quality import MIN_ROWS, clean_checks, enforce, model_tests, raw_checks
 from ordermart.schemas import SILVER_COLUMNS
-from ordermart.sources.export import text_export
-from ordermart.sources.tables import TableStore, register_views
+from ordermart.sources.export import read_export_csv, text_export
+from ordermart.sources.tables import CatalogTables, TableStore, register_views
 
 GOLD_TABLES = ["dim_customers", "dim_products", "dim_geography", "fact_sales", "fact_profitability"]
 
@@ -68,6 +70,15 @@ def clean_to_silver(bronze: DataFrame, store: TableStore, profile: str = "script
     return store.replace(silver, "orders_cleaned", namespace="silver")
 
 
+def gated_silver(bronze: DataFrame, store: TableStore, profile: str = "model", min_rows: int = MIN_ROWS,
+                 loaded_at: _dt.datetime | None = None) -> tuple[DataFrame, list[str]]:
+    """The cleaned rows and the names of failed checks; silver is replaced if there are none."""
+    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    silver = conform_to_silver(clean_orders(bronze, profile=profile, loaded_at=loaded_at))
+    failed = [r["check"] for r in clean_checks(silver, min_rows).collect() if not r["passed"]]
+    return (silver if failed else store.replace(silver, "orders_cleaned", namespace="silver")), failed
+
+
 def build_gold(silver: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     """Publish the three dimensions, then fact_sales from them, then fact_profitability."""
     out = {
@@ -80,6 +91,37 @@ def build_gold(silver: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     return out
 
 
+def daily_refresh(spark: SparkSession, csv_path: str, tables: CatalogTables, min_rows: int = MIN_ROWS) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The daily job from the store's CSV files to tested gold.
+
+    Returns the relations by ``layer.name``, all readable in SQL under these
+    names, and the results of the model tests.  A failed gate raises, naming every
+    failed check, before its layer is touched; failed model tests undo nothing.
+    """
+    bronze = ingest_bronze(read_export_csv(spark, csv_path), tables, min_rows)
+    staged = tables.view("stg_orders", "staging_raw_data", "bronze")
+    silver = clean_to_silver(bronze, tables, profile="model", min_rows=min_rows)
+    gold = build_gold(silver, tables)
+    tests = model_tests({"stg_orders": staged, "orders_cleaned": silver, **gold})
+    relations = {"bronze.staging_raw_data": bronze, "bronze.stg_orders": staged, "silver.orders_cleaned": silver}
+    return relations | {f"gold.{name}": df for name, df in gold.items()}, tests
+
+
+PROFIT_COLUMNS = ["lifetime_profit", "total_profit_generated", "total_profit", "profit"]
+
+
+def relation_totals(relations: dict[str, DataFrame]) -> DataFrame:
+    """Rows and total profit of each relation; bronze holds text, so its total is null."""
+    parts = []
+    for name, df in relations.items():
+        layer, _, table = name.partition(".")
+        profit = next((c for c in PROFIT_COLUMNS if c in df.columns and layer != "bronze"), None)
+        total = F.round(exact_sum(F.col(profit)), 2) if profit else F.lit(None).cast("double")
+        parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("row_count"), total.alias("total_profit")).select(
+            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count", "total_profit"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One ``(table_name, row_count)`` row per table, as a single union of counts."""
     parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
@@ -174,22 +216,21 @@ def load_audit(raw: DataFrame) -> DataFrame:
 RESTART_STAGES = ["bronze", "orders_cleaned"] + GOLD_TABLES
 
 
-def _marker_path(store: TableStore, run_id: str, stage: str) -> str:
-    return f"{store.root}/_runs/{run_id}/{stage}"
+def _marker(store: TableStore, run_id: str, stage: str):
+    """File system and path of the folder whose only entry names the snapshot that a stage wrote."""
+    path = store.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.root}/_runs/{run_id}/{stage}")
+    return path.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def _stage_done(store: TableStore, run_id: str, stage: str) -> bool:
-    spark = store.spark
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(_marker_path(store, run_id, stage))
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+def _finished_snapshot(store: TableStore, run_id: str, stage: str) -> str | None:
+    fs, path = _marker(store, run_id, stage)
+    entries = list(fs.listStatus(path)) if fs.exists(path) else []
+    return entries[0].getPath().getName() if entries else None
 
 
-def _mark_done(store: TableStore, run_id: str, stage: str) -> None:
-    spark = store.spark
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(_marker_path(store, run_id, stage))
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+def _mark_done(store: TableStore, run_id: str, stage: str, snapshot: str) -> None:
+    fs, path = _marker(store, run_id, stage)
+    fs.mkdirs(store.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, snapshot.rpartition("/")[2]))
 
 
 class StoppedAt(RuntimeError):
@@ -200,8 +241,8 @@ def restartable_refresh(raw: DataFrame, store: TableStore, run_id: str, stop_aft
                         loaded_at: _dt.datetime | None = None) -> dict[str, DataFrame]:
     """Build bronze, silver (model profile, no gate) and gold, resuming a stopped run.
 
-    A stage is marked done under ``run_id`` only after its table is
-    published, so rerunning with the same ``run_id`` starts at the first stage
+    A stage is marked done under ``run_id``, with the snapshot it wrote, only
+    after its table is published, so rerunning with the same ``run_id`` starts at the first stage
     not completed and reads the finished ones back; a fresh ``run_id``
     rebuilds everything.  Either way every table ends as one uninterrupted
     run leaves it.  ``stop_after`` simulates a stop after the named stage.
@@ -229,11 +270,16 @@ def restartable_refresh(raw: DataFrame, store: TableStore, run_id: str, stop_aft
 
     for stage in RESTART_STAGES:
         name, namespace = names.get(stage, stage), namespaces.get(stage, "gold")
-        if _stage_done(store, run_id, stage) and store.exists(name, namespace):
-            tables[stage] = store.read(name, namespace)
+        finished = _finished_snapshot(store, run_id, stage)
+        if finished:
+            tables[stage] = store.spark.read.parquet(f"{store.location(name, namespace)}/{finished}")
+            if store.current_snapshot(name, namespace) != f"{store.location(name, namespace)}/{finished}":
+                # Another run has published since; this run's table becomes the current one again.
+                store.publish(tables[stage], name, namespace)
         else:
-            tables[stage] = store.replace(build(stage), name, namespace)
-            _mark_done(store, run_id, stage)
+            snapshot = store.publish(build(stage), name, namespace)
+            tables[stage] = store.spark.read.parquet(snapshot)
+            _mark_done(store, run_id, stage, snapshot)
         if stop_after == stage:
             raise StoppedAt(stage)
     return tables

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.operators import baskets, customers, merge, models, products, revenue, sketches
 from ordermart.operators.dimensions import dim_customers
 from ordermart.plans.gold import cleaned_lines, default_store
+from ordermart.session import cut_lineage
 from ordermart.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 from ordermart.sources.tables import read_input
 
@@ -182,7 +183,7 @@ def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The held-out area under the ROC curve on the latest year is written next
     to the saved model (``<model>-metrics``) and logged.
     """
-    rows = models.loss_training_rows(cleaned_lines(spark, data_dir)).checkpoint()
+    rows = cut_lineage(models.loss_training_rows(cleaned_lines(spark, data_dir)))
     latest = rows.agg(F.max("order_year")).first()[0]
     model = models.fit_loss_classifier(rows, latest)
     path = f"{default_store(spark).root}/models/loss_line_classifier/model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

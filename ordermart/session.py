@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every ordermart job expects: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions at run time; dates are UTC.
@@ -57,6 +57,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder, which is set up first if the session has none yet."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder of published tables: ``spark.ordermart.warehouse`` or a folder under the shared folder."""
     configured = spark.conf.get("spark.ordermart.warehouse", None)

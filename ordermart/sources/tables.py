@@ -27,39 +27,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Largest input (splits times the split size) that is round-robined to all cores.
-SPREAD_LIMIT_BYTES = 1 << 30
-
-
-def _bytes(setting: str) -> int:
-    text = setting.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    text = text[:-1] if text.endswith("b") and len(text) > 1 and text[-2] in units else text
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a small scan that yields fewer splits than the session has cores.
-
-    A file stored as one row group arrives as one split and would run every
-    narrow transform in a single task.  Only inputs of at most
-    ``SPREAD_LIMIT_BYTES`` (split count times the split size) are spread, so
-    the extra shuffle is bounded; a large input already arrives in many
-    splits and passes through untouched.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    split_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if splits < cores and splits * split_bytes <= SPREAD_LIMIT_BYTES:
-        return df.repartition(cores)
-    return df
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``data_dir``."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_scan(df) if spread else df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -103,15 +73,42 @@ class TableStore:
             raise FileNotFoundError(f"no published table {namespace}.{name} under {self.root}")
         return self.spark.read.parquet(path)
 
-    def replace(self, df: DataFrame, name: str, namespace: str = "gold", partition_by: list[str] | None = None) -> DataFrame:
-        """Publish ``df`` as the new contents of ``namespace.name`` and return the table read back."""
+    def publish(self, df: DataFrame, name: str, namespace: str = "gold", partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the new contents of ``namespace.name`` and return the path of that snapshot."""
         snapshot = f"{SNAPSHOT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.location(name, namespace)}/{snapshot}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return path
+
+    def replace(self, df: DataFrame, name: str, namespace: str = "gold", partition_by: list[str] | None = None) -> DataFrame:
+        """Publish ``df`` and return the table read back."""
+        return self.spark.read.parquet(self.publish(df, name, namespace, partition_by))
+
+
+class CatalogTables:
+    """Tables that SQL reads as ``layer.name``; a replace overwrites the table, so no old copy remains.
+
+    Use it where readers wait for the refresh to end; a :class:`TableStore`
+    keeps the previous contents readable while a table is written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def replace(self, df: DataFrame, name: str, namespace: str = "gold") -> DataFrame:
+        """Overwrite ``namespace.name`` with ``df``, which must not read that table, and return it."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        df.write.mode("overwrite").option("path", f"{self.root}/{namespace}/{name}").saveAsTable(f"{namespace}.{name}")
+        return self.spark.table(f"{namespace}.{name}")
+
+    def view(self, name: str, of: str, namespace: str) -> DataFrame:
+        """Let ``namespace.name`` show the table ``of`` of the same layer."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {namespace}.{of}")
+        return self.spark.table(f"{namespace}.{name}")
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

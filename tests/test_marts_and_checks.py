@@ -10,7 +10,7 @@ from ordermart.operators.quality import GateFailed, enforce, model_tests, raw_ch
 from ordermart.plans import refresh
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.sources.export import infer_types, normalize_columns, read_export_csv, text_export
-from ordermart.sources.tables import TableStore
+from ordermart.sources.tables import CatalogTables, TableStore, read_input
 
 from .rows import line, raw_frame
 
@@ -163,3 +163,40 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, tmp_path, small_dir
     for name in once:
         assert content(once[name]) == content(again[name]), name
     assert again["bronze"].count() == raw.count()
+
+
+def test_resumed_run_ignores_what_another_run_published(spark, tmp_path, small_dir):
+    raw = read_input(spark, small_dir, "order_lines_raw")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    expected = refresh.restartable_refresh(raw, TableStore(spark, str(tmp_path / "once")), run_id="only")
+    with pytest.raises(refresh.StoppedAt):
+        refresh.restartable_refresh(raw, store, run_id="first", stop_after="bronze")
+    refresh.restartable_refresh(raw.limit(100), store, run_id="second")
+    resumed = refresh.restartable_refresh(raw, store, run_id="first")
+    for name, df in expected.items():
+        assert resumed[name].count() == df.count(), name
+    assert store.read("staging_raw_data", "bronze").count() == raw.count()
+
+
+def test_failed_gate_leaves_silver_and_names_the_checks(spark, tmp_path, small_dir):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    rows, failed = refresh.gated_silver(read_input(spark, small_dir, "order_lines_raw"), store, min_rows=1)
+    assert "valid_dates" in failed and rows.count() > 0
+    assert not store.exists("orders_cleaned", "silver")
+
+
+def test_daily_refresh_reads_latin1_csv_to_tested_gold(spark, tmp_path):
+    # Made-up order lines in the spelling of the store's export.
+    headers = ["Row ID", "Order ID", "Order Date", "Ship Date", "Ship Mode", "Customer ID", "Customer Name", "Segment", "Country", "City", "State",
+               "Postal Code", "Region", "Product ID", "Category", "Sub-Category", "Product Name", "Sales", "Quantity", "Discount", "Profit"]
+    line = '{0},SO-{0},1/2/2024,1/4/2024,Standard,CU-1,Zoé Müller,Retail,US,Reno,Nevada,01234,West,PR-{0},Toys,Games,"Board ""Go"", large",10.50,2,0.1,{1}'
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, rows in (("a", [(1, "2.25"), (2, "NA")]), ("b", [(3, "-1.00")])):
+        text = "\r\n".join([",".join(headers), *[line.format(*r) for r in rows]]) + "\r\n"
+        (folder / f"{name}.csv").write_bytes(text.encode("latin-1"))
+    relations, tests = refresh.daily_refresh(spark, str(folder), CatalogTables(spark, str(tmp_path / "marts")), min_rows=2)
+    totals = {(r["layer"], r["table_name"]): (r["row_count"], r["total_profit"]) for r in refresh.relation_totals(relations).collect()}
+    assert totals["bronze", "stg_orders"] == (3, None) and totals["silver", "orders_cleaned"] == (3, 1.25) and totals["gold", "fact_sales"] == (3, 1.25)
+    assert spark.sql("SELECT postal_code, product_name FROM silver.orders_cleaned").first() == ("01234", 'Board "Go", large')
+    assert tests.count() == 15

@@ -1,3 +1,5 @@
+import datetime
+
 import numpy as np
 
 from ordermart.operators import models
@@ -41,3 +43,13 @@ def test_clusters_and_forecast_shapes(spark, small_dir):
     assert fc.count() == 3 * series
     churn = models.customer_churn_model(silver).collect()
     assert churn and all(0.0 <= r["p_no_order_180d"] <= 1.0 for r in churn)
+
+
+def test_every_series_is_forecast_after_the_latest_month(spark):
+    lines = spark.createDataFrame(
+        [("WEST", "Toys", datetime.date(2024, m, 1), 100.0) for m in range(1, 13)] + [("EAST", "Toys", datetime.date(2024, 3, 1), 50.0)],
+        "region string, category string, order_date date, sales double",
+    )
+    got = {(r["region"], r["order_year_month"]): r["forecast_revenue"] for r in models.monthly_revenue_forecast(lines).collect()}
+    assert set(got) == {(region, f"2025-{m:02d}") for region in ("WEST", "EAST") for m in (1, 2, 3)}
+    assert got["WEST", "2025-01"] == 100.0

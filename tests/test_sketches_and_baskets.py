@@ -105,3 +105,19 @@ def test_sample_by_region_rates(spark, small_dir):
     regions = {r["region"] for r in kept.select("region").distinct().collect()}
     assert regions == {"EAST"}
     assert kept.count() == silver.filter(F.col("region") == "EAST").count()
+
+
+def test_pairs_need_no_vocabulary_limit(spark):
+    # One order holds two of 5,000 made-up sub-categories.
+    rows = spark.range(5000).selectExpr("concat('SO-', cast(floor(id / 2) AS string)) AS order_id", "format_string('S%05d', id) AS sub_category")
+    pairs = baskets.sub_category_pair_affinity(rows)
+    assert pairs.count() == 2500
+    first = pairs.orderBy("item_a").first()
+    assert (first["item_a"], first["item_b"], first["orders_with_both"], first["lift"]) == ("S00000", "S00001", 1, 2500.0)
+
+
+def test_sample_does_not_depend_on_layout(spark):
+    lines = spark.range(4000).selectExpr("id AS row_id", "concat('SO-', id) AS order_id", "'WEST' AS region", "1.0D AS sales", "0.5D AS profit")
+    one = {r["row_id"] for r in sketches.stratified_line_sample(lines.coalesce(1), 0.1, seed=3).collect()}
+    other = {r["row_id"] for r in sketches.stratified_line_sample(lines.repartition(7), 0.1, seed=3).collect()}
+    assert one == other and 300 < len(one) < 500

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from ordermart.sources.tables import TableStore, register_views, spread_small_scan
+from ordermart.sources.tables import CatalogTables, TableStore, register_views
 
 
 def test_replace_publishes_whole_snapshots(spark, tmp_path):
@@ -30,23 +30,16 @@ def test_missing_table_is_an_error(spark, tmp_path):
         TableStore(spark, str(tmp_path / "wh")).read("nothing")
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small_scan(spark.range(10).coalesce(1)).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread_small_scan(wide).rdd.getNumPartitions() == cores * 2
-
-
 def test_views_are_queryable(spark):
     register_views({"stg_orders": spark.createDataFrame([("A-1",)], "order_id string")})
     assert spark.sql("SELECT count(*) FROM stg_orders").first()[0] == 1
 
 
-def test_spread_is_bounded_by_input_size(spark):
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1g")
-    try:
-        two_splits = spark.range(0, 100, 1, 2)
-        assert spread_small_scan(two_splits).rdd.getNumPartitions() == 2
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+def test_catalog_tables_are_overwritten_and_read_by_layer(spark, tmp_path):
+    tables = CatalogTables(spark, str(tmp_path / "marts"))
+    tables.replace(spark.range(3), "kept_lines", "silver")
+    tables.replace(spark.range(5), "kept_lines", "silver")
+    tables.view("shown_lines", "kept_lines", "silver")
+    assert spark.sql("SELECT count(*) FROM silver.shown_lines").first()[0] == 5
+    files = [f for f in os.listdir(tmp_path / "marts" / "silver" / "kept_lines") if f.endswith(".parquet")]
+    assert sum(spark.read.parquet(str(tmp_path / "marts" / "silver" / "kept_lines" / f)).count() for f in files) == 5
