@@ -172,7 +172,9 @@ def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists_array(list(shingle_sets(batch.column("text"), words)))], ["doc_id", "hashes"])
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, hashes array<long>")
+    # The join has brought equal doc_ids together, so keeping one of them shuffles nothing.
+    rows = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rows.mapInArrow(sets, "doc_id long, hashes array<long>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -194,7 +196,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     popular = stored(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "popular")
     pairs = stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs")
     wanted = pairs.select("doc_id").union(pairs.select(F.col("head").alias("doc_id"))).distinct()
-    sets = stored(full_sets(docs, wanted, words).dropDuplicates(["doc_id"]), "sets")
+    sets = stored(full_sets(docs, wanted, words), "sets")
     links = heads = None
     while True:
         result = stored(compare(pairs.filter("possible").select("doc_id", "head"), sets, percent), "compared")
