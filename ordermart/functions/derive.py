@@ -20,8 +20,8 @@ def loss_flag(profit: Column) -> Column:
 
 
 def margin_ratio(profit: Column, sales: Column) -> Column:
-    """Unrounded ``profit / sales * 100``; null when sales is 0 or either side is null."""
-    return F.when(sales != 0, profit / sales * 100)
+    """Unrounded ``profit / sales``; null when sales is 0 or either side is null."""
+    return F.when(sales != 0, profit / sales)
 
 
 def days_between(start: Column, end: Column) -> Column:

@@ -1,8 +1,8 @@
 """Rounding and exact fixed-point aggregation of monetary doubles.
 
-Spark's ``round(x, 2)`` rounds the decimal text of a double (1.005 becomes
-1.01) while most SQL engines round ``x * 100`` as a binary double; the helpers
-here use the latter so results agree with the warehouse arithmetic.  Sums and
+Amounts arrive as text and are rounded as decimals, so that an exact half such
+as 139.0450 is one.  Ratios of doubles have no exact halves to keep; they are
+rounded as ``x * 100`` in binary, like in most SQL engines.  Sums and
 means of values that already carry ``n`` decimal places are computed on
 scaled longs, which makes them exact and independent of partitioning and
 summation order.
@@ -14,18 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Types in which text amounts and shares are rounded and multiplied without loss.
+AMOUNT, SHARE = "decimal(24,8)", "decimal(12,8)"
+
+
 def round_half_away(col: Column, places: int) -> Column:
     """Round to ``places`` decimals, ties away from zero; never returns -0.0."""
     scale = 10.0**places
     return F.round(col * scale) / scale + F.lit(0.0)
 
 
-def round_half_even(col: Column, places: int) -> Column:
-    """Round to ``places`` decimals, ties to even; never returns -0.0."""
-    scale = 10.0**places
-    return F.rint(col * scale) / scale + F.lit(0.0)
-
-
 def scaled(col: Column, places: int) -> Column:
     """A value with ``places`` decimals as an exact long count of units."""
     return F.round(col * (10.0**places)).cast("long")

@@ -16,8 +16,8 @@ FACT_SALES_COLUMNS = [
 ]
 
 PROFITABILITY_KEYS = ["order_year", "order_year_month", "region", "category", "sub_category", "segment", "shipping_speed"]
-# Order of groups inside a region for the running revenue, after the month.
-WITHIN_MONTH_ORDER = ["category", "sub_category", "segment", "shipping_speed"]
+# Order of groups inside a region for the running revenue.
+RUNNING_ORDER = ["order_year_month", "category", "sub_category", "segment", "shipping_speed"]
 
 
 def fact_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,10 +41,9 @@ def fact_profitability(sales: DataFrame) -> DataFrame:
 
     ``running_revenue_by_region`` accumulates revenue within a region over
     groups ordered by month, then category, sub-category, segment and
-    shipping speed (ascending, nulls first); it never resets.  It is built
-    as the revenue of all earlier months of the region (a window over the
-    small region-by-month table) plus a running sum within the month, so the
-    window is partitioned by (region, month) rather than by region alone.
+    shipping speed (ascending, nulls first); it never resets.  The window runs
+    over the finished groups, whose number follows the months and categories
+    and not the order lines, so one pass over the facts serves everything.
     """
     groups = sales.groupBy(*PROFITABILITY_KEYS).agg(
         F.count_distinct("order_id").cast("long").alias("total_orders"),
@@ -57,20 +56,11 @@ def fact_profitability(sales: DataFrame) -> DataFrame:
         exact_mean(F.col("days_to_ship"), 0, 1).alias("avg_days_to_ship"),
         F.count_if(F.col("is_loss_making")).cast("long").alias("loss_making_orders"),
     )
-    month_key = ["region", "order_year_month"]
-    cents = F.coalesce(F.col("_revenue_cents"), F.lit(0))
-    within = Window.partitionBy(*month_key).orderBy(*[F.col(c).asc_nulls_first() for c in WITHIN_MONTH_ORDER]).rowsBetween(
+    so_far = Window.partitionBy("region").orderBy(*[F.col(c).asc_nulls_first() for c in RUNNING_ORDER]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    groups = groups.withColumn("_within_cents", F.sum(cents).over(within))
-    months = groups.groupBy(*month_key).agg(F.sum(cents).alias("_month_cents"))
-    earlier = Window.partitionBy("region").orderBy(F.col("order_year_month").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    months = months.withColumn("_earlier_cents", F.coalesce(F.sum("_month_cents").over(earlier), F.lit(0))).drop("_month_cents")
-    cond = [groups[c].eqNullSafe(months[c]) for c in month_key]
-    joined = groups.join(months, cond, "left").drop(months["region"]).drop(months["order_year_month"])
-    return joined.select(
+    running = F.sum(F.coalesce(F.col("_revenue_cents"), F.lit(0))).over(so_far)
+    return groups.select(
         *PROFITABILITY_KEYS,
         "total_orders",
         "total_units_sold",
@@ -81,7 +71,7 @@ def fact_profitability(sales: DataFrame) -> DataFrame:
         "total_discount_given",
         "avg_days_to_ship",
         "loss_making_orders",
-        unscale(F.col("_earlier_cents") + F.col("_within_cents"), 2).alias("running_revenue_by_region"),
+        unscale(running, 2).alias("running_revenue_by_region"),
     )
 
 

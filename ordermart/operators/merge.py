@@ -66,8 +66,19 @@ def silver_of_state(state: DataFrame) -> DataFrame:
 
 
 def upsert_silver_by_row_id(raw: DataFrame, resend: DataFrame) -> DataFrame:
-    """Silver after merging ``resend`` into the distinct lines of ``raw`` by row_id."""
-    return silver_of_state(merge_resend(merge_state(raw), resend))
+    """Silver after merging ``resend`` into the distinct lines of ``raw`` by row_id.
+
+    The re-export is reduced to its latest versions first; the raw lines only
+    lose the row_ids that it replaces, so unused columns are never read.
+    """
+    latest = latest_versions(resend.select(*RAW_COLUMNS, EXPORTED_AT)).select(*RAW_COLUMNS)
+    return silver_of_state(distinct_lines(lines_named_in(raw, resend, "left_anti")).unionByName(latest))
+
+
+def lines_named_in(raw: DataFrame, resend: DataFrame, how: str) -> DataFrame:
+    """The raw lines whose row_id the re-export has (``left_semi``) or lacks (``left_anti``)."""
+    named = resend.select(line_key().alias("_named")).distinct()
+    return raw.join(named, raw["row_id"].cast("long") == named["_named"], how)
 
 
 MERGE_STATE_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS] + [StructField(EXPORTED_AT, TimestampType())])
@@ -97,7 +108,7 @@ def resend_change_report(raw: DataFrame, resend: DataFrame) -> DataFrame:
     """
     versions = resend.groupBy(line_key().alias("row_id")).agg(F.count_distinct(EXPORTED_AT).cast("long").alias("versions"))
     chosen = latest_versions(resend.select(*RAW_COLUMNS, EXPORTED_AT)).select(line_key().alias("row_id"), *[F.col(c).alias(f"n_{c}") for c in RAW_COLUMNS])
-    original = distinct_lines(raw).select(line_key().alias("row_id"), F.lit(True).alias("_seen"), *[F.col(c).alias(f"o_{c}") for c in RAW_COLUMNS])
+    original = distinct_lines(lines_named_in(raw, resend, "left_semi")).select(line_key().alias("row_id"), F.lit(True).alias("_seen"), *[F.col(c).alias(f"o_{c}") for c in RAW_COLUMNS])
     joined = chosen.join(versions, "row_id").join(original, "row_id", "left")
     diffs = F.filter(F.array(*[F.when(~F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}")), F.lit(c)) for c in RAW_COLUMNS]), lambda x: x.isNotNull())
     is_new = F.col("_seen").isNull()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.numeric import round_ratio, scaled, sum_scaled, unscale
 from ordermart.operators import sql_fragments as q
+from ordermart.operators.ranking import global_running_sum
 
 
 def top_products_by_profit(silver: DataFrame, k: int = 10) -> DataFrame:
@@ -21,15 +22,29 @@ def top_products_by_profit(silver: DataFrame, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("category", "product_id", unscale(F.col("_p"), 2).alias("total_profit"), F.col("rank").cast("long"))
 
 
+def _same(columns: list[str], left: str, right: str) -> list[Column]:
+    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
+
+
 def product_rank_change(silver: DataFrame) -> DataFrame:
-    """Each product's revenue rank in its category per year and its move since the previous year."""
+    """Each product's revenue rank in its category per year and its move since the previous year.
+
+    A category's whole catalogue is never sorted by one task: equal revenues
+    are counted, running counts over range partitions give positions, and a
+    position less the category's first one is the rank.
+    """
     revenue = (
         silver.filter(F.col("product_id").isNotNull() & F.col("order_year").isNotNull())
         .groupBy("category", "order_year", "product_id")
         .agg(sum_scaled(F.col("sales"), 2).alias("_rev"))
         .filter(F.col("_rev").isNotNull())
     )
-    ranked = revenue.withColumn("rank", F.rank().over(Window.partitionBy("category", "order_year").orderBy(F.col("_rev").desc())).cast("long"))
+    tied = revenue.groupBy("category", "order_year", "_rev").agg(F.count("*").alias("_n"))
+    counted = global_running_sum(tied, [F.col("category"), F.col("order_year"), F.col("_rev").desc()], "_n")
+    better = counted.select("category", "order_year", "_rev", (F.col("running_total") - F.col("_n")).alias("_before"))
+    first = better.groupBy("category", "order_year").agg(F.min("_before").alias("_first"))
+    ranks = better.alias("b").join(first.alias("f"), _same(["category", "order_year"], "b", "f")).select("b.*", (F.col("_before") - F.col("_first") + 1).alias("rank"))
+    ranked = revenue.alias("r").join(ranks.alias("k"), _same(["category", "order_year", "_rev"], "r", "k")).select("r.*", "k.rank")
     history = Window.partitionBy("category", "product_id").orderBy("order_year")
     prev = F.when(F.lag("order_year").over(history) == F.col("order_year") - 1, F.lag("rank").over(history)).cast("long")
     out = ranked.withColumn("prev_rank", prev)

@@ -50,13 +50,17 @@ def category_rollup(silver: DataFrame) -> DataFrame:
 
     ``level`` is 2 for (category, sub_category), 1 for a category subtotal and
     0 for the grand total, which tells a rolled-up null from a real one.
+    Lines are added up once, and only the finest groups are rolled up.
     """
-    rolled = silver.rollup("category", "sub_category").agg(
+    finest = silver.groupBy("category", "sub_category").agg(
+        F.count("*").alias("lines"), _cents().alias("_rev"), _cents("profit").alias("_profit"), F.count_if("is_loss_making").alias("loss_lines")
+    )
+    rolled = finest.rollup("category", "sub_category").agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        exact_sum(F.col("sales")).alias("revenue"),
-        exact_sum(F.col("profit")).alias("profit"),
-        F.count_if(F.col("is_loss_making")).cast("long").alias("loss_lines"),
+        F.sum("lines").alias("lines"),
+        unscale(F.sum("_rev"), 2).alias("revenue"),
+        unscale(F.sum("_profit"), 2).alias("profit"),
+        F.sum("loss_lines").alias("loss_lines"),
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0).cast("long")
     return rolled.select(level.alias("level"), "category", "sub_category", "lines", "revenue", "profit", "loss_lines")
@@ -172,26 +176,44 @@ def profitability_cube(silver: DataFrame) -> DataFrame:
     """Lines, revenue and profit for all eight subsets of (region, category, segment).
 
     ``grouping_id`` has bit 4 set when region is rolled up, 2 for category
-    and 1 for segment.
+    and 1 for segment.  Lines are added up once; the cube is made of the
+    finest groups.
     """
-    return silver.cube("region", "category", "segment").agg(
+    finest = silver.groupBy("region", "category", "segment").agg(F.count("*").alias("lines"), _cents().alias("_rev"), _cents("profit").alias("_profit"))
+    return finest.cube("region", "category", "segment").agg(
         F.grouping_id().cast("long").alias("grouping_id"),
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        exact_sum(F.col("sales")).alias("revenue"),
-        exact_sum(F.col("profit")).alias("profit"),
+        F.sum("lines").alias("lines"),
+        unscale(F.sum("_rev"), 2).alias("revenue"),
+        unscale(F.sum("_profit"), 2).alias("profit"),
     ).select("grouping_id", "region", "category", "segment", "lines", "revenue", "profit")
 
 
 def sales_percentiles(silver: DataFrame) -> DataFrame:
     """Exact median, 90th and 99th percentile of line sales per category (linear interpolation).
 
-    Spark's exact percentile keeps a value-to-count map per group, merged
-    from partial maps, so its memory follows the number of distinct prices
-    rather than the number of lines.
+    Lines are first counted per category and price.  Running counts over the
+    prices, which can spill, then tell which price stands at a position.
     """
-    pct = F.percentile(F.col("sales"), [0.5, 0.9, 0.99])
-    out = silver.groupBy("category").agg(F.count("sales").cast("long").alias("lines"), pct.alias("_p"))
-    return out.select("category", "lines", *[F.col("_p")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+    prices = silver.groupBy("category", "sales").agg(F.count("sales").alias("_n"))
+    by_price = Window.partitionBy("category").orderBy("sales")
+    counted = prices.select(
+        "category", "sales", "_n",
+        F.sum("_n").over(by_price).alias("_upto"),
+        F.sum("_n").over(Window.partitionBy("category")).alias("_lines"),
+    )
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    found = []
+    for name, share in shares.items():
+        position = F.lit(share) * (F.col("_lines") - 1)
+        found += [
+            F.min(F.when(F.col("_upto") > F.floor(position), F.col("sales"))).alias(f"{name}_low"),
+            F.min(F.when(F.col("_upto") > F.ceil(position), F.col("sales"))).alias(f"{name}_high"),
+        ]
+    out = counted.groupBy("category").agg(F.sum("_n").alias("lines"), *found)
+    between = {name: F.lit(share) * (F.col("lines") - 1) % 1 for name, share in shares.items()}
+    return out.select(
+        "category", "lines", *[(F.col(f"{n}_low") + (F.col(f"{n}_high") - F.col(f"{n}_low")) * part).alias(n) for n, part in between.items()]
+    )
 
 
 def weekday_revenue(silver: DataFrame) -> DataFrame:
@@ -241,13 +263,16 @@ def geography_rollup(silver: DataFrame) -> DataFrame:
     """Orders, customers and revenue by (country, region, state) with subtotals at each level.
 
     ``level`` is 3 for a state, 2 for a region subtotal, 1 for a country
-    subtotal and 0 for the grand total.
+    subtotal and 0 for the grand total.  An order's lines in a state are added
+    up before the levels are formed.
     """
-    rolled = silver.rollup("country", "region", "state").agg(
+    places = ["country", "region", "state"]
+    orders = silver.groupBy(*places, "order_id", "customer_id").agg(_cents().alias("_rev"))
+    rolled = orders.rollup(*places).agg(
         F.grouping_id().alias("_gid"),
         F.count_distinct("order_id").cast("long").alias("orders"),
         F.count_distinct("customer_id").cast("long").alias("customers"),
-        exact_sum(F.col("sales")).alias("revenue"),
+        unscale(F.sum("_rev"), 2).alias("revenue"),
     )
     level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0).cast("long")
     return rolled.select(level.alias("level"), "country", "region", "state", "orders", "customers", "revenue")

@@ -188,7 +188,7 @@ def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = models.fit_loss_classifier(rows, latest)
     path = f"{default_store(spark).root}/models/loss_line_classifier/model-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     model.write().save(path)
-    scored = models.score_loss(model, rows)
+    scored = cut_lineage(models.score_loss(model, rows))
     auc = models.held_out_auc(scored, latest)
     spark.createDataFrame([(latest, auc)], "held_out_year bigint, area_under_roc double").write.json(f"{path}-metrics")
     log.info("loss model saved to %s; held-out AUC %.4f on %s", path, auc, latest)

@@ -83,24 +83,17 @@ def infer_types(bronze: DataFrame) -> DataFrame:
 
     ``bigint`` needs no null and every value integer text; ``double`` needs
     every non-null value numeric text (so an integer column with a null, or an
-    all-null column, is ``double``); anything else is ``string``.  One grouped
-    aggregate over the unpivoted table covers all columns.
+    all-null column, is ``double``); anything else is ``string``.  One aggregate
+    row covers all columns and is turned into a row per column at the end.
     """
-    columns = bronze.columns
-    positions = F.create_map(*[x for i, c in enumerate(columns, start=1) for x in (F.lit(c), F.lit(i))])
-    long = bronze.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot([], columns, "column_name", "value")
-    v = F.col("value")
-    stats = long.groupBy("column_name").agg(
-        F.count_if(v.isNull()).alias("nulls"),
-        F.count_if(v.isNotNull() & ~v.rlike(INTEGER_TEXT)).alias("non_integer"),
-        F.count_if(v.isNotNull() & ~v.rlike(NUMERIC_TEXT)).alias("non_numeric"),
-    )
-    inferred = (
-        F.when((F.col("nulls") == 0) & (F.col("non_integer") == 0), "bigint")
-        .when(F.col("non_numeric") == 0, "double")
-        .otherwise("string")
-    )
-    return stats.select("column_name", positions[F.col("column_name")].cast("long").alias("position"), inferred.alias("inferred_type"))
+    guesses = []
+    for position, name in enumerate(bronze.columns, start=1):
+        value = F.col(name).cast("string")
+        whole = F.coalesce(F.bool_and(value.isNotNull() & value.rlike(INTEGER_TEXT)), F.lit(True))
+        numeric = F.coalesce(F.bool_and(value.rlike(NUMERIC_TEXT)), F.lit(True))
+        guess = F.when(whole, "bigint").when(numeric, "double").otherwise("string")
+        guesses.append(F.struct(F.lit(name).alias("column_name"), F.lit(position).cast("long").alias("position"), guess.alias("inferred_type")))
+    return bronze.agg(F.array(*guesses).alias("guesses")).select(F.inline("guesses"))
 
 
 def apply_inferred_types(bronze: DataFrame, types: DataFrame) -> DataFrame:

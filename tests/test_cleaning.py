@@ -130,3 +130,13 @@ def test_sharp_s_title_cases_to_ss(spark):
     rows = [line(customer_name="linys-ßvroc")]
     assert cleaned(spark, rows, "model")[0]["customer_name"] == "Linys-Ssvroc"
     assert cleaned(spark, rows, "script")[0]["customer_name"] == "linys-ßvroc".title()
+
+
+def test_halves_in_the_text_are_exact(spark):
+    rows = [line(row_id="1", sales="139.0450", discount="0", profit="-1.005"), line(row_id="2", sales="200", discount="0.00005", profit="0.01"),
+            line(row_id="3", sales="0", profit="5"), line(row_id="4", sales="1.15", discount="0.5", profit=None)]
+    columns = ["sales", "discount", "profit", "profit_margin_pct", "discounted_sales"]
+    model = [tuple(r) for r in clean_orders(raw_frame(spark, rows)).orderBy("row_id").select(*columns).collect()]
+    assert model == [(139.05, 0.0, -1.01, -0.72, 139.05), (200.0, 0.0001, 0.01, 0.01, 199.99), (0.0, 0.2, 5.0, None, 0.0), (1.15, 0.5, None, None, 0.58)]
+    script = [tuple(r) for r in clean_orders(raw_frame(spark, rows), "script").orderBy("row_id").select(*columns).collect()]
+    assert script == [(139.04, 0.0, -1.0, -0.72, 139.04), (200.0, 0.0, 0.01, 0.0, 200.0), (0.0, 0.2, 5.0, None, 0.0), (1.15, 0.5, None, None, 0.58)]

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.numeric import exact_mean, exact_sum, round_half_away, round_half_even
+from ordermart.functions.numeric import exact_mean, exact_sum, round_half_away
 from ordermart.operators.dimensions import dim_customers, dim_geography, dim_products
 from ordermart.operators.facts import fact_profitability, fact_sales
 from ordermart.plans.gold import cleaned_lines
@@ -61,8 +61,6 @@ def test_exact_aggregates_match_fractions(spark):
 def test_rounding_ties(spark):
     df = spark.createDataFrame([(0.125,), (-0.125,), (2.5,), (-2.5,), (0.375,), (1.005,)], "x double")
     away = [r[0] for r in df.select(round_half_away(F.col("x"), 2)).collect()]
-    even = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
     assert away == [0.13, -0.13, 2.5, -2.5, 0.38, 1.0]
-    assert even == [0.12, -0.12, 2.5, -2.5, 0.38, 1.0]
     zero = df.select(round_half_away(F.lit(-0.001), 2).alias("z")).first()["z"]
     assert str(zero) == "0.0"
