@@ -2,7 +2,7 @@
 
 from ordermart.operators.facts import fact_profitability, fact_sales
 from ordermart.operators.dimensions import dim_customers, dim_products
-from ordermart.operators.revenue import monthly_region_revenue
+from ordermart.operators.revenue import category_rollup, geography_rollup, monthly_region_revenue, profitability_cube
 from ordermart.operators.customers import top_customers_per_segment
 from ordermart.plans.gold import cleaned_lines
 
@@ -18,7 +18,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "PushedFilters: [IsNotNull(order_id)" in plan
 
 
-def test_running_revenue_window_is_partitioned_by_region_and_month(spark, data_dir):
+def test_running_revenue_needs_no_single_task_and_no_python(spark, data_dir):
     silver = cleaned_lines(spark, data_dir)
     plan = plan_of(fact_profitability(fact_sales(silver, dim_customers(silver), dim_products(silver))))
     assert "SinglePartition" not in plan
@@ -28,3 +28,15 @@ def test_running_revenue_window_is_partitioned_by_region_and_month(spark, data_d
 def test_top_k_limits_before_the_shuffle(spark, data_dir):
     plan = plan_of(top_customers_per_segment(cleaned_lines(spark, data_dir)))
     assert "WindowGroupLimit" in plan
+
+
+def test_profitability_reads_the_facts_once(spark, data_dir):
+    plan = plan_of(fact_profitability(cleaned_lines(spark, data_dir)))
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_subtotals_copy_grouped_rows_and_not_lines(spark, data_dir):
+    for report in (category_rollup, profitability_cube, geography_rollup):
+        plan = plan_of(report(cleaned_lines(spark, data_dir)))
+        below = plan[plan.rindex("Expand"):]
+        assert "Exchange hashpartitioning" in below and "HashAggregate" in below
