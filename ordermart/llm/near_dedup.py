@@ -12,10 +12,11 @@ document's set are its sketch.  The steps:
    and the first member, so the pairs grow with the list and not with its square.
 4. Set sizes and the Jaccard estimate from the union sketch drop pairs that
    can't reach the threshold; the full sets decide about the others.
-5. Two documents may be linked though neither is linked with the head of
-   their list.  Then they share most of what sets them apart from the head, so
-   the values that the head lacks make new lists.  The steps
-   from 3 on repeat, for documents not yet connected, until a round finds no link.
+5. An exact prefix-filter join finds all links that are still missing.  With
+   its shingles in one order for all documents, rare ones first, a set shares
+   one of its first few with every set that reaches the threshold.  Only pairs
+   that no links connect yet are made, so a large group costs no square.
+   Parity bitmaps bound their difference from below, and the full sets decide.
 """
 
 from __future__ import annotations
@@ -34,8 +35,11 @@ from ordermart.llm.text_hash import LOWER, SpanHasher, mixed, text_chunks, word_
 SKETCH = 64
 KEYED = 32
 RUN = 3
-#: Values of a document that its list's head lacks and that make new lists.
-RESIDUE = 64
+#: Documents that tell which shingles are common, at most about twice as many, and the counters they share.
+SAMPLE = 4000
+COUNTERS = 1 << 22
+#: Members of a list that one task pairs with the others at a time.
+CELL = 2000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -72,21 +76,43 @@ def lists_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64)))
 
 
-def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, size of the shingle set, two checksums that name the set, and its smallest hashes."""
+def commonness(docs: DataFrame, words: int) -> np.ndarray:
+    """How often shingles occur in a sample, by the low bits of their hash; it only orders shingles, so collisions do no harm."""
+    rows = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count() // SAMPLE, 1))) == 0).select("doc_id", "text")
+    counts = with_sets(rows, words).select(F.explode("hashes").alias("h")).groupBy(F.col("h").bitwiseAND(COUNTERS - 1).alias("at")).count().filter("count > 1").toArrow()
+    table = np.zeros(COUNTERS, np.uint8)
+    table[counts.column("at").to_numpy()] = np.minimum(counts.column("count").to_numpy(), 255)
+    return table
+
+
+def parity(s: np.ndarray) -> bytes:
+    """A bitmap of about one bit for each value: whether an odd number of values falls on it."""
+    bits = max(64, 1 << (len(s) - 1).bit_length())
+    return np.packbits(np.bincount(s >> 20 & (bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
+def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, size of the shingle set, two checksums that name the set, its smallest hashes, its rarest ones and its bitmap.
+
+    Of ``n`` values, all but ``percent`` of them and one more are kept in ``rarest``.
+    """
+    common = commonness(docs, words)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, mixes, kept = [], [], [], []
+            sizes, sums, mixes, kept, rarest, bitmaps = [], [], [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 sums.append(s.sum())
                 mixes.append(mixed(s.view(np.uint64)).sum().view(np.int64) if len(s) else 0)
                 kept.append(s[:SKETCH])
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()), lists_array(kept)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sum_a", "sum_b", "sketch"])
+                first = len(s) - -(-percent * len(s) // 100) + 1
+                rarest.append(s[np.argsort(common[s & (COUNTERS - 1)], kind="stable")[:first]])
+                bitmaps.append(parity(s) if len(s) else b"")
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()), lists_array(kept), lists_array(rarest), pa.array(bitmaps, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sum_a", "sum_b", "sketch", "rarest", "bitmap"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, sum_a long, sum_b long, sketch array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, sum_a long, sum_b long, sketch array<long>, rarest array<long>, bitmap binary")
 
 
 def run_keys(sketch: str) -> F.Column:
@@ -118,20 +144,11 @@ def pairs_with_heads(shared: DataFrame, popular: DataFrame) -> DataFrame:
     return ranked.join(heads, "key").select("doc_id", F.explode("heads").alias("head")).filter("doc_id != head").distinct()
 
 
-def between_components(pairs: DataFrame, heads: DataFrame) -> DataFrame:
-    """Drop pairs that links already connect."""
-    one = heads.select(F.col("node").alias("doc_id"), F.col("component").alias("component_a"))
-    two = heads.select(F.col("node").alias("head"), F.col("component").alias("component_b"))
-    both = pairs.join(one, "doc_id", "left").join(two, "head", "left")
-    return both.filter(F.coalesce("component_a", "doc_id") != F.coalesce("component_b", "head")).select("doc_id", "head")
-
-
 def judged(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """Tell by set sizes and union sketches which pairs may reach the threshold (``possible``).
+    """Keep the pairs that may reach the threshold by set sizes and union sketches.
 
     The estimate from k values strays from the truth by sqrt(J (1 - J) / k);
     only pairs more than five such steps below the threshold are ruled out.
-    Those get ``keys``, made of the retained values that the head lacks.
     """
     level = percent / 100
     floor = level - 5 * (level * (1 - level) / SKETCH) ** 0.5
@@ -140,41 +157,79 @@ def judged(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
     near = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (shared >= floor * F.size(union))
-    both = pairs.join(one, "doc_id").join(two, "head").select("doc_id", "head", near.alias("possible"), F.array_except("sketch_a", "sketch_b").alias("apart"))
-    return both.select("doc_id", "head", "possible", F.when(~F.col("possible") & (F.size("apart") > 0), run_keys("apart")).alias("keys"))
+    return pairs.join(one, "doc_id").join(two, "head").filter(near).select("doc_id", "head")
 
 
-def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare full sets: (doc_id, head, linked, residue), the residue being values that the head lacks."""
-    heads = sets.select(F.col("doc_id").alias("head"), F.col("hashes").alias("head_hashes"))
-    both = pairs.join(sets, "doc_id").join(heads, "head").select("doc_id", "head", "hashes", "head_hashes")
+def unconnected_pairs(classes: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """All pairs (doc_id, head) that may reach the threshold and that no links connect.
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    In each list of documents with the same rare shingle, the members of its
+    largest component are paired with the others only.
+    """
+    sized = heads.join(heads.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("node", "doc_id")
+    rows = classes.join(sized, "doc_id", "left").select("doc_id", "size", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"), F.posexplode("rarest").alias("pos", "key"))
+    rows = stored(rows.withColumn("rest", F.col("size") - F.col("pos")).drop("pos"), "rare-shingles")
+    lists = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("members", "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    lists = lists.filter("low != high").select("key", F.ceil(F.col("n") / CELL).alias("cells"), F.col("main.component").alias("main"))
+    rows = stored(rows.join(lists, "key").drop("members"), "open-lists")
+    one = rows.filter("component != main").withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))).drop("cells")
+    two = rows.select("key", F.pmod(F.xxhash64("doc_id"), "cells").alias("cell"), *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "component", "rest")])
+    # No more values can be shared than the shorter rest behind a common one has.
+    enough = F.least("rest", "rest_b") * (100 + percent) >= percent * (F.col("size") + F.col("size_b"))
+    once = (F.col("component_b") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_b"))
+    both = one.join(two, ["key", "cell"]).filter(enough & once & (F.col("component") != F.col("component_b")))
+    return both.select("doc_id", F.col("doc_id_b").alias("head")).distinct()
+
+
+def within_bounds(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose bitmaps differ in more bits than their sets may in values; none that reaches the threshold is lost."""
+    one = classes.select("doc_id", "size", "bitmap")
+    two = classes.select(F.col("doc_id").alias("head"), F.col("size").alias("size_b"), F.col("bitmap").alias("bitmap_b"))
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, residue = [], []
-            for one, two in zip(batch.column("hashes"), batch.column("head_hashes")):
-                a, b = one.values.to_numpy(), two.values.to_numpy()
-                at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                alone = a[b[at] != a]
-                shared = len(a) - len(alone)
-                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
-                residue.append(alone[:RESIDUE])
-            columns = [batch.column("doc_id"), batch.column("head"), pa.array(linked, pa.bool_()), lists_array(residue)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "head", "linked", "residue"])
+            near = []
+            for n, a, b in zip(batch.column("total").to_pylist(), batch.column("bitmap").to_pylist(), batch.column("bitmap_b").to_pylist()):
+                small, large = sorted((a, b), key=len)
+                bits, apart, rest = 8 * len(small), int.from_bytes(small), int.from_bytes(large)
+                while rest:
+                    apart ^= rest & ((1 << bits) - 1)
+                    rest >>= bits
+                near.append((100 + percent) * apart.bit_count() <= (100 - percent) * n)
+            yield batch.select(["doc_id", "head"]).filter(pa.array(near, pa.bool_()))
 
-    return both.mapInArrow(decide, "doc_id long, head long, linked boolean, residue array<long>")
+    both = pairs.join(one, "doc_id").join(two, "head").select("doc_id", "head", (F.col("size") + F.col("size_b")).alias("total"), "bitmap", "bitmap_b")
+    return both.mapInArrow(bound, "doc_id long, head long")
 
 
-def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(doc_id, hashes) of the documents in ``wanted``."""
+def with_sets(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, hashes) of ``docs``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists_array(list(shingle_sets(batch.column("text"), words)))], ["doc_id", "hashes"])
 
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, hashes array<long>")
+
+
+def linked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The edges (a, b) among ``pairs`` whose full sets reach the threshold."""
+    wanted = pairs.select("doc_id").union(pairs.select("head")).distinct()
     # The join has brought equal doc_ids together, so keeping one of them shuffles nothing.
     rows = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rows.mapInArrow(sets, "doc_id long, hashes array<long>")
+    sets = stored(with_sets(rows, words), "sets")
+    both = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("head"), F.col("hashes").alias("head_hashes")), "head")
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for one, two in zip(batch.column("hashes"), batch.column("head_hashes")):
+                a, b = one.values.to_numpy(), two.values.to_numpy()
+                shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+                near.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("head")], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return stored(both.select("doc_id", "head", "hashes", "head_hashes").mapInArrow(decide, "a long, b long"), "found-links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -187,26 +242,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     have no component.  doc_id names a document: of several texts under one
     id, any link counts for all.
     """
-    sketched = stored(sketches(docs, words), "sketches")
+    sketched = stored(sketches(docs, words, percent), "sketches")
     named = sketched.filter("size > 0 and doc_id is not null")
-    classes = stored(named.groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "set-classes")
-    # With at most ``different`` values no two different sets reach the threshold.
-    listed = classes.filter(F.col("size") * (100 - percent) * 1.0 >= percent - (100 - percent)).select("doc_id", F.explode(run_keys("sketch")).alias("key"))
-    shared = stored(shared_keys(listed), "shared-keys")
+    classes = stored(named.groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("sketch", "rarest", "bitmap")]), "set-classes")
+    # Of sets smaller than this, no two different ones reach the threshold.
+    able = classes.filter(F.col("size") * (100 - percent) * 1.0 >= percent - (100 - percent))
+    shared = stored(shared_keys(able.select("doc_id", F.explode(run_keys("sketch")).alias("key"))), "shared-keys")
     popular = stored(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "popular")
-    pairs = stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs")
-    wanted = pairs.select("doc_id").union(pairs.select(F.col("head").alias("doc_id"))).distinct()
-    sets = stored(full_sets(docs, wanted, words), "sets")
-    links = heads = None
-    while True:
-        result = stored(compare(pairs.filter("possible").select("doc_id", "head"), sets, percent), "compared")
-        found = result.filter("linked").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-        if heads is not None and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        heads = stored(component_ids(links), "components")
-        apart = result.select("doc_id", F.explode("residue").alias("key")).union(pairs.select("doc_id", F.explode("keys").alias("key"))).distinct()
-        pairs = stored(judged(between_components(pairs_with_heads(shared_keys(apart), popular), heads), classes, percent), "pairs")
+    links = linked(docs, stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs"), words, percent)
+    heads = stored(component_ids(links), "components")
+    rest = stored(within_bounds(unconnected_pairs(able, heads, percent), able, percent), "pairs")
+    more = linked(docs, rest, words, percent)
+    if not more.isEmpty():
+        heads = stored(component_ids(links.union(more)), "components")
     members = classes.select("size", "sum_a", "sum_b", F.col("doc_id").alias("node")).join(heads, "node", "left")
     members = members.select("size", "sum_a", "sum_b", F.coalesce("component", "node").alias("component_id"))
     found = sketched.select("doc_id", "size", "sum_a", "sum_b").join(members, ["size", "sum_a", "sum_b"], "left")

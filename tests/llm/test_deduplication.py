@@ -61,9 +61,9 @@ def test_dropping_copies_keeps_columns_and_one_of_repeated_rows(spark, docs):
     assert kept.count() == len({re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for _, t in texts()})
 
 
-def brute_components(words: int, percent: int) -> dict[int, int]:
+def brute_components(rows: list[tuple[int, str | None]], words: int, percent: int) -> dict[int, int]:
     sets = {}
-    for i, t in texts():
+    for i, t in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
     label = {i: i for i in sets}
@@ -81,7 +81,25 @@ def brute_components(words: int, percent: int) -> dict[int, int]:
 
 def test_near_copies_match_all_pairs(docs):
     found = near_dedup.near_duplicates(docs, words=3, percent=85).collect()
-    assert {r["doc_id"]: r["component_id"] for r in found} == brute_components(3, 85)
+    assert {r["doc_id"]: r["component_id"] for r in found} == brute_components(texts(), 3, 85)
+
+
+def test_copies_of_copies_stay_linked(spark):
+    # Made-up texts; each copy is an edited version of a random earlier one, so many are far from all others but one.
+    rng = random.Random(8)
+    rows = []
+    for _ in range(12):
+        family = [[f"w{rng.randrange(5000)}" for _ in range(90)]]
+        while len(family) < 30:
+            copy = list(rng.choice(family))
+            for _ in range(rng.randint(1, 3)):
+                copy[rng.randrange(len(copy))] = f"w{rng.randrange(5000)}"
+            family.append(copy)
+        rows += [" ".join(t) for t in family]
+    rng.shuffle(rows)
+    rows = list(enumerate(rows))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == brute_components(rows, 3, 85)
 
 
 def test_repeated_passages_match_brute_force(spark, docs, tmp_path):
