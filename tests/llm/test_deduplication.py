@@ -102,6 +102,14 @@ def test_copies_of_copies_stay_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == brute_components(rows, 3, 85)
 
 
+def test_short_texts_without_their_first_or_last_word_are_linked(spark):
+    # Made-up words.  Four of five shingles in common are exactly the threshold.
+    texts = [[f"t{k}w{j}" for j in range(9)] for k in range(40)]
+    rows = [(3 * k + part, " ".join(t)) for k, whole in enumerate(texts) for part, t in enumerate((whole, whole[1:], whole[:-1]))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 3 for i, _ in rows}
+
+
 def test_repeated_passages_match_brute_force(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     first: dict[bytes, int] = {}
