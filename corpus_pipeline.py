@@ -1,7 +1,7 @@
 """Prepare a document corpus for language-model training.
 
 Toxic documents go, then exact copies, then near copies; the sources are mixed
-to target weights and the texts encoded.  Each stage is written as Parquet and
+to target weights and the texts encoded; ``place`` keeps the mixed order.  Each stage is written as Parquet and
 read again, so a lost executor never repeats an earlier stage.
 """
 
@@ -30,7 +30,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return pieces.encoded(docs, pieces.read_model())
+    return pieces.encoded(mixing.texts_with_place(docs), pieces.read_model(), "place")
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.ranking import numbered
@@ -105,3 +105,16 @@ def in_mixed_order(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, written out file by file in mixed order."""
     mixed = mix(docs, tempered_weights(docs))
     return mixed.repartitionByRange("place").sortWithinPartitions("place").select("row.*")
+
+
+def texts_with_place(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``place`` (0, 1, 2, ...) of a table read from files that were written in order.
+
+    Readers pack and split files as they like, so the place comes from the
+    file's name and the row's position in it.
+    """
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
+    # One row for each file; a longer name has a higher number.
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").agg(F.count("*").alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return rows.join(F.broadcast(files), "file").select("doc_id", "text", (F.col("start") + F.col("index")).alias("place"))

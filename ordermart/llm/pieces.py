@@ -134,10 +134,10 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoded(docs: DataFrame, model: bytes) -> DataFrame:
+def encoded(docs: DataFrame, model: bytes, *carried: str) -> DataFrame:
     """Return doc_id, ids, n_ids and round_trip (decoding the ids gives the text) for each row of ``docs``.
 
-    Null and empty texts have no ids.  Every text is encoded whole.
+    Null and empty texts have no ids.  Every text is encoded whole.  The columns named in ``carried`` follow unchanged.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +150,11 @@ def encoded(docs: DataFrame, model: bytes) -> DataFrame:
                 sizes = [len(x) for x in ids]
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), pa.array(np.concatenate(ids)))
                 same = [own.decode(x) == t for x, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(sizes, pa.int64()), pa.array(same)], ["doc_id", "ids", "n_ids", "round_trip"])
+                columns = [batch.column("doc_id"), lists, pa.array(sizes, pa.int64()), pa.array(same), *map(batch.column, carried)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_ids", "round_trip", *carried])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, n_ids long, round_trip boolean")
+    kinds = "".join(f", {f.name} {f.dataType.simpleString()}" for f in docs.select(*carried).schema)
+    return docs.select("doc_id", "text", *carried).mapInArrow(encode, f"doc_id long, ids array<int>, n_ids long, round_trip boolean{kinds}")
 
 
 def document_ids(spark: SparkSession, data_dir: str) -> DataFrame:

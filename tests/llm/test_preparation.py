@@ -6,7 +6,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordermart.llm import archives, mixing, pieces, private_data, quality, sharding, toxicity
+from ordermart.llm.storage import stored
 
 
 def test_machine_learns_insults_and_keeps_columns(spark):
@@ -88,6 +90,19 @@ def test_mix_stays_within_a_block_of_its_targets(spark):
     assert mixing.in_mixed_order(docs.limit(0)).count() == 0
 
 
+def test_encoded_corpus_keeps_the_mixed_order(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "ab"[i % 5 == 0]) for i in range(2000)], "doc_id long, text string, source string")
+    wanted = [r["doc_id"] for r in mixing.mix(docs, mixing.tempered_weights(docs)).orderBy("place").select("row.doc_id").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = stored(corpus_pipeline.source_mix(spark, docs, ""), "mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mixed.inputFiles()) > 1
+    got = {r["place"]: r["doc_id"] for r in corpus_pipeline.piece_ids(spark, mixed, "").select("place", "doc_id").collect()}
+    assert [got[k] for k in range(2000)] == wanted
+
+
 def test_pieces_return_every_text(spark):
     texts = ["Hello  world,\n the ▁ cat \U0001f600", "", None, " ", "\n\n a", "x" * 5000, "é中文\t\r\n ", "café au lait"]
     got = pieces.encoded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces.read_model()).collect()
