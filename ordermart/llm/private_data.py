@@ -3,8 +3,8 @@
 Fixed patterns find e-mail and IP addresses, payment cards and phone numbers.
 These are the seeds of a bootstrapped extraction: the words before a seed make
 a lexical pattern, and patterns and the values they surround form a graph.
-Rounds over that graph score each pattern by the share of its values known to
-be of a kind, and each value by its best pattern.  Patterns of high confidence
+Rounds over that graph score each pattern by the share of one kind among its
+known values, and each value by its best pattern.  Patterns of high confidence
 then mark identifiers that the fixed forms miss, such as a phone number
 without its country code.
 """
@@ -32,9 +32,11 @@ DIGIT_OR_AT = re.compile(r"[0-9@]")
 WORDS_BEFORE = re.compile(r"([^\s]+)\s+([^\s]+)\s*$")
 CONTEXT_CHARS = 60
 ROUNDS = 3
-#: A pattern needs so many different values, and this share of them of one kind.
+#: A pattern needs so many different values of one kind, and this share of its known ones.
 SUPPORT = 10
 CONFIDENCE = 0.9
+#: A value of no known kind speaks against a pattern this much; it may be just what the pattern is to find.
+UNKNOWN = 0.1
 
 MENTION = "struct<kind:string,start:int,end:int,value:string,context:string>"
 
@@ -110,7 +112,7 @@ def confident_patterns(found: DataFrame, support: int = SUPPORT, confidence: flo
     known = graph.filter("kind is not null").select("value", "kind").groupBy("value").agg(F.max("kind").alias("known"))
     for _ in range(rounds):
         values = graph.join(known, "value", "left")
-        shares = values.groupBy("context").agg(F.count("*").alias("all"), *[F.sum(F.when(F.col("known") == k, 1).otherwise(0)).alias(k) for k in KINDS])
+        shares = values.groupBy("context").agg(F.sum(F.when(F.col("known").isNull(), UNKNOWN).otherwise(1.0)).alias("all"), *[F.sum(F.when(F.col("known") == k, 1).otherwise(0)).alias(k) for k in KINDS])
         best = F.greatest(*[F.struct(F.col(k).alias("n"), F.lit(k).alias("kind")) for k in KINDS])
         patterns = shares.select("context", "all", best.alias("best")).filter((F.col("best.n") >= support) & (F.col("best.n") >= confidence * F.col("all")))
         patterns = stored(patterns.select("context", F.col("best.kind").alias("found")), "patterns")

@@ -50,6 +50,15 @@ def test_fixed_forms_and_context(spark):
     assert len(found) == 42 and not found[40]["spans"]
 
 
+def test_context_finds_many_unseen_values(spark):
+    # Made-up numbers; a third of them lack the country code and stand nowhere else.
+    rows = [(i, f"please call me {'+1 ' if i % 3 else ''}555 010 {i:04d} soon") for i in range(90)]
+    # Hardly any of these numbers is a phone's.
+    rows += [(100 + i, f"your order number {'+1 ' if i < 12 else ''}555 020 {i:04d} left") for i in range(90)]
+    found = private_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found if r["spans"]} == {*range(90), *range(100, 112)}
+
+
 def test_damaged_archive_costs_only_the_damaged_records():
     parts = [archives.record(i, f"http://example.com/{i}", f"<p>page {i}</p>".encode() * 50, None) for i in range(6)]
     parts[2] = parts[2][:40] + bytes([parts[2][40] ^ 255]) + parts[2][41:]
