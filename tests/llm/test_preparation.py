@@ -80,7 +80,18 @@ def test_shards_are_even_and_hold_groups(spark):
     assert len(placed) == 1003 and set(sizes.values()) == {143, 144}
     assert all({slot for s, slot in placed.values() if s == k} == set(range(n)) for k, n in sizes.items())
     together = sum(len({placed[i][0] for i in range(g, g + 4)}) == 1 for g in range(0, 200, 4))
-    assert together >= 40
+    assert together == 50
+
+
+def test_groups_larger_than_a_shard_fill_whole_shards(spark):
+    rows = [(i, 0 if i < 350 else 1 if i < 650 else i) for i in range(1003)]
+    nodes = spark.createDataFrame(rows, "node long, text_key long")
+    placed = sharding.propagate(nodes, sharding.text_links(nodes, 7), shards=7).collect()
+    assert len(placed) == 1003 and set(Counter(r["shard"] for r in placed).values()) == {143, 144}
+    for first, end in ((0, 350), (350, 650)):
+        # Three shards hold either group, but for a few rows that only fit into gaps elsewhere.
+        held = Counter(r["shard"] for r in placed if first <= r["node"] < end)
+        assert sum(n for _, n in held.most_common(3)) >= 0.97 * (end - first), held
 
 
 def test_mix_stays_within_a_block_of_its_targets(spark):
