@@ -12,11 +12,12 @@ document's set are its sketch.  The steps:
    and the first member, so the pairs grow with the list and not with its square.
 4. Set sizes and the Jaccard estimate from the union sketch drop pairs that
    can't reach the threshold; the full sets decide about the others.
-5. An exact prefix-filter join finds all links that are still missing.  With
-   its shingles in one order for all documents, rare ones first, a set shares
-   one of its first few with every set that reaches the threshold.  Only pairs
-   that no links connect yet are made, so a large group costs no square.
-   Parity bitmaps bound their difference from below, and the full sets decide.
+5. An exact join finds all links that are still missing.  The hash range is cut
+   into more parts than two linked sets can differ in values, so at least one
+   part holds the same values in both.  Such a part has several shingles, so a
+   frequent shingle or passage alone brings nobody together.  Only pairs that
+   no links connect yet are made, so a large group costs no square.  Parity
+   bitmaps bound their difference from below, and the full sets decide.
 """
 
 from __future__ import annotations
@@ -35,9 +36,8 @@ from ordermart.llm.text_hash import LOWER, SpanHasher, mixed, text_chunks, word_
 SKETCH = 64
 KEYED = 32
 RUN = 3
-#: Documents that tell which shingles are common, at most about twice as many, and the counters they share.
-SAMPLE = 4000
-COUNTERS = 1 << 22
+#: Set sizes beyond any text.
+LARGEST = 1 << 40
 #: Members of a list that one task pairs with the others at a time.
 CELL = 2000
 
@@ -76,43 +76,122 @@ def lists_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64)))
 
 
-def commonness(docs: DataFrame, words: int) -> np.ndarray:
-    """How often shingles occur in a sample, by the low bits of their hash; it only orders shingles, so collisions do no harm."""
-    rows = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count() // SAMPLE, 1))) == 0).select("doc_id", "text")
-    counts = with_sets(rows, words).select(F.explode("hashes").alias("h")).groupBy(F.col("h").bitwiseAND(COUNTERS - 1).alias("at")).count().filter("count > 1").toArrow()
-    table = np.zeros(COUNTERS, np.uint8)
-    table[counts.column("at").to_numpy()] = np.minimum(counts.column("count").to_numpy(), 255)
-    return table
-
-
 def parity(s: np.ndarray) -> bytes:
     """A bitmap of about one bit for each value: whether an odd number of values falls on it."""
     bits = max(64, 1 << (len(s) - 1).bit_length())
     return np.packbits(np.bincount(s >> 20 & (bits - 1), minlength=bits).astype(np.uint8) & 1).tobytes()
 
 
-def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, size of the shingle set, two checksums that name the set, its smallest hashes, its rarest ones and its bitmap.
-
-    Of ``n`` values, all but ``percent`` of them and one more are kept in ``rarest``.
-    """
-    common = commonness(docs, words)
+def sketches(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, size of the shingle set, two checksums that name the set, its smallest hashes and its bitmap."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, mixes, kept, rarest, bitmaps = [], [], [], [], [], []
+            sizes, sums, mixes, kept, bitmaps = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 sums.append(s.sum())
-                mixes.append(mixed(s.view(np.uint64)).sum().view(np.int64) if len(s) else 0)
+                mixes.append(set_name(s))
                 kept.append(s[:SKETCH])
-                first = len(s) - -(-percent * len(s) // 100) + 1
-                rarest.append(s[np.argsort(common[s & (COUNTERS - 1)], kind="stable")[:first]])
                 bitmaps.append(parity(s) if len(s) else b"")
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()), lists_array(kept), lists_array(rarest), pa.array(bitmaps, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sum_a", "sum_b", "sketch", "rarest", "bitmap"])
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(mixes, pa.int64()), lists_array(kept), pa.array(bitmaps, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sum_a", "sum_b", "sketch", "bitmap"])
+
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, sum_a long, sum_b long, sketch array<long>, bitmap binary")
+
+
+def set_name(s: np.ndarray) -> int:
+    """A checksum of a set that doesn't follow from the sum of its values."""
+    return int(mixed(s.view(np.uint64)).sum().view(np.int64)) if len(s) else 0
+
+
+class Parts:
+    """Cuts sets into parts by hash range so that linked sets have an equal part that isn't empty.
+
+    Sets of similar size form a class.  Two linked ones differ in at most
+    ``apart`` values, so of more parts than that some are equal in both.  A
+    set whose linked partner may be in the next class is cut as that one's
+    sets are, too.
+    """
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.lows = [1]
+        while self.lows[-1] < LARGEST:
+            self.lows.append(int(self.lows[-1] * (100 / percent) ** 3) + 1)
+        self.cuts: dict[int, tuple[int, np.ndarray, np.ndarray]] = {}
+
+    def cut(self, c: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """Of class ``c``: the most values that differ, where each part starts, and a number for each part."""
+        if c not in self.cuts:
+            least, most = self.lows[c] * self.percent // 100, self.lows[c + 1] - 1
+            apart = (100 - self.percent) * 2 * most // (100 + self.percent)
+            parts = apart + 1
+            for _ in range(3):
+                # Parts that are empty in both sets say nothing, so there are more than needed by about their number.
+                empty = parts * np.exp(-least / parts)
+                parts = apart + 1 + int(empty + 3 * empty**0.5 + 1)
+            starts = np.array([(k << 64) // parts - (1 << 63) for k in range(parts)], np.int64)
+            self.cuts[c] = apart, starts, mixed(np.arange(parts, dtype=np.uint64) + (np.uint64(c + 1) << np.uint64(40)))
+        return self.cuts[c]
+
+    def keys(self, s: np.ndarray) -> np.ndarray:
+        """A hash of each part of the sorted set ``s`` that isn't empty.
+
+        A set with so many empty parts that all equal ones may be among them
+        adds each value by itself; so does every partner in the same position.
+        """
+        c = int(np.searchsorted(self.lows, len(s), "right")) - 1
+        classes = [c, c + 1] if len(s) * 100 // self.percent >= self.lows[c + 1] else [c]
+        sums = np.zeros(len(s) + 1, np.uint64)
+        np.cumsum(s.view(np.uint64), out=sums[1:])
+        found = []
+        for c in classes:
+            apart, starts, numbers = self.cut(c)
+            if apart:
+                at = np.append(np.searchsorted(s, starts), len(s))
+                filled = at[1:] > at[:-1]
+                found.append(mixed((sums[at[1:]] - sums[at[:-1]])[filled] + numbers[filled]))
+                if len(starts) - filled.sum() >= len(starts) - apart:
+                    found.append(mixed(s.view(np.uint64) ^ numbers[0]))
+        return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+
+
+def part_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(key, set) for each part of each document's set; equal sets have the same name."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(percent)
+        for batch in batches:
+            keys, names, seen = [], [], set()
+            for s in shingle_sets(batch.column("text"), words):
+                name = set_name(s)
+                if len(s) and name not in seen:
+                    seen.add(name)
+                    keys.append(parts.keys(s))
+                    names.append(np.full(len(keys[-1]), name))
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(names))], ["key", "set"])
+
+    return docs.filter("doc_id is not null").select("text").mapInArrow(cut, "key long, set long")
+
+
+def shared_parts(parts: DataFrame) -> DataFrame:
+    """The rows of ``parts`` whose key different sets have."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate([last, [batch.column(0).to_numpy(), batch.column(1).to_numpy()]], axis=1)
+            differ = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
+            keep = np.zeros(rows.shape[1], bool)
+            keep[1:] |= differ
+            keep[:-1] |= differ
+            yield pa.RecordBatch.from_arrays([pa.array(rows[0, keep]), pa.array(rows[1, keep])], ["key", "set"])
+            last = rows[:, -1:]
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, size long, sum_a long, sum_b long, sketch array<long>, rarest array<long>, bitmap binary")
+    # In order, a key with different sets shows where neighbouring rows differ; no task holds a key's rows together.
+    return parts.repartition("key").sortWithinPartitions("key", "set").mapInArrow(pick, "key long, set long").distinct()
 
 
 def run_keys(sketch: str) -> F.Column:
@@ -160,24 +239,24 @@ def judged(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "doc_id").join(two, "head").filter(near).select("doc_id", "head")
 
 
-def unconnected_pairs(classes: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+def unconnected_pairs(shared: DataFrame, classes: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     """All pairs (doc_id, head) that may reach the threshold and that no links connect.
 
-    In each list of documents with the same rare shingle, the members of its
-    largest component are paired with the others only.
+    In each list of documents with an equal part, the members of its largest
+    component are paired with the others only.
     """
     sized = heads.join(heads.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("node", "doc_id")
-    rows = classes.join(sized, "doc_id", "left").select("doc_id", "size", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"), F.posexplode("rarest").alias("pos", "key"))
-    rows = stored(rows.withColumn("rest", F.col("size") - F.col("pos")).drop("pos"), "rare-shingles")
+    named = classes.select("doc_id", "size", F.col("sum_b").alias("set")).join(sized, "doc_id", "left")
+    named = named.select("set", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"))
+    rows = stored(shared.join(named, "set").drop("set"), "equal-parts")
     lists = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("members", "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     lists = lists.filter("low != high").select("key", F.ceil(F.col("n") / CELL).alias("cells"), F.col("main.component").alias("main"))
     rows = stored(rows.join(lists, "key").drop("members"), "open-lists")
     one = rows.filter("component != main").withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))).drop("cells")
-    two = rows.select("key", F.pmod(F.xxhash64("doc_id"), "cells").alias("cell"), *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "component", "rest")])
-    # No more values can be shared than the shorter rest behind a common one has.
-    enough = F.least("rest", "rest_b") * (100 + percent) >= percent * (F.col("size") + F.col("size_b"))
+    two = rows.select("key", F.pmod(F.xxhash64("doc_id"), "cells").alias("cell"), *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "component")])
+    near = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
     once = (F.col("component_b") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_b"))
-    both = one.join(two, ["key", "cell"]).filter(enough & once & (F.col("component") != F.col("component_b")))
+    both = one.join(two, ["key", "cell"]).filter(near & once & (F.col("component") != F.col("component_b")))
     return both.select("doc_id", F.col("doc_id_b").alias("head")).distinct()
 
 
@@ -242,16 +321,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     have no component.  doc_id names a document: of several texts under one
     id, any link counts for all.
     """
-    sketched = stored(sketches(docs, words, percent), "sketches")
+    sketched = stored(sketches(docs, words), "sketches")
     named = sketched.filter("size > 0 and doc_id is not null")
-    classes = stored(named.groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("sketch", "rarest", "bitmap")]), "set-classes")
+    classes = stored(named.groupBy("size", "sum_a", "sum_b").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("sketch", "bitmap")]), "set-classes")
     # Of sets smaller than this, no two different ones reach the threshold.
     able = classes.filter(F.col("size") * (100 - percent) * 1.0 >= percent - (100 - percent))
     shared = stored(shared_keys(able.select("doc_id", F.explode(run_keys("sketch")).alias("key"))), "shared-keys")
     popular = stored(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "popular")
     links = linked(docs, stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs"), words, percent)
     heads = stored(component_ids(links), "components")
-    rest = stored(within_bounds(unconnected_pairs(able, heads, percent), able, percent), "pairs")
+    parts = shared_parts(part_keys(docs, words, percent))
+    rest = stored(within_bounds(unconnected_pairs(parts, able, heads, percent), able, percent), "pairs")
     more = linked(docs, rest, words, percent)
     if not more.isEmpty():
         heads = stored(component_ids(links.union(more)), "components")
