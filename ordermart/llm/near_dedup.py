@@ -14,10 +14,12 @@ document's set are its sketch.  The steps:
    can't reach the threshold; the full sets decide about the others.
 5. An exact join finds all links that are still missing.  The hash range is cut
    into more parts than two linked sets can differ in values, so at least one
-   part holds the same values in both.  Such a part has several shingles, so a
-   frequent shingle or passage alone brings nobody together.  Only pairs that
-   no links connect yet are made, so a large group costs no square.  Parity
-   bitmaps bound their difference from below, and the full sets decide.
+   part holds the same values in both.  Most documents share no such part with
+   an unconnected one and are done.  Among the others, with shingles in order
+   of how many of them have each, a set shares one of its rarest few with every
+   set that reaches the threshold.  Only pairs that no links connect yet are
+   made, so a large group costs no square.  Parity bitmaps bound their
+   difference from below, and the full sets decide.
 """
 
 from __future__ import annotations
@@ -239,24 +241,51 @@ def judged(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "doc_id").join(two, "head").filter(near).select("doc_id", "head")
 
 
-def unconnected_pairs(shared: DataFrame, classes: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
-    """All pairs (doc_id, head) that may reach the threshold and that no links connect.
+def undecided(shared: DataFrame, classes: DataFrame, heads: DataFrame) -> DataFrame:
+    """The documents that have an equal part with one that no links connect them to.
 
-    In each list of documents with an equal part, the members of its largest
-    component are paired with the others only.
+    Returns doc_id, size, component and its number of members.
     """
     sized = heads.join(heads.groupBy("component").agg(F.count("*").alias("members")), "component").withColumnRenamed("node", "doc_id")
     named = classes.select("doc_id", "size", F.col("sum_b").alias("set")).join(sized, "doc_id", "left")
     named = named.select("set", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"))
     rows = stored(shared.join(named, "set").drop("set"), "equal-parts")
+    several = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
+    return rows.join(several, "key", "left_semi").drop("key").distinct()
+
+
+def rarest_shingles(sets: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
+    """For each document the shingles of which linked ones share at least one: all but ``percent`` of its set and one more.
+
+    Rare ones come first, and those of a single document, which link nobody,
+    are left out.  ``rest`` counts the values from that one on.
+    """
+    # One shuffle serves both the counting and the join.
+    each = sets.select("doc_id", F.explode("hashes").alias("key")).repartition("key")
+    counts = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    lists = each.join(counts, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
+    rows = lists.join(sized, "doc_id").withColumn("alone", F.col("size") - F.size("common"))
+    first = F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100) + 1
+    rows = rows.withColumn("common", F.slice("common", F.lit(1), F.greatest(first - F.col("alone"), F.lit(0)).cast("int")))
+    rows = rows.select("doc_id", "size", "component", "members", "alone", F.posexplode("common").alias("pos", "shingle"))
+    return rows.select("doc_id", "size", "component", "members", F.col("shingle.key").alias("key"), (F.col("size") - F.col("alone") - F.col("pos")).alias("rest"))
+
+
+def unconnected_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """All pairs (doc_id, head) that may reach the threshold and that no links connect.
+
+    In each list of documents with the same rare shingle, the members of its
+    largest component are paired with the others only.
+    """
     lists = rows.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("members", "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     lists = lists.filter("low != high").select("key", F.ceil(F.col("n") / CELL).alias("cells"), F.col("main.component").alias("main"))
     rows = stored(rows.join(lists, "key").drop("members"), "open-lists")
     one = rows.filter("component != main").withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1))).drop("cells")
-    two = rows.select("key", F.pmod(F.xxhash64("doc_id"), "cells").alias("cell"), *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "component")])
-    near = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
+    two = rows.select("key", F.pmod(F.xxhash64("doc_id"), "cells").alias("cell"), *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "component", "rest")])
+    # No more values can be shared than the shorter rest behind a common one has.
+    enough = F.least("rest", "rest_b") * (100 + percent) >= percent * (F.col("size") + F.col("size_b"))
     once = (F.col("component_b") == F.col("main")) | (F.col("doc_id") < F.col("doc_id_b"))
-    both = one.join(two, ["key", "cell"]).filter(near & once & (F.col("component") != F.col("component_b")))
+    both = one.join(two, ["key", "cell"]).filter(enough & once & (F.col("component") != F.col("component_b")))
     return both.select("doc_id", F.col("doc_id_b").alias("head")).distinct()
 
 
@@ -291,12 +320,15 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, hashes array<long>")
 
 
-def linked(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The edges (a, b) among ``pairs`` whose full sets reach the threshold."""
-    wanted = pairs.select("doc_id").union(pairs.select("head")).distinct()
+def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The stored (doc_id, hashes) of the documents whose doc_id is in ``wanted``."""
     # The join has brought equal doc_ids together, so keeping one of them shuffles nothing.
-    rows = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(with_sets(rows, words), "sets")
+    rows = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stored(with_sets(rows, words), "sets")
+
+
+def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The edges (a, b) among ``pairs`` whose full sets reach the threshold."""
     both = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("head"), F.col("hashes").alias("head_hashes")), "head")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,11 +360,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     able = classes.filter(F.col("size") * (100 - percent) * 1.0 >= percent - (100 - percent))
     shared = stored(shared_keys(able.select("doc_id", F.explode(run_keys("sketch")).alias("key"))), "shared-keys")
     popular = stored(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "popular")
-    links = linked(docs, stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs"), words, percent)
+    pairs = stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs")
+    links = linked(sets_of(docs, pairs.select("doc_id").union(pairs.select("head")), words), pairs, percent)
     heads = stored(component_ids(links), "components")
-    parts = shared_parts(part_keys(docs, words, percent))
-    rest = stored(within_bounds(unconnected_pairs(parts, able, heads, percent), able, percent), "pairs")
-    more = linked(docs, rest, words, percent)
+    open_docs = stored(undecided(shared_parts(part_keys(docs, words, percent)), able, heads), "undecided")
+    sets = sets_of(docs, open_docs, words)
+    rows = stored(rarest_shingles(sets, open_docs, percent), "rare-shingles")
+    rest = stored(within_bounds(unconnected_pairs(rows, percent), able, percent), "pairs")
+    more = linked(sets, rest, percent)
     if not more.isEmpty():
         heads = stored(component_ids(links.union(more)), "components")
     members = classes.select("size", "sum_a", "sum_b", F.col("doc_id").alias("node")).join(heads, "node", "left")
