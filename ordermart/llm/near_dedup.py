@@ -13,9 +13,9 @@ document's set are its sketch.  The steps:
 4. Set sizes and the Jaccard estimate from the union sketch drop pairs that
    can't reach the threshold; the full sets decide about the others.
 5. An exact join finds all links that are still missing.  The hash range is cut
-   into more parts than two linked sets can differ in values, so at least one
-   part holds the same values in both.  Most documents share no such part with
-   an unconnected one and are done.  Among the others, with shingles in order
+   into more parts than two linked sets can differ in values, so a few parts
+   hold the same values in both.  Most documents share fewer with those that no
+   links connect them to and are done.  Among the others, with shingles in order
    of how many of them have each, a set shares one of its rarest few with every
    set that reaches the threshold.  Only pairs that no links connect yet are
    made, so a large group costs no square.  Parity bitmaps bound their
@@ -38,6 +38,8 @@ from ordermart.llm.text_hash import LOWER, SpanHasher, mixed, text_chunks, word_
 SKETCH = 64
 KEYED = 32
 RUN = 3
+#: Parts that linked sets have in common at least.
+EQUAL_PARTS = 5
 #: Set sizes beyond any text.
 LARGEST = 1 << 40
 #: Members of a list that one task pairs with the others at a time.
@@ -108,10 +110,10 @@ def set_name(s: np.ndarray) -> int:
 
 
 class Parts:
-    """Cuts sets into parts by hash range so that linked sets have an equal part that isn't empty.
+    """Cuts sets into parts by hash range so that linked sets have ``EQUAL_PARTS`` equal ones that aren't empty.
 
     Sets of similar size form a class.  Two linked ones differ in at most
-    ``apart`` values, so of more parts than that some are equal in both.  A
+    ``apart`` values, so of more parts than that the others are equal in both.  A
     set whose linked partner may be in the next class is cut as that one's
     sets are, too.
     """
@@ -132,7 +134,7 @@ class Parts:
             for _ in range(3):
                 # Parts that are empty in both sets say nothing, so there are more than needed by about their number.
                 empty = parts * np.exp(-least / parts)
-                parts = apart + 1 + int(empty + 3 * empty**0.5 + 1)
+                parts = apart + EQUAL_PARTS + int(empty + 3 * empty**0.5 + 1)
             starts = np.array([(k << 64) // parts - (1 << 63) for k in range(parts)], np.int64)
             self.cuts[c] = apart, starts, mixed(np.arange(parts, dtype=np.uint64) + (np.uint64(c + 1) << np.uint64(40)))
         return self.cuts[c]
@@ -140,8 +142,8 @@ class Parts:
     def keys(self, s: np.ndarray) -> np.ndarray:
         """A hash of each part of the sorted set ``s`` that isn't empty.
 
-        A set with so many empty parts that all equal ones may be among them
-        adds each value by itself; so does every partner in the same position.
+        A set with so many empty parts that too few of the equal ones may be
+        filled adds each value by itself; so does every linked set like it.
         """
         c = int(np.searchsorted(self.lows, len(s), "right")) - 1
         classes = [c, c + 1] if len(s) * 100 // self.percent >= self.lows[c + 1] else [c]
@@ -154,8 +156,10 @@ class Parts:
                 at = np.append(np.searchsorted(s, starts), len(s))
                 filled = at[1:] > at[:-1]
                 found.append(mixed((sums[at[1:]] - sums[at[:-1]])[filled] + numbers[filled]))
-                if len(starts) - filled.sum() >= len(starts) - apart:
-                    found.append(mixed(s.view(np.uint64) ^ numbers[0]))
+                if filled.sum() < apart + EQUAL_PARTS:
+                    # Linked sets this small may share fewer values than that.
+                    times = EQUAL_PARTS if len(s) <= (EQUAL_PARTS - 1) * 100 // self.percent else 1
+                    found += [mixed(s.view(np.uint64) ^ number) for number in numbers[:times]]
         return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
@@ -242,7 +246,7 @@ def judged(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
 
 
 def undecided(shared: DataFrame, classes: DataFrame, heads: DataFrame) -> DataFrame:
-    """The documents that have an equal part with one that no links connect them to.
+    """The documents that have enough equal parts with others that no links connect them to.
 
     Returns doc_id, size, component and its number of members.
     """
@@ -251,7 +255,8 @@ def undecided(shared: DataFrame, classes: DataFrame, heads: DataFrame) -> DataFr
     named = named.select("set", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members"))
     rows = stored(shared.join(named, "set").drop("set"), "equal-parts")
     several = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    return rows.join(several, "key", "left_semi").drop("key").distinct()
+    counts = rows.join(several, "key", "left_semi").groupBy("doc_id", "size", "component", "members").count()
+    return counts.filter(F.col("count") >= EQUAL_PARTS).drop("count")
 
 
 def rarest_shingles(sets: DataFrame, sized: DataFrame, percent: int) -> DataFrame:

@@ -26,8 +26,6 @@ MOST_ROUNDS = 12
 SETTLED = 1e-3
 #: Documents of prior belief behind each share, so that none becomes 0 or 1.
 PRIOR = 1.0
-#: Low bits of a sorted key that hold a window's place in its text.
-PLACE_BITS = 24
 
 
 def _neighbours(values: Column, size: Column, n: int) -> Column:
@@ -64,15 +62,12 @@ def measured(docs: DataFrame) -> DataFrame:
     windows = F.transform(starts, lambda w, at: F.xxhash64(w, *[F.get("words", at + k) for k in range(1, WINDOW)]))
     rows = rows.withColumn("windows", windows)
     rows = rows.withColumn("repeats", F.size("windows") > F.size(F.array_distinct("windows")))
-    # Hash and place share one long, which sorts fast; the full hashes decide whether neighbours are equal.
-    places = F.lit((1 << PLACE_BITS) - 1)
-    ordered = F.sort_array(F.transform("windows", lambda key, at: key.bitwiseAND(~((1 << PLACE_BITS) - 1)).bitwiseOR(at)))
+    # Sorted by hash, equal windows are neighbours; their places come along.
+    ordered = F.sort_array(F.transform("windows", lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
     rows = rows.withColumn("ordered", F.when(F.col("repeats"), ordered))
-    close = F.filter(_neighbours(F.col("ordered"), F.size("ordered"), 2), lambda z: F.shiftright(z["v0"], PLACE_BITS) == F.shiftright(z["v1"], PLACE_BITS))
-    rows = rows.withColumn("close", F.when(F.col("repeats"), F.transform(close, lambda z: F.struct(z["v0"].bitwiseAND(places).cast("int").alias("a"), z["v1"].bitwiseAND(places).cast("int").alias("b")))))
-    twice = F.filter("close", lambda z: F.get("windows", z["a"]) == F.get("windows", z["b"]))
+    twice = F.filter(_neighbours(F.col("ordered"), F.size("ordered"), 2), lambda z: z["v0"]["key"] == z["v1"]["key"])
     rows = rows.withColumn("twice", F.when(F.col("repeats"), twice))
-    at = F.concat(F.transform("twice", lambda z: z["a"]), F.transform("twice", lambda z: z["b"]))
+    at = F.concat(F.transform("twice", lambda z: z["v0"]["at"]), F.transform("twice", lambda z: z["v1"]["at"]))
     rows = rows.withColumn("at", F.when(F.col("repeats"), F.sort_array(F.array_distinct(at))))
     return rows.select(
         "doc_id",

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ordermart.llm import exact_dedup, near_dedup, repeats
@@ -110,6 +111,19 @@ def test_short_texts_without_their_first_or_last_word_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 3 for i, _ in rows}
 
 
+def test_linked_sets_have_equal_parts():
+    rng = np.random.default_rng(5)
+    for percent in (50, 80, 85, 95):
+        parts = near_dedup.Parts(percent)
+        for _ in range(600):
+            union = np.unique(rng.integers(-(2**63), 2**63, rng.integers(2, 300)))
+            apart = rng.permutation(len(union))[: (100 - percent) * len(union) // 100]
+            left = rng.random(len(apart)) < rng.choice([0, 0.5, 1])
+            one, two = np.delete(union, apart[left]), np.delete(union, apart[~left])
+            if len(apart):
+                assert len(np.intersect1d(parts.keys(one), parts.keys(two))) >= near_dedup.EQUAL_PARTS, (percent, len(one), len(two))
+
+
 def test_repeated_passages_match_brute_force(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     first: dict[bytes, int] = {}
