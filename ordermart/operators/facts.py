@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.numeric import exact_mean, exact_sum, exact_sum_rounded, sum_scaled, unscale
+from ordermart.functions.numeric import exact_mean, exact_sum, exact_sum_rounded, scaled, unscale
 
 FACT_SALES_COLUMNS = [
     "order_id", "row_id", "customer_id", "product_id", "order_date", "ship_date", "order_year",
@@ -37,18 +37,16 @@ def fact_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def fact_profitability(sales: DataFrame) -> DataFrame:
-    """Dashboard aggregate by year, month, region, category, sub-category, segment and speed.
+    """Dashboard aggregate by year, month, region, category, sub-category, segment and speed."""
+    return with_running_revenue(profitability_groups(sales))
 
-    ``running_revenue_by_region`` accumulates revenue within a region over
-    groups ordered by month, then category, sub-category, segment and
-    shipping speed (ascending, nulls first); it never resets.  The window runs
-    over the finished groups, whose number follows the months and categories
-    and not the order lines, so one pass over the facts serves everything.
-    """
-    groups = sales.groupBy(*PROFITABILITY_KEYS).agg(
+
+def profitability_groups(sales: DataFrame) -> DataFrame:
+    """The measures of each group, without the running revenue."""
+    return sales.groupBy(*PROFITABILITY_KEYS).agg(
         F.count_distinct("order_id").cast("long").alias("total_orders"),
         F.sum("quantity").cast("long").alias("total_units_sold"),
-        sum_scaled(F.col("sales"), 2).alias("_revenue_cents"),
+        exact_sum(F.col("sales")).alias("total_revenue"),
         exact_sum(F.col("discounted_sales")).alias("total_discounted_revenue"),
         exact_sum(F.col("profit")).alias("total_profit"),
         exact_mean(F.col("profit_margin_pct"), 2, 2).alias("avg_profit_margin"),
@@ -56,15 +54,25 @@ def fact_profitability(sales: DataFrame) -> DataFrame:
         exact_mean(F.col("days_to_ship"), 0, 1).alias("avg_days_to_ship"),
         F.count_if(F.col("is_loss_making")).cast("long").alias("loss_making_orders"),
     )
+
+
+def with_running_revenue(groups: DataFrame) -> DataFrame:
+    """Add ``running_revenue_by_region`` to finished groups.
+
+    It accumulates revenue within a region over groups ordered by month, then
+    category, sub-category, segment and shipping speed (ascending, nulls
+    first) and never resets.  The number of groups follows the months and
+    categories and not the order lines.
+    """
     so_far = Window.partitionBy("region").orderBy(*[F.col(c).asc_nulls_first() for c in RUNNING_ORDER]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = F.sum(F.coalesce(F.col("_revenue_cents"), F.lit(0))).over(so_far)
+    running = F.sum(F.coalesce(scaled(F.col("total_revenue"), 2), F.lit(0))).over(so_far)
     return groups.select(
         *PROFITABILITY_KEYS,
         "total_orders",
         "total_units_sold",
-        unscale(F.col("_revenue_cents"), 2).alias("total_revenue"),
+        "total_revenue",
         "total_discounted_revenue",
         "total_profit",
         "avg_profit_margin",

@@ -14,11 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import baskets, customers, merge, models, products, revenue, sketches
-from ordermart.operators.dimensions import dim_customers
+from ordermart.operators import baskets, customers, history, merge, models, products, revenue, sketches
 from ordermart.plans.gold import cleaned_lines, default_store
 from ordermart.session import cut_lineage
-from ordermart.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 from ordermart.sources.tables import read_input
 
 RESEND = "order_lines_resend"
@@ -201,57 +199,19 @@ def deduplicated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return default_store(spark).replace(out, "orders_deduplicated", namespace="silver")
 
 
-def merge_tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable]:
-    """The bucketed merge state and merged silver under ``root``.
-
-    ``spark.ordermart.mergeBuckets`` (default: the shuffle partition count)
-    sets the number of row_id buckets of a new table; size it so one bucket
-    of the merged lines stays within a few gigabytes.
-    """
-    buckets = int(spark.conf.get("spark.ordermart.mergeBuckets", spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))))
-    state = BucketedTable(spark, f"{root}/bronze/order_lines_merged", merge.MERGE_STATE_SCHEMA, buckets)
-    silver = BucketedTable(spark, f"{root}/silver/orders_merged", merge.MERGED_SILVER_SCHEMA, buckets)
-    return state, silver
-
-
-def start_merge_tables(spark: SparkSession, raw: DataFrame, root: str) -> tuple[BucketedTable, BucketedTable]:
-    """Write the merge state and silver of an export's distinct lines (every bucket)."""
-    state, silver = merge_tables(spark, root)
-    state.write(merge.merge_state(raw))
-    silver.write(merge.silver_of_state(state.read()))
-    return state, silver
-
-
-def upsert_silver_by_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start merged silver from the raw lines, then merge the re-export into it in place by row_id.
-
-    Only the row_id buckets the re-export touches are rewritten; returns
-    merged silver read back.
-    """
-    root = f"{default_store(spark).root}/merges/{uuid.uuid4().hex}"
-    state, silver = start_merge_tables(spark, read_input(spark, data_dir, "order_lines_raw"), root)
-    merge.merge_in_place(state, silver, read_input(spark, data_dir, RESEND))
-    return silver.read()
-
-
 def resend_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.resend_change_report(read_input(spark, data_dir, "order_lines_raw"), read_input(spark, data_dir, RESEND))
 
 
-def incremental_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the customer dimension of the distinct lines, merge the re-export, then update the dimension.
+def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and replace ``gold.dim_customers_history``."""
+    lines = merge.deduplicated_silver(read_input(spark, data_dir, "order_lines_raw"))
+    return default_store(spark).replace(history.customer_history(lines), "dim_customers_history")
 
-    Only customer groups touched by a re-exported line are recomputed.
-    """
-    store = default_store(spark)
-    root = f"{store.root}/merges/{uuid.uuid4().hex}"
-    resend = read_input(spark, data_dir, RESEND)
-    state, silver = start_merge_tables(spark, read_input(spark, data_dir, "order_lines_raw"), root)
-    before = silver.read()
-    stored = store.replace(dim_customers(before), "dim_customers_current")
-    merge.merge_in_place(state, silver, resend)
-    updated = merge.incremental_dim_customers(stored, before, silver.read(), resend.select("row_id"))
-    return store.replace(updated, "dim_customers_current")
+
+def revenue_by_segment_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = merge.deduplicated_silver(read_input(spark, data_dir, "order_lines_raw"))
+    return history.revenue_by_segment_then_and_now(lines, history.customer_history(lines))
 
 
 def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: dict[str, list[str]] = {}
 
     def location(self, name: str, namespace: str = "gold") -> str:
         return f"{self.root}/{namespace}/{name}"
@@ -81,8 +82,19 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.written.setdefault(self.location(name, namespace), []).append(path)
         return path
 
+    def drop_superseded(self, name: str, namespace: str = "gold") -> None:
+        """Remove the copies of a table that this store wrote before its newest one.
+
+        Nothing may still read them.  Copies from earlier runs stay.
+        """
+        written = self.written.get(self.location(name, namespace), [])
+        while len(written) > 1:
+            fs, path = _fs(self.spark, written.pop(0))
+            fs.delete(path, True)
+
     def replace(self, df: DataFrame, name: str, namespace: str = "gold", partition_by: list[str] | None = None) -> DataFrame:
         """Publish ``df`` and return the table read back."""
         return self.spark.read.parquet(self.publish(df, name, namespace, partition_by))

@@ -25,9 +25,8 @@ from ordermart.functions.numeric import sum_scaled, unscale
 from ordermart.operators.clean import clean_orders, silver_content
 from ordermart.operators.merge import EXPORTED_AT, line_key
 from ordermart.operators.quality import ROW_CHECK_NAMES, row_check_conditions
+from ordermart.plans.merging import LINES, SILVER, merge_lines
 from ordermart.schemas import RAW_SCHEMA
-from ordermart.sources.bucketed import BucketedTable
-from ordermart.sources.changes import ChangeLog
 from ordermart.sources.tables import TableStore
 
 RESEND_SCHEMA = StructType(RAW_SCHEMA.fields + [StructField(EXPORTED_AT, TimestampType())])
@@ -74,6 +73,7 @@ def dedup_lines(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
 def _replace_each_batch(store: TableStore, name: str, namespace: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         store.replace(batch, name, namespace)
+        store.drop_superseded(name, namespace)
     return write
 
 
@@ -113,20 +113,18 @@ def gate_metrics_rows(totals: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*entries)))
 
 
-def upsert_resend(resend: DataFrame, changes: ChangeLog, state: BucketedTable, silver: BucketedTable, checkpoint: str,
-                  compact_every: int = 8) -> StreamingQuery:
-    """Merge re-exported lines into the merged silver by row_id as they stream in.
+def upsert_resend(resend: DataFrame, store: TableStore, checkpoint: str) -> StreamingQuery:
+    """Merge re-exported lines into the store's merged silver by row_id as they stream in.
 
-    Each micro-batch is appended to the change log (its own rows only);
-    every ``compact_every`` batches the pending changes are folded into the
-    bucketed merge state and silver.  The state keeps each line's applied
-    export time, so a version wins only when it is later, whatever the
-    arrival order, and a replayed batch is recognised by its id.
+    Each line's applied export time is stored with it, so a version wins only
+    when it is later, whatever the arrival order, and a replayed batch changes
+    nothing.  A merge writes both tables anew; choose a trigger that makes
+    batches worth it.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        changes.append(batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            changes.compact(state, silver)
+        merge_lines(store, batch)
+        for table in (LINES, SILVER):
+            store.drop_superseded(*table)
 
     return (
         resend.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
@@ -134,11 +132,6 @@ def upsert_resend(resend: DataFrame, changes: ChangeLog, state: BucketedTable, s
     )
 
 
-def merged_silver(changes: ChangeLog, state: BucketedTable, silver: BucketedTable) -> DataFrame:
-    """The columns of merged silver that the upsert stream reports, pending changes included."""
-    return changes.current_silver(state, silver).select(*UPSERT_COLUMNS)
-
-
 def daily_revenue_watermark(lines: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days") -> StreamingQuery:
     """Daily revenue per region in event-time windows on order date, closed after ``lateness``.
 

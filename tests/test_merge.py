@@ -4,8 +4,11 @@ import os
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ordermart.operators import merge
-from ordermart.operators.dimensions import dim_customers
+from ordermart.operators.gold_update import row_changes
+from ordermart.plans import merging
+from ordermart.plans.refresh import build_gold
 from ordermart.schemas import RAW_COLUMNS, RAW_SCHEMA
+from ordermart.sources.tables import TableStore
 
 from .rows import line, raw_frame
 
@@ -61,15 +64,6 @@ def test_deduplicated_silver_is_idempotent(spark, data_dir):
     assert content(merge.deduplicated_silver(raw_again)) == content(once)
 
 
-def test_incremental_dimension_equals_rebuild(spark, data_dir):
-    raw = spark.read.parquet(os.path.join(data_dir, "order_lines_raw.parquet"))
-    resend = spark.read.parquet(os.path.join(data_dir, "order_lines_resend.parquet"))
-    before = merge.deduplicated_silver(raw)
-    after = merge.upsert_silver_by_row_id(raw, resend)
-    updated = merge.incremental_dim_customers(dim_customers(before), before, after, resend.select("row_id"))
-    assert content(updated) == content(dim_customers(after))
-
-
 def test_late_lines_change_only_their_months(spark):
     raw = raw_frame(spark, [line(row_id="1")])
     resend = resend_frame(spark, [(line(row_id="2", order_date="3/1/2016", ship_date="3/2/2016"), T1)])
@@ -80,37 +74,44 @@ def test_late_lines_change_only_their_months(spark):
     assert set(RAW_COLUMNS) <= set(merge.merge_state(raw).columns)
 
 
-def test_in_place_merge_rewrites_only_touched_buckets(spark, tmp_path, data_dir):
-    from ordermart.plans.reports import start_merge_tables
-
-    raw = spark.read.parquet(os.path.join(data_dir, "order_lines_raw.parquet"))
-    resend = spark.read.parquet(os.path.join(data_dir, "order_lines_resend.parquet")).limit(5)
-    state, silver = start_merge_tables(spark, raw, str(tmp_path / "wh"))
-    before = content(silver.read())
-    touched = merge.merge_in_place(state, silver, resend)
-    assert 0 < len(touched) <= 5
-    snapshots = sorted(p for p in os.listdir(tmp_path / "wh" / "silver" / "orders_merged") if p.startswith("snapshot-"))
-    newest = tmp_path / "wh" / "silver" / "orders_merged" / snapshots[-1] / "data"
-    assert sorted(int(p.split("=")[1]) for p in os.listdir(newest) if p.startswith("row_bucket=")) == sorted(touched)
-    assert content(silver.read()) == content(merge.upsert_silver_by_row_id(raw, resend))
-    merge.merge_in_place(state, silver, resend)
-    assert content(silver.read()) == content(merge.upsert_silver_by_row_id(raw, resend))
-    assert before != content(silver.read())
-
-
-def test_unfinished_snapshot_is_ignored(spark, tmp_path):
-    from ordermart.sources.bucketed import BucketedTable
-
-    table = BucketedTable(spark, str(tmp_path / "t"), merge.MERGE_STATE_SCHEMA, buckets=4)
-    table.write(merge.merge_state(raw_frame(spark, [line(row_id=str(i)) for i in range(1, 9)])))
-    # A merge stopped after naming its buckets but before committing data.
-    (tmp_path / "t" / "snapshot-99999999999999999999-dead" / "touched" / "row_bucket=0").mkdir(parents=True)
-    assert table.read().count() == 8
-
-
-def test_bucket_count_is_kept_by_the_table(spark, tmp_path):
-    from ordermart.sources.bucketed import BucketedTable
-
-    path = str(tmp_path / "t")
-    BucketedTable(spark, path, merge.MERGE_STATE_SCHEMA, buckets=4).write(merge.merge_state(raw_frame(spark, [line()])))
-    assert BucketedTable(spark, path, merge.MERGE_STATE_SCHEMA, buckets=16).buckets == 4
+def test_gold_follows_a_merge_as_a_rebuild_would(spark, tmp_path):
+    # Invented lines.  Line 4 moves an old order of C-1, whose order count then changes on untouched lines; P-2 gets a second
+    # name, which repeats its lines; line 3 leaves silver; and a late line of 2016 raises every running total after it.
+    rows = [line(row_id=str(i), order_id=f"A-{i % 7}", customer_id=f"C-{i % 3}" if i != 9 else None, product_id=f"P-{i % 4}",
+                 order_date=f"{1 + i % 5}/2/2017", region=["east", "west", None][i % 3], sales=f"{10 * i}.5") for i in range(1, 30)]
+    late = [line(row_id="4", order_id="A-99", customer_id="C-1", product_id="P-0", order_date="5/2/2017", region="west"),
+            line(row_id="6", order_id="A-6", customer_id="C-0", product_id="P-2", product_name="oak chair ii", order_date="2/2/2017", region="east"),
+            line(row_id="3", order_id=None), line(row_id="70", customer_id="C-2", product_id="P-1", order_date="3/4/2016", region="east", sales="7")]
+    store = TableStore(spark, str(tmp_path / "store"))
+    resend = resend_frame(spark, [(r, T1) for r in late])
+    before = merging.start_merging(store, raw_frame(spark, rows + rows[:3]))
+    old = build_gold(before, store)
+    after = merging.merge_lines(store, resend)
+    assert content(after) == content(merge.upsert_silver_by_row_id(raw_frame(spark, rows), resend).select(*after.columns))
+    new = merging.update_gold(store, before, after, resend)
+    rebuilt = build_gold(after, TableStore(spark, str(tmp_path / "rebuilt")))
+    for name, df in rebuilt.items():
+        assert content(new[name].select(*df.columns)) == content(df), name
+    untouched = {r["row_id"]: r["customer_total_orders"] for r in old["fact_sales"].collect()}
+    assert any(untouched.get(r["row_id"], r["customer_total_orders"]) != r["customer_total_orders"] for r in new["fact_sales"].collect() if r["row_id"] not in (3, 4, 6, 70))
+    changed = {r["table_name"]: (r["rows_added"], r["rows_removed"]) for r in merging.gold_changes(old, new).collect()}
+    assert all(added > 0 and removed > 0 for added, removed in changed.values())
+    again = merging.merge_lines(store, resend)
+    repeated = merging.gold_changes(new, merging.update_gold(store, after, again, resend)).collect()
+    assert [(r["rows_added"], r["rows_removed"]) for r in repeated] == [(0, 0)] * 5
+
+
+def test_row_changes_count_repeats_and_equal_nulls(spark):
+    before = spark.createDataFrame([(1, None), (1, None), (2, "b")], "a int, b string")
+    after = spark.createDataFrame([(1, None), (1, None), (1, None), (3, "b")], "a int, b string")
+    assert [tuple(r) for r in row_changes(before, after).collect()] == [(2, 1)]
+
+
+def test_superseded_copies_of_a_run_go(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    earlier = TableStore(spark, str(tmp_path / "s"))
+    earlier.publish(spark.range(1), "t")
+    for n in (2, 3, 4):
+        store.publish(spark.range(n), "t")
+    store.drop_superseded("t")
+    assert store.read("t").count() == 4 and len(os.listdir(tmp_path / "s" / "gold" / "t")) == 2

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.clean import silver_content, clean_orders
 from ordermart.operators.merge import deduplicated_silver, upsert_silver_by_row_id
+from ordermart.plans import merging
 from ordermart.sources.tables import TableStore
 from ordermart.streaming import jobs as streams
 
@@ -74,34 +75,20 @@ def test_region_month_revenue_and_gate_metrics(spark, tmp_path, small_dir):
 
 
 def test_upsert_stream_is_order_independent(spark, tmp_path, small_dir):
-    from ordermart.plans.reports import start_merge_tables
-    from ordermart.sources.changes import ChangeLog
-
     raw = spark.read.parquet(os.path.join(small_dir, "order_lines_raw.parquet"))
     resend = spark.read.parquet(os.path.join(small_dir, "order_lines_resend.parquet"))
     want = content(upsert_silver_by_row_id(raw, resend).select(*streams.UPSERT_COLUMNS))
-    for order, every in (("asc", 2), ("desc", 100)):
-        state, silver = start_merge_tables(spark, raw, str(tmp_path / f"wh-{order}"))
-        changes = ChangeLog(spark, str(tmp_path / f"changes-{order}"))
+    for order in ("asc", "desc"):
+        store = TableStore(spark, str(tmp_path / f"wh-{order}"))
+        merging.start_merging(store, raw)
         key = F.col("exported_at").asc() if order == "asc" else F.col("exported_at").desc()
         feed = str(tmp_path / f"feed-{order}")
         resend.repartitionByRange(3, key).write.parquet(feed)
         stream = streams.line_stream(spark, feed, schema=streams.RESEND_SCHEMA)
-        streams.run_available(streams.upsert_resend(stream, changes, state, silver, str(tmp_path / f"ckpt-{order}"), compact_every=every))
-        assert content(streams.merged_silver(changes, state, silver)) == want
-        changes.compact(state, silver)
-        assert changes.pending() is None
-        assert content(silver.read().select(*streams.UPSERT_COLUMNS)) == want
-
-
-def test_change_log_skips_a_replayed_batch(spark, tmp_path, small_dir):
-    from ordermart.sources.changes import ChangeLog
-
-    resend = spark.read.parquet(os.path.join(small_dir, "order_lines_resend.parquet"))
-    log = ChangeLog(spark, str(tmp_path / "changes"))
-    log.append(resend, 0)
-    log.append(resend, 0)
-    assert log.pending().count() == resend.count()
+        streams.run_available(streams.upsert_resend(stream, store, str(tmp_path / f"ckpt-{order}")))
+        assert content(store.read(*merging.SILVER).select(*streams.UPSERT_COLUMNS)) == want
+        merging.merge_lines(store, resend)
+        assert content(store.read(*merging.SILVER).select(*streams.UPSERT_COLUMNS)) == want
 
 
 def test_watermark_drops_lines_for_closed_days(spark, tmp_path):
