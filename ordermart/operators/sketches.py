@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # HyperLogLog++ relative standard deviation for distinct customers.
@@ -53,7 +53,12 @@ def heavy_hitter_products(silver: DataFrame, share: float = HEAVY_HITTER_SHARE)
 
 def _drawn(rate: float | Column, seed: int) -> Column:
     """Whether a line's hash with the seed falls below ``rate``; it doesn't depend on how the table is laid out."""
-    return F.pmod(F.xxhash64(F.lit(seed), "row_id", "order_id"), F.lit(DRAWS)) < rate * F.lit(float(DRAWS))
+    return F.pmod(F.xxhash64(F.lit(seed), "row_id", "order_id", "_copy"), F.lit(DRAWS)) < rate * F.lit(float(DRAWS))
+
+
+def _numbered(silver: DataFrame) -> DataFrame:
+    """Number the copies of a line in ``_copy``, so that each is drawn for itself."""
+    return silver.withColumn("_copy", F.row_number().over(Window.partitionBy("row_id", "order_id").orderBy("region", "sales", "profit")))
 
 
 def stratified_line_sample(silver: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 7) -> DataFrame:
@@ -61,9 +66,9 @@ def stratified_line_sample(silver: DataFrame, fraction: float = SAMPLE_FRACTION,
 
     One rate for all strata gives a stratified sample with proportional
     allocation.  The same seed picks the same lines under any file layout;
-    repeats of a line are kept or left together.
+    repeats of a line are drawn one by one.
     """
-    return silver.filter(_drawn(fraction, seed)).select("row_id", "order_id", "region", "sales", "profit")
+    return _numbered(silver.select("row_id", "order_id", "region", "sales", "profit")).filter(_drawn(fraction, seed)).select("row_id", "order_id", "region", "sales", "profit")
 
 
 def sample_by_region(silver: DataFrame, fractions: dict[str | None, float], seed: int = 7) -> DataFrame:
@@ -72,7 +77,7 @@ def sample_by_region(silver: DataFrame, fractions: dict[str | None, float], seed
     for region, f in fractions.items():
         cond = F.col("region").isNull() if region is None else F.col("region") == region
         rate = F.when(cond, F.lit(float(f))).otherwise(rate)
-    return silver.filter(_drawn(rate, seed))
+    return _numbered(silver).filter(_drawn(rate, seed)).drop("_copy")
 
 
 # DuckDB statement over ``orders_cleaned``: exact heavy hitters at the default share.

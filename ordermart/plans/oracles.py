@@ -9,7 +9,7 @@ against an independent engine.  Reports whose result is not fixed exactly
 
 from __future__ import annotations
 
-from ordermart.operators import baskets, customers, history, merge, models, products, quality, revenue, sketches
+from ordermart.operators import baskets, customers, daily, history, merge, models, products, quality, revenue, sketches
 from ordermart.operators.clean import ORDERS_CLEANED_MODEL_SQL, cleaned_model_sql, with_views
 from ordermart.operators.dimensions import DIM_CUSTOMERS_SQL, DIM_GEOGRAPHY_SQL, DIM_PRODUCTS_SQL
 from ordermart.operators.facts import FACT_PROFITABILITY_SQL, FACT_SALES_SQL
@@ -128,6 +128,8 @@ def statements() -> dict[str, str]:
         "deduplicated_silver": over(DEDUPLICATED, "SELECT * FROM orders_cleaned"),
         "dim_customers_history": over(DEDUPLICATED + [("customer_history", history.CUSTOMER_HISTORY_SQL)], "SELECT * FROM customer_history"),
         "revenue_by_segment_then_and_now": over(DEDUPLICATED + [("customer_history", history.CUSTOMER_HISTORY_SQL)], history.REVENUE_BY_SEGMENT_THEN_AND_NOW_SQL),
+        "orders_awaiting_shipment": over(DEDUPLICATED, "SELECT * FROM (" + daily.ORDERS_AWAITING_SHIPMENT_SQL + ")"),
+        "unusual_revenue_days": over(DEDUPLICATED, "SELECT * FROM (" + daily.UNUSUAL_REVENUE_DAYS_SQL + ")"),
         "late_arrival_lines": over(DEDUPLICATED, merge.LATE_ARRIVAL_LINES_SQL),
         "upsert_silver_by_row_id": over(MERGED, "SELECT * FROM orders_cleaned"),
         "resend_change_report": merge.RESEND_CHANGE_REPORT_SQL,

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import baskets, customers, history, merge, models, products, revenue, sketches
+from ordermart.operators import baskets, customers, daily, history, lifetime, merge, models, products, revenue, sketches
 from ordermart.plans.gold import cleaned_lines, default_store
 from ordermart.session import cut_lineage
 from ordermart.sources.tables import read_input
@@ -214,6 +214,18 @@ def revenue_by_segment_then_and_now(spark: SparkSession, data_dir: str) -> DataF
     return history.revenue_by_segment_then_and_now(lines, history.customer_history(lines))
 
 
+def orders_awaiting_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.orders_awaiting_shipment(merge.deduplicated_silver(read_input(spark, data_dir, "order_lines_raw")))
+
+
+def unusual_revenue_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.unusual_revenue_days(merge.deduplicated_silver(read_input(spark, data_dir, "order_lines_raw")))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifetime.customer_lifetime_value(cleaned_lines(spark, data_dir))
+
+
 def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.late_arrival_lines(read_input(spark, data_dir, "order_lines_raw"))
 
