@@ -40,6 +40,8 @@ KEYED = 32
 RUN = 3
 #: Parts that linked sets have in common at least.
 EQUAL_PARTS = 5
+#: Bits of the table that tells most unwanted documents before their texts are moved; 8 MB at any size.
+FILTER_BITS = 1 << 26
 #: Set sizes beyond any text.
 LARGEST = 1 << 40
 #: Members of a list that one task pairs with the others at a time.
@@ -325,10 +327,21 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, hashes array<long>")
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``wanted``, and a few others, without moving any."""
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("bucket", F.bitmap_bucket_number(at)).join(F.broadcast(bits), "bucket")
+    return found.filter(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).select(*docs.columns)
+
+
 def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The stored (doc_id, hashes) of the documents whose doc_id is in ``wanted``."""
-    # The join has brought equal doc_ids together, so keeping one of them shuffles nothing.
-    rows = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = wanted.select("doc_id").distinct()
+    # The join brings equal doc_ids together, so keeping one of them shuffles nothing.
+    rows = likely_among(docs.select("doc_id", "text"), wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return stored(with_sets(rows, words), "sets")
 
 
