@@ -25,6 +25,11 @@ def default_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, warehouse_dir(spark))
 
 
+def private_store(spark: SparkSession) -> TableStore:
+    """A store of this run alone, so that a report never replaces published tables."""
+    return TableStore(spark, f"{warehouse_dir(spark)}/private/{uuid.uuid4().hex}")
+
+
 def cleaned_lines(spark: SparkSession, data_dir: str, profile: str = "model") -> DataFrame:
     """Silver rows (lazy) of the raw order lines in ``data_dir``."""
     return clean_orders(read_input(spark, data_dir, RAW_LINES), profile=profile)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.numeric import exact_sum
 from ordermart.operators import quality
-from ordermart.operators.dimensions import dim_customers, dim_products
+from ordermart.operators.dimensions import CUSTOMER_KEYS, PRODUCT_KEYS
 from ordermart.plans import refresh
-from ordermart.plans.gold import cleaned_lines, default_store, staged_silver
+from ordermart.plans.gold import cleaned_lines, default_store, private_store, staged_silver
 from ordermart.sources.export import infer_types, text_export
 from ordermart.sources.tables import read_input
 
@@ -111,8 +111,8 @@ def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product ids with more than one dimension row."""
-    silver = staged_silver(spark, data_dir)
-    return quality.unique_key_conflicts(dim_customers(silver), dim_products(silver))
+    lines = cleaned_lines(spark, data_dir)
+    return quality.unique_key_conflicts(lines.select(*CUSTOMER_KEYS).distinct(), lines.select(*PRODUCT_KEYS).distinct())
 
 
 def quarantine_failed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +124,8 @@ def quarantine_failed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and total revenue across silver and the gold tables."""
-    store = default_store(spark)
+    """Row counts and total revenue across silver and the gold tables built from it; published tables stay as they are."""
+    store = private_store(spark)
     silver = staged_silver(spark, data_dir)
     gold = refresh.build_gold(silver, store)
     measures = [

@@ -7,15 +7,13 @@ all others, by joins that spread over row_id and a normal write of both tables.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.numeric import exact_sum
 from ordermart.operators import gold_update, merge
 from ordermart.operators.dimensions import CUSTOMER_KEYS, GEOGRAPHY_KEYS, PRODUCT_KEYS, dim_customers, dim_geography, dim_products
-from ordermart.plans.gold import default_store
+from ordermart.plans.gold import private_store
 from ordermart.plans.refresh import PROFIT_COLUMNS, build_gold
 from ordermart.sources.tables import TableStore, read_input
 
@@ -25,11 +23,6 @@ SILVER = ("orders_merged", "silver")
 DIMENSIONS = {"dim_customers": (CUSTOMER_KEYS, dim_customers), "dim_products": (PRODUCT_KEYS, dim_products), "dim_geography": (GEOGRAPHY_KEYS, dim_geography)}
 
 
-def private_store(spark: SparkSession) -> TableStore:
-    """A store of this run alone, so that a report never replaces published tables."""
-    return TableStore(spark, f"{default_store(spark).root}/merges/{uuid.uuid4().hex}")
-
-
 def start_merging(store: TableStore, raw: DataFrame) -> DataFrame:
     """Write the distinct lines of an export and their silver; returns silver."""
     return store.replace(merge.silver_of_state(store.replace(merge.merge_state(raw), *LINES)), *SILVER)
