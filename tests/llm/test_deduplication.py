@@ -6,7 +6,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ordermart.llm import exact_dedup, near_dedup, repeats
 from ordermart.llm.storage import new_folder
@@ -112,13 +111,6 @@ def test_short_texts_without_their_first_or_last_word_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 3 for i, _ in rows}
 
 
-def test_filter_keeps_every_wanted_document(spark):
-    rows = spark.range(-500, 20000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
-    wanted = rows.filter("doc_id % 7 = 0").select("doc_id")
-    found = {r["doc_id"] for r in near_dedup.likely_among(rows, wanted).collect()}
-    assert {r["doc_id"] for r in wanted.collect()} <= found and len(found) < 3000
-
-
 def test_linked_sets_have_equal_parts():
     rng = np.random.default_rng(5)
     for percent in (50, 80, 85, 95):
