@@ -161,7 +161,7 @@ UNIQUE_TESTS = [("dim_customers", "customer_id"), ("dim_products", "product_id")
 
 
 def model_tests(tables: dict[str, DataFrame], margin_bound: float = 100.0) -> DataFrame:
-    """Run the sixteen model tests over ``tables`` (keyed by model name).
+    """Run the model tests over ``tables`` (keyed by model name).
 
     One aggregate per model counts its not-null failures (and, for
     orders_cleaned, the margin test); each unique test is a grouped count.
