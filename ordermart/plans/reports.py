@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import baskets, customers, daily, history, lifetime, merge, models, products, revenue, sketches
+from ordermart.operators import baskets, customers, daily, history, lifetime, merge, models, products, recommend, revenue, sketches
 from ordermart.plans.gold import cleaned_lines, default_store
 from ordermart.session import cut_lineage
 from ordermart.sources.tables import read_input
@@ -226,6 +226,10 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.customer_lifetime_value(cleaned_lines(spark, data_dir))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.product_recommendations(cleaned_lines(spark, data_dir))
+
+
 def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.late_arrival_lines(read_input(spark, data_dir, "order_lines_raw"))
 

@@ -155,6 +155,74 @@ def daily_revenue_watermark(lines: DataFrame, sink: str, checkpoint: str, latene
     )
 
 
+def silences(order_dates: DataFrame, usual_gaps: int = 3, from_date: int = 4) -> DataFrame:
+    """Every silence in ``order_dates`` (customer_id, dates): its last order date, the day of its alert, and the return.
+
+    From their ``from_date``-th order date on, customers fall silent once more
+    than ``usual_gaps`` times their mean gap so far has gone by.  Today is the
+    latest order date of anybody.
+    """
+    today = order_dates.agg(F.max(F.array_max("dates"))).first()[0]
+    dates = order_dates.select("customer_id", F.sort_array("dates").alias("dates"))
+    rows = dates.select("customer_id", F.col("dates")[0].alias("first"), "dates", F.posexplode("dates").alias("gaps", "last_order_date"))
+    rows = rows.filter(F.col("gaps") >= from_date - 1).withColumn("returned_on", F.get("dates", F.col("gaps") + 1))
+    # Whole days only: the first day past the limit is one more than the limit rounded down.
+    patience = F.floor(usual_gaps * F.datediff("last_order_date", "first") / F.col("gaps")).cast("int") + 1
+    rows = rows.withColumn("alert_date", F.date_add("last_order_date", patience))
+    return rows.filter(F.col("alert_date") <= F.coalesce("returned_on", F.lit(today))).select("customer_id", "last_order_date", "alert_date", "returned_on")
+
+
+def silent_customer_alerts(lines: DataFrame, store: TableStore, checkpoint: str, name: str = "silent_customer_alerts") -> StreamingQuery:
+    """Keep one alert for each silence of a regular customer while order lines arrive.
+
+    The state holds each customer's distinct order dates, at most one for each
+    day.  Every batch moves today forward and judges all customers anew, so an
+    alert needs no line of its customer, and a late line withdraws or
+    moves alerts that it disproves.  Dates change once a day; a trigger of
+    an hour or more suits a large shop.
+    """
+    ordered = clean_orders(lines).filter("customer_id is not null and order_date is not null")
+    dates = ordered.groupBy("customer_id").agg(F.collect_set("order_date").alias("dates"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = store.replace(batch, f"{name}_order_dates", "gold")
+        store.replace(silences(known), name, "gold")
+        for table in (f"{name}_order_dates", name):
+            store.drop_superseded(table, "gold")
+
+    return (
+        dates.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        .foreachBatch(write).trigger(availableNow=True).start()
+    )
+
+
+def visits(events: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Runs of one user's events with pauses of at most ``pause_minutes``; ``events`` may be a stream or a table.
+
+    Events without user or time are left out, and an event delivered again
+    counts once.  An event exactly at the end of a pause still joins the visit.
+    """
+    purchase = F.col("event_type") == "purchase"
+    runs = events.filter("user_id is not null and ts is not null").groupBy(
+        "user_id", F.session_window("ts", f"{pause_minutes} minutes").alias("visit"))
+    return runs.agg(
+        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.size(F.collect_set("event_id")).cast("long").alias("events"),
+        F.size(F.collect_set(F.when(purchase, F.col("event_id")))).cast("long").alias("purchases"), F.min(F.when(purchase, F.col("ts"))).alias("first_purchase_at"),
+    ).drop("visit")
+
+
+def shop_visits(events: DataFrame, store: TableStore, checkpoint: str, name: str = "shop_visits") -> StreamingQuery:
+    """Keep the visits table current as events arrive; a late event extends a visit or joins two.
+
+    Any event may still arrive, so visits stay in the state and each batch
+    replaces the table.
+    """
+    return (
+        visits(events).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+        .foreachBatch(_replace_each_batch(store, name, "gold")).trigger(availableNow=True).start()
+    )
+
+
 def silver_rows(spark: SparkSession, sink: str) -> DataFrame:
     """The committed rows of a streaming file sink, without loaded_at."""
     df = spark.read.parquet(sink)
