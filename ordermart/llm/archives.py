@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import uuid
 import zlib
@@ -24,11 +25,13 @@ from ordermart.llm.storage import new_folder, stored
 
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+END = b"\r\n\r\n"
 NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_BYTES = 256 << 20
 BLOCK = 1 << 20
+log = logging.getLogger(__name__)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -56,10 +59,10 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 class Window:
-    """A file of which only the part in use is in memory."""
+    """A file of which only the part in use is in memory; both ends of the part move without copying the rest."""
 
     def __init__(self, file):
-        self.file, self.data, self.start, self.ended = file, b"", 0, False
+        self.file, self.data, self.start, self.ended = file, bytearray(), 0, False
 
     def more(self) -> bool:
         block = b"" if self.ended else self.file.read(BLOCK)
@@ -72,8 +75,22 @@ class Window:
             pass
         return len(self.data) >= n
 
+    def has(self, mark: bytes, at: int) -> bool:
+        """Whether ``mark`` stands at ``at``, which may lie far beyond the part in memory."""
+        if at + len(mark) <= len(self.data):
+            return self.data.startswith(mark, at)
+        here = self.file.tell()
+        self.file.seek(0, 2)
+        inside = self.start + at + len(mark) <= self.file.tell()
+        if inside:
+            self.file.seek(self.start + at)
+            inside = self.file.read(len(mark)) == mark
+        self.file.seek(here)
+        return inside
+
     def skip(self, n: int) -> None:
-        self.data, self.start = self.data[n:], self.start + n
+        del self.data[:n]
+        self.start += n
 
 
 def unpack_member(window: Window) -> tuple[bytes, int]:
@@ -88,10 +105,10 @@ def unpack_member(window: Window) -> tuple[bytes, int]:
             raise ValueError("truncated member")
 
 
-def parse(data: bytes) -> tuple[dict[str, str], int, int]:
+def parse(data: bytes | bytearray) -> tuple[dict[str, str], int, int]:
     """Headers of the record that ``data`` begins with, and where its block starts and ends."""
-    end = data.find(b"\r\n\r\n")
-    if not data.startswith(VERSION) or end < 0:
+    end = data.find(END, 0, BLOCK) if data.startswith(VERSION) else -1
+    if end < 0:
         raise ValueError("no record head")
     lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
@@ -121,17 +138,18 @@ def salvage(file) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str
             if window.need(3) and window.data.startswith(GZIP):
                 content, length = unpack_member(window)
                 head, a, b = parse(content)
-                if content[b : b + 4] != b"\r\n\r\n" or len(content) != b + 4:
+                if content[b : b + 4] != END or len(content) != b + 4:
                     raise ValueError("wrong length")
                 payload = checked(head, content[a:b])
             else:
-                while b"\r\n\r\n" not in window.data and window.data.startswith(VERSION[: len(window.data)]) and len(window.data) < BLOCK and window.more():
+                while window.data.startswith(VERSION[: len(window.data)]) and window.data.find(END, 0, BLOCK) < 0 and len(window.data) < BLOCK and window.more():
                     pass
                 head, a, b = parse(window.data)
                 length = b + 4
-                if not window.need(length) or window.data[b:length] != b"\r\n\r\n":
+                # A damaged length rarely points to the end of a record, so it is found out before anything is read up to there.
+                if not window.has(END, b) or not window.need(length):
                     raise ValueError("wrong length")
-                payload = checked(head, window.data[a:b])
+                payload = checked(head, bytes(window.data[a:b]))
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, fault = window.start, str(error)
@@ -196,7 +214,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for path in (p.as_py() for batch in batches for p in batch.column("path")):
             system, name = open_folder(path)
             rows, size = [], 0
-            with system.open_input_stream(name, compression=None) as file:
+            with system.open_input_file(name) as file:
                 for offset, length, head, payload, fault in salvage(file):
                     rows.append((path, offset, length, None if head is None else list(head.items()), payload, fault))
                     size += len(payload)
@@ -209,10 +227,27 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.repartition("path").mapInArrow(read, "path string, offset long, length long, headers map<string,string>, payload binary, fault string")
 
 
+def records_and_gaps(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sound records (path, offset, length, headers) and the gaps between them (path, offset, length, fault).
+
+    Both come from one pass over the archives, whose findings stay in the
+    shared folder; damaged bytes can be looked up there and repaired.
+    """
+    found = stored(read_archives(archives).drop("payload"), "archive-records")
+    return found.filter("fault is null").drop("fault"), found.filter("fault is not null").drop("headers")
+
+
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every page in archives, read them back, and list what each record says of its page."""
+    """Store every page in archives, read them back, and list what each record says of its page.
+
+    A missing html counts as empty; an empty table gives no rows.  Gaps are
+    logged with their number, bytes and the files that list them.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    found = read_archives(write_archives(pages, new_folder(spark, "warc"))).filter("fault is null")
+    found, gaps = records_and_gaps(write_archives(pages, new_folder(spark, "warc")))
+    lost = gaps.agg(F.count("*").alias("n"), F.sum("length").alias("bytes")).first()
+    if lost["n"]:
+        log.warning("%d gaps of %d bytes in the archives, listed in %s", lost["n"], lost["bytes"], gaps.inputFiles()[0].rpartition("/")[0])
 
     def number(name: str) -> F.Column:
         return F.nullif(F.regexp_extract(F.col("headers")[name], "([0-9-]+)>$", 1), F.lit("")).cast("long")
