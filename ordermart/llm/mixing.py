@@ -3,16 +3,17 @@
 Each source is cut into blocks of equal size.  As in proportionate-fair (Pfair)
 scheduling, block j of a source with weight w may not start before slot
 floor(j / w) and must be placed by slot ceil((j + 1) / w); the released block
-with the earliest deadline takes the next slot.  With weights that are
-multiples of 1 / cycle, the schedule repeats after ``cycle`` slots, so one
-cycle is worked out and every block finds its slot by arithmetic.
+with the earliest deadline takes the next slot.  The schedule repeats once every
+source has had a whole number of blocks, so one such cycle is worked out and
+every block finds its slot by arithmetic.  Weights without a short common cycle
+are replaced by the nearest ones that have one.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,24 +21,34 @@ from ordermart.llm.ranking import numbered
 from ordermart.llm.storage import whole_row
 
 BLOCK_ROWS = 16
-CYCLE = 1000
+#: Slots in a cycle at most.
+CYCLE = 50_000
 TEMPER = 0.5
 
 
-def whole_shares(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Blocks of each source in one cycle: weights in units of 1 / cycle, by largest remainder, at least one."""
-    total = sum(weights.values())
-    exact = {s: max(w / total * cycle, 1.0) for s, w in weights.items()}
-    scale = cycle / sum(exact.values())
-    exact = {s: max(x * scale, 1.0) for s, x in exact.items()}
-    shares = {s: math.floor(x) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    spare = cycle - sum(shares.values())
-    for k in range(spare):
-        shares[order[k % len(order)]] += 1
-    for _ in range(-spare):
-        shares[max(shares, key=lambda s: (shares[s], s))] -= 1
-    return shares
+def whole_shares(weights: dict[str, float], longest: int) -> dict[str, int]:
+    """Blocks of each source in one cycle: the length up to ``longest`` at which whole blocks meet the weights best.
+
+    A third is met exactly by cycles of three.  A source too small for one
+    block in the longest cycle gets one all the same.
+    """
+    names = sorted(weights)
+    exact = np.array([weights[s] for s in names], dtype=float)
+    exact = exact / exact.sum()
+    best, error = None, np.inf
+    step = max(1, 1_000_000 // len(names))
+    for start in range(len(names), longest + 1, step):
+        lengths = np.arange(start, min(start + step, longest + 1))[:, None]
+        blocks = np.rint(lengths * exact)
+        off = np.abs(blocks / lengths - exact).max(axis=1)
+        off[(blocks.sum(axis=1) != lengths[:, 0]) | (blocks.min(axis=1) < 1)] = np.inf
+        # Rounding noise must not make a longer cycle win over an equally good shorter one.
+        k = int(np.argmax(off <= off.min() + 1e-15))
+        if off[k] < error - 1e-15:
+            best, error = blocks[k], off[k]
+    if best is None:
+        best = np.maximum(np.rint(longest * exact), 1)
+    return {s: int(n) for s, n in zip(names, best)}
 
 
 def cycle_slots(shares: dict[str, int]) -> list[tuple[str, int, int]]:
@@ -71,12 +82,13 @@ def mix(docs: DataFrame, weights: dict[str, float], block_rows: int = BLOCK_ROWS
     ``weights`` names the sources (a null source is ""); rows of sources that
     it doesn't name join the source with the smallest weight, so none is left
     out.  While all sources last, each is less than one block away from its
-    share of every prefix.  A source that runs out leaves its slots empty and
+    share of every prefix, apart from a few millionths where the weights have no
+    short common cycle.  A source that runs out leaves its slots empty and
     the others keep their proportions.  Within a source, documents are
     shuffled by hash.  The weights are configuration, one entry for each
     source, and pass through the driver; documents never do.
     """
-    shares = whole_shares(weights or {"": 1.0}, max(cycle, 10 * len(weights)))
+    shares = whole_shares(weights or {"": 1.0}, max(cycle, len(weights)))
     length = sum(shares.values())
     slots = docs.sparkSession.createDataFrame([(s, j, slot) for s, j, slot in cycle_slots(shares)], "source string, turn long, slot_in_cycle long")
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])

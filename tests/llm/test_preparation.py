@@ -110,6 +110,19 @@ def test_mix_stays_within_a_block_of_its_targets(spark):
     assert mixing.in_mixed_order(docs.limit(0)).count() == 0
 
 
+def test_uneven_weights_stay_within_a_block_over_many_cycles():
+    for weights in ({"a": 1, "b": 1, "c": 1}, {"a": 2**0.5, "b": 3**0.5, "c": 1}, {"a": 0.377, "b": 0.0123, "c": 0.6107}, {"a": 5.0}):
+        shares = mixing.whole_shares(weights, mixing.CYCLE)
+        cycle = [s for s, _, _ in mixing.cycle_slots(shares)]
+        seen, total = Counter(), sum(weights.values())
+        for t in range(100_000):
+            seen[cycle[t % len(cycle)]] += 1
+            assert all(abs(seen[s] - w / total * (t + 1)) < 1.01 for s, w in weights.items()), (t, weights)
+    many = {str(i): float(i**3 + 1) for i in range(300)}
+    shares = mixing.whole_shares(many, 1000)
+    assert min(shares.values()) == 1 and len(mixing.cycle_slots(shares)) == sum(shares.values())
+
+
 def test_encoded_corpus_keeps_the_mixed_order(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "ab"[i % 5 == 0]) for i in range(2000)], "doc_id long, text string, source string")
     wanted = [r["doc_id"] for r in mixing.mix(docs, mixing.tempered_weights(docs)).orderBy("place").select("row.doc_id").collect()]
