@@ -224,7 +224,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return archives.repartition("path").mapInArrow(read, "path string, offset long, length long, headers map<string,string>, payload binary, fault string")
+    # The list of paths is tiny next to the files; a set number of tasks keeps Spark from joining them into one.
+    return archives.repartition(max(archives.count(), 1)).mapInArrow(read, "path string, offset long, length long, headers map<string,string>, payload binary, fault string")
 
 
 def records_and_gaps(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
