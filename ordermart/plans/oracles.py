@@ -9,7 +9,7 @@ against an independent engine.  Reports whose result is not fixed exactly
 
 from __future__ import annotations
 
-from ordermart.operators import baskets, customers, daily, history, merge, models, products, quality, revenue, sketches
+from ordermart.operators import baskets, customers, daily, drift, drivers, erasure, history, merge, models, products, quality, revenue, sketches
 from ordermart.operators.clean import ORDERS_CLEANED_MODEL_SQL, cleaned_model_sql, with_views
 from ordermart.operators.dimensions import DIM_CUSTOMERS_SQL, DIM_GEOGRAPHY_SQL, DIM_PRODUCTS_SQL
 from ordermart.operators.facts import FACT_PROFITABILITY_SQL, FACT_SALES_SQL
@@ -69,6 +69,17 @@ WHERE (SELECT bool_and(passed) FROM raw_checks) AND (SELECT bool_and(passed) FRO
 """, raw_checks
 
 
+def _erasure_sql() -> str:
+    tables = [("staging_raw_data", "erased_lines", True, None), ("orders_cleaned", "orders_cleaned", True, "profit"), ("dim_customers", "dim_customers", True, "lifetime_profit"),
+              ("dim_products", "dim_products", False, "total_profit_generated"), ("dim_geography", "dim_geography", False, "total_profit"),
+              ("fact_sales", "fact_sales", True, "profit"), ("fact_profitability", "fact_profitability", False, "total_profit")]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, {'count(DISTINCT customer_id)' if ids else 'NULL'} AS customers, "
+        f"{f'round(sum({profit}), 2)' if profit else 'NULL'} AS total_profit FROM {rel}"
+        for name, rel, ids, profit in tables
+    )
+
+
 def statements() -> dict[str, str]:
     gold_with_stage = GOLD + [("stg_orders", "SELECT * FROM order_lines_raw")]
     refresh_sql, raw_checks = _full_refresh_sql()
@@ -130,6 +141,9 @@ def statements() -> dict[str, str]:
         "revenue_by_segment_then_and_now": over(DEDUPLICATED + [("customer_history", history.CUSTOMER_HISTORY_SQL)], history.REVENUE_BY_SEGMENT_THEN_AND_NOW_SQL),
         "orders_awaiting_shipment": over(DEDUPLICATED, "SELECT * FROM (" + daily.ORDERS_AWAITING_SHIPMENT_SQL + ")"),
         "unusual_revenue_days": over(DEDUPLICATED, "SELECT * FROM (" + daily.UNUSUAL_REVENUE_DAYS_SQL + ")"),
+        "customer_data_erasure": over([("erased_lines", erasure.ERASED_LINES_SQL), ("orders_cleaned", cleaned_model_sql("erased_lines"))] + GOLD[1:], _erasure_sql()),
+        "revenue_change_drivers": over(DEDUPLICATED, "SELECT * FROM (" + drivers.REVENUE_CHANGE_DRIVERS_SQL + ")"),
+        "export_drift_report": drift.EXPORT_DRIFT_SQL,
         "late_arrival_lines": over(DEDUPLICATED, merge.LATE_ARRIVAL_LINES_SQL),
         "upsert_silver_by_row_id": over(MERGED, "SELECT * FROM orders_cleaned"),
         "resend_change_report": merge.RESEND_CHANGE_REPORT_SQL,

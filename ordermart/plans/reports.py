@@ -14,9 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators import baskets, customers, daily, history, lifetime, merge, models, products, recommend, revenue, sketches
+from ordermart.operators import baskets, customers, daily, drift, drivers, duplicates, history, lifetime, merge, models, products, recommend, revenue, sketches
 from ordermart.plans.gold import cleaned_lines, default_store
 from ordermart.session import cut_lineage
+from ordermart.sources.export import text_export
 from ordermart.sources.tables import read_input
 
 RESEND = "order_lines_resend"
@@ -230,6 +231,19 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.product_recommendations(cleaned_lines(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.revenue_change_drivers(merge.deduplicated_silver(read_input(spark, data_dir, "order_lines_raw")))
+
+
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the day's export with the raw lines loaded before it."""
+    return drift.export_drift(read_input(spark, data_dir, "order_lines_raw"), text_export(read_input(spark, data_dir, "order_export")))
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicates.duplicate_customers(cleaned_lines(spark, data_dir))
+
+
 def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.late_arrival_lines(read_input(spark, data_dir, "order_lines_raw"))
 

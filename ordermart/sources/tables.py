@@ -112,9 +112,15 @@ class CatalogTables:
         self.root = root.rstrip("/")
 
     def replace(self, df: DataFrame, name: str, namespace: str = "gold") -> DataFrame:
-        """Overwrite ``namespace.name`` with ``df``, which must not read that table, and return it."""
+        """Overwrite ``namespace.name`` with ``df``, which must not read that table, and return it.
+
+        A table that exists stays in its folder, so no copy is left elsewhere.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-        df.write.mode("overwrite").option("path", f"{self.root}/{namespace}/{name}").saveAsTable(f"{namespace}.{name}")
+        path = f"{self.root}/{namespace}/{name}"
+        if self.spark.catalog.tableExists(f"{namespace}.{name}"):
+            path = self.spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{name}").filter("col_name = 'Location'").first()["data_type"]
+        df.write.mode("overwrite").option("path", path).saveAsTable(f"{namespace}.{name}")
         return self.spark.table(f"{namespace}.{name}")
 
     def view(self, name: str, of: str, namespace: str) -> DataFrame:
