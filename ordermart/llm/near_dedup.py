@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import component_ids
@@ -265,10 +265,9 @@ def rarest_shingles(sets: DataFrame, sized: DataFrame, percent: int) -> DataFram
     Rare ones come first, and those of a single document, which link nobody,
     are left out.  ``rest`` counts the values from that one on.
     """
-    # One shuffle serves both the counting and the join.
-    each = sets.select("doc_id", F.explode("hashes").alias("key")).repartition("key")
-    counts = each.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    lists = each.join(counts, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
+    # A window counts and keeps the rows in one shuffle; a shingle in very many documents spills to disk.
+    each = sets.select("doc_id", F.explode("hashes").alias("key")).withColumn("n", F.count("*").over(Window.partitionBy("key")))
+    lists = each.filter("n > 1").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
     rows = lists.join(sized, "doc_id").withColumn("alone", F.col("size") - F.size("common"))
     first = F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100) + 1
     rows = rows.withColumn("common", F.slice("common", F.lit(1), F.greatest(first - F.col("alone"), F.lit(0)).cast("int")))
@@ -325,27 +324,35 @@ def with_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, hashes array<long>")
 
 
-def sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The stored (doc_id, hashes) of the documents whose doc_id is in ``wanted``."""
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored (doc_id, text) of the documents whose doc_id is in ``wanted``."""
     # The join has brought equal doc_ids together, so keeping one of them shuffles nothing.
     rows = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return stored(with_sets(rows, words), "sets")
+    return stored(rows, "texts")
 
 
-def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The edges (a, b) among ``pairs`` whose full sets reach the threshold."""
-    both = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("head"), F.col("hashes").alias("head_hashes")), "head")
+def linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The edges (a, b) among ``pairs`` whose full sets reach the threshold.
+
+    Texts are shorter than the hashes of their shingles, so they are what moves.
+    """
+    # Texts that head no pair stay where they are.
+    heads = texts.withColumnsRenamed({"doc_id": "head", "text": "head_text"}).join(pairs.select("head").distinct(), "head", "left_semi")
+    both = pairs.join(texts, "doc_id").join(heads, "head")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # One head meets many documents; its set is made once for them.
+            _, first, which = np.unique(batch.column("head").to_numpy(), return_index=True, return_inverse=True)
+            head_sets = list(shingle_sets(batch.column("head_text").take(pa.array(first)), words))
             near = []
-            for one, two in zip(batch.column("hashes"), batch.column("head_hashes")):
-                a, b = one.values.to_numpy(), two.values.to_numpy()
+            for a, k in zip(shingle_sets(batch.column("text"), words), which.tolist()):
+                b = head_sets[k]
                 shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
                 near.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("head")], ["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    return stored(both.select("doc_id", "head", "hashes", "head_hashes").mapInArrow(decide, "a long, b long"), "found-links")
+    return stored(both.select("doc_id", "head", "text", "head_text").mapInArrow(decide, "a long, b long"), "found-links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -366,13 +373,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = stored(shared_keys(able.select("doc_id", F.explode(run_keys("sketch")).alias("key"))), "shared-keys")
     popular = stored(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "popular")
     pairs = stored(judged(pairs_with_heads(shared, popular), classes, percent), "pairs")
-    links = linked(sets_of(docs, pairs.select("doc_id").union(pairs.select("head")), words), pairs, percent)
+    links = linked(texts_of(docs, pairs.select("doc_id").union(pairs.select("head"))), pairs, words, percent)
     heads = stored(component_ids(links), "components")
     open_docs = stored(undecided(shared_parts(part_keys(docs, words, percent)), able, heads), "undecided")
-    sets = sets_of(docs, open_docs, words)
-    rows = stored(rarest_shingles(sets, open_docs, percent), "rare-shingles")
+    texts = texts_of(docs, open_docs)
+    rows = stored(rarest_shingles(with_sets(texts, words), open_docs, percent), "rare-shingles")
     rest = stored(within_bounds(unconnected_pairs(rows, percent), able, percent), "pairs")
-    more = linked(sets, rest, percent)
+    more = linked(texts, rest, words, percent)
     if not more.isEmpty():
         heads = stored(component_ids(links.union(more)), "components")
     members = classes.select("size", "sum_a", "sum_b", F.col("doc_id").alias("node")).join(heads, "node", "left")
