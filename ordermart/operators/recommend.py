@@ -18,6 +18,8 @@ from ordermart.session import cut_lineage
 PER_CUSTOMER = 10
 #: Purchases of an average customer that are added to everybody's own.
 PRIOR_PURCHASES = 5.0
+#: Best-sellers of each sub-category that every task gets; only customers who own most of them need others.
+FRONT_PLACES = 200
 
 
 def best_sellers(bought: DataFrame) -> DataFrame:
@@ -78,8 +80,11 @@ def product_recommendations(lines: DataFrame, per_customer: int = PER_CUSTOMER)
         F.coalesce(F.lag("place").over(in_order), F.lit(0)).alias("last"), (F.row_number().over(in_order) - 1).alias("taken"))
     left = per_customer - (F.col("last") - F.col("taken"))
     gaps = gaps.filter((left > 0) & (F.col("place") > F.col("last") + 1))
-    free = gaps.select("customer_id", "sub_category", "chance", F.explode(F.sequence(F.col("last") + 1, F.least(F.col("place") - 1, F.col("last") + left))).alias("place"))
-    scored = free.join(products, ["sub_category", "place"]).withColumn("score", F.round(F.col("chance") * F.col("share"), 9))
+    # A customer's few gaps move to one place; the many products in them are scored and ranked there.
+    free = gaps.repartition("customer_id").select("customer_id", "sub_category", "chance", F.explode(F.sequence(F.col("last") + 1, F.least(F.col("place") - 1, F.col("last") + left))).alias("place"))
+    front = free.filter(F.col("place") <= FRONT_PLACES).join(F.broadcast(products.filter(F.col("place") <= FRONT_PLACES)), ["sub_category", "place"])
+    further = free.filter(F.col("place") > FRONT_PLACES).join(products, ["sub_category", "place"])
+    scored = front.unionByName(further).withColumn("score", F.round(F.col("chance") * F.col("share"), 9))
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
     return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= per_customer).select(
         "customer_id", F.col("rank").cast("long").alias("rank"), "product_id", "sub_category", "buyers", "score")

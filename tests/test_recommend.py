@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+from ordermart.operators import recommend
 from ordermart.operators.recommend import PRIOR_PURCHASES, product_recommendations
 
 SCHEMA = "customer_id string, product_id string, sub_category string"
@@ -51,6 +52,16 @@ def test_matches_plain_python(spark):
     assert product_recommendations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_customers_who_own_the_best_sellers_get_the_next_ones(spark, monkeypatch):
+    # Invented purchases; with two places in front, most recommendations come from further back.
+    rng = random.Random(5)
+    rows = [(f"c{rng.randrange(12)}", f"p{i:02}", f"s{i % 3}") for i in rng.choices(range(30), [1 / (i + 1) for i in range(30)], k=150)]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    usual = sorted(tuple(r) for r in product_recommendations(lines, 6).collect())
+    monkeypatch.setattr(recommend, "FRONT_PLACES", 2)
+    assert usual and sorted(tuple(r) for r in product_recommendations(lines, 6).collect()) == usual
+
+
 def test_finds_later_purchases_that_best_sellers_miss(spark):
     # Gardeners and cooks buy from two sub-categories each; cooks are fewer, so best-sellers serve gardeners.
     rng = random.Random(8)
