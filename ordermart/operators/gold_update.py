@@ -75,9 +75,15 @@ def updated_profitability(stored: DataFrame, sales: DataFrame, groups: DataFrame
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: how many rows were added and removed, all columns compared and repeats counted."""
-    both = before.select("*", F.lit(-1).alias("_n")).unionByName(after.select("*", F.lit(1).alias("_n")))
-    change = both.groupBy(*before.columns).agg(F.sum("_n").alias("_n"))
+    """One row: how many rows were added and removed, all columns compared and repeats counted.
+
+    Rows are equal if 128 bits of hashes over all their columns are, so whole rows never move.
+    """
+    # Hashes skip nulls, so each column also says whether it is null.
+    values = [v for c in before.columns for v in (F.col(c), F.col(c).isNull())]
+    row = [F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *values).alias("_b")]
+    both = before.select(*row, F.lit(-1).alias("_n")).union(after.select(*row, F.lit(1).alias("_n")))
+    change = both.groupBy("_a", "_b").agg(F.sum("_n").alias("_n"))
     return change.agg(
         F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)).cast("long").alias("rows_added"),
         F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0)).cast("long").alias("rows_removed"),

@@ -112,6 +112,15 @@ def test_merges_store_export_times_of_re_exported_lines_only(spark, tmp_path):
     assert sorted((r["row_id"], r["exported_at"]) for r in store.read(*merging.LINES).collect()) == [("30", T1), ("4", T2), ("5", T2)]
 
 
+def test_row_changes_move_hashes_instead_of_rows(spark):
+    before = spark.createDataFrame([("a", None), ("b", "b")], "x string, y string")
+    after = spark.createDataFrame([(None, "a"), ("b", "b")], "x string, y string")
+    changes = row_changes(before, after)
+    assert [tuple(r) for r in changes.collect()] == [(1, 1)]
+    exchanges = [text for text in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in text]
+    assert exchanges and not any("(x#" in text or " y#" in text for text in exchanges)
+
+
 def test_row_changes_count_repeats_and_equal_nulls(spark):
     before = spark.createDataFrame([(1, None), (1, None), (2, "b")], "a int, b string")
     after = spark.createDataFrame([(1, None), (1, None), (1, None), (3, "b")], "a int, b string")
