@@ -63,7 +63,9 @@ def _capitalise_pieces(col: Column, boundary_class: str) -> Column:
     # initcap then title-cases the first character and lower-cases the rest
     # (a leading sharp s becomes "Ss", as title casing defines it).
     pieces = F.split(col, f"(?<={boundary_class})", -1)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    capitalised = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    # Most values are plain words between spaces, for which initcap alone does the same much faster.
+    return F.when(col.rlike("^[A-Za-z ]*$"), F.initcap(col)).otherwise(capitalised)
 
 
 def initcap_delimited(col: Column) -> Column:
