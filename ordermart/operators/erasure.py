@@ -18,14 +18,19 @@ def without_inactive_customers(raw: DataFrame, days: int = INACTIVE_DAYS) -> Dat
     Age counts back from the latest order of all lines.  Ids that differ in
     case or padding are one customer.  Customers without any order date stay,
     and so do all lines and their amounts; a second run changes nothing.
+
+    A customer with a later line is active, so only lines past the limit or
+    without a date are looked up; the others stay where they are.
     """
     ordered = parse_date_mdy(F.col("order_date"), "order_date")
     customer = F.lower(trim_text(F.col("customer_id")))
     latest = raw.agg(F.max(ordered)).scalar()
     last = raw.filter("customer_id is not null").groupBy(customer.alias("_customer")).agg(F.max(ordered).alias("_last"))
     left = last.filter(F.datediff(latest, F.col("_last")) > days).select("_customer")
-    marked = raw.join(left, customer == F.col("_customer"), "left")
-    return marked.select(*[F.when(F.col("_customer").isNull(), F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c) for c in raw.columns])
+    doubtful = F.col("customer_id").isNotNull() & F.coalesce(F.datediff(latest, ordered) > days, F.lit(True))
+    marked = raw.filter(doubtful).join(left, customer == F.col("_customer"), "left")
+    erased = marked.select(*[F.when(F.col("_customer").isNull(), F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c) for c in raw.columns])
+    return raw.filter(~doubtful).union(erased)
 
 
 # DuckDB statement over ``order_lines_raw`` returning the lines after the erasure.

@@ -36,6 +36,30 @@ def fact_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) ->
     return joined.select(*FACT_SALES_COLUMNS)
 
 
+def _by_order(silver: DataFrame, key: str, found: DataFrame, name: str) -> DataFrame:
+    """For each order a map ``name`` from the values of ``key`` on its lines to what ``found`` (key, value) has for them."""
+    keys = silver.select("order_id", key).filter(F.col(key).isNotNull()).distinct()
+    return keys.join(found, key).groupBy("order_id").agg(F.map_from_entries(F.collect_list(F.struct(key, "value"))).alias(name))
+
+
+def stored_fact_sales(silver: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of :func:`fact_sales` for a stored silver table, whose lines all have an order_id.
+
+    The table is read once for each dimension.  Only ids move to the
+    dimensions; what they find there is gathered for each order, which has few
+    lines.  Whole lines move to their order at most, and not at all if the
+    table is bucketed by order.
+    """
+    totals = customers.filter("customer_id is not null").groupBy("customer_id").agg(
+        F.collect_list(F.struct(F.col("total_orders").alias("customer_total_orders"))).alias("value"))
+    repeats = products.filter("product_id is not null").groupBy("product_id").agg(F.count("*").cast("int").alias("value")).filter("value > 1")
+    joined = silver.join(_by_order(silver, "customer_id", totals, "_totals"), "order_id", "left")
+    joined = joined.join(_by_order(silver, "product_id", repeats, "_repeats"), "order_id", "left")
+    times = F.coalesce(F.try_element_at("_repeats", "product_id"), F.lit(1))
+    lines = joined.withColumn("_time", F.explode(F.array_repeat(F.lit(True), times)))
+    return lines.select("*", F.inline_outer(F.try_element_at("_totals", "customer_id"))).select(*FACT_SALES_COLUMNS)
+
+
 def fact_profitability(sales: DataFrame) -> DataFrame:
     """Dashboard aggregate by year, month, region, category, sub-category, segment and speed."""
     return with_running_revenue(profitability_groups(sales))

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 from ordermart.functions.numeric import exact_sum
 from ordermart.operators.clean import clean_orders, conform_to_silver
 from ordermart.operators.dimensions import dim_customers, dim_geography, dim_products
-from ordermart.operators.facts import fact_profitability, fact_sales
+from ordermart.operators.facts import fact_profitability, fact_sales, stored_fact_sales
 from ordermart.operators.quality import MIN_ROWS, clean_checks, enforce, model_tests, raw_checks
 from ordermart.schemas import SILVER_COLUMNS
 from ordermart.sources.export import read_export_csv, text_export
@@ -86,7 +86,7 @@ def build_gold(silver: DataFrame, store: TableStore) -> dict[str, DataFrame]:
         "dim_products": store.replace(dim_products(silver), "dim_products"),
         "dim_geography": store.replace(dim_geography(silver), "dim_geography"),
     }
-    out["fact_sales"] = store.replace(fact_sales(silver, out["dim_customers"], out["dim_products"]), "fact_sales")
+    out["fact_sales"] = store.replace(stored_fact_sales(silver, out["dim_customers"], out["dim_products"]), "fact_sales")
     out["fact_profitability"] = store.replace(fact_profitability(out["fact_sales"]), "fact_profitability")
     return out
 

@@ -105,6 +105,9 @@ class CatalogTables:
 
     Use it where readers wait for the refresh to end; a :class:`TableStore`
     keeps the previous contents readable while a table is written.
+
+    Cleaned lines and facts are bucketed by order, so that counts of distinct
+    orders and joins by order don't move them again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -120,7 +123,11 @@ class CatalogTables:
         path = f"{self.root}/{namespace}/{name}"
         if self.spark.catalog.tableExists(f"{namespace}.{name}"):
             path = self.spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{name}").filter("col_name = 'Location'").first()["data_type"]
-        df.write.mode("overwrite").option("path", path).saveAsTable(f"{namespace}.{name}")
+        writer = df.write
+        if namespace != "bronze" and "order_id" in df.columns:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = df.repartition("order_id").write.bucketBy(buckets, "order_id")
+        writer.mode("overwrite").option("path", path).saveAsTable(f"{namespace}.{name}")
         return self.spark.table(f"{namespace}.{name}")
 
     def view(self, name: str, of: str, namespace: str) -> DataFrame:

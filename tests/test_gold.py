@@ -1,10 +1,11 @@
 from ordermart.operators.clean import ORDERS_CLEANED_MODEL_SQL, clean_orders, over_cleaned_lines, silver_content, with_views
 from ordermart.operators.dimensions import DIM_CUSTOMERS_SQL, DIM_GEOGRAPHY_SQL, DIM_PRODUCTS_SQL, dim_customers, dim_geography, dim_products
-from ordermart.operators.facts import FACT_PROFITABILITY_SQL, FACT_SALES_SQL, fact_profitability, fact_sales
+from ordermart.operators.facts import FACT_PROFITABILITY_SQL, FACT_SALES_SQL, fact_profitability, fact_sales, stored_fact_sales
 from ordermart.plans import gold
 from ordermart.sources.tables import read_input
 
 from .compare import assert_same_rows, duck
+from .rows import line, raw_frame
 
 
 def test_clean_model_matches_sql(spark, data_dir):
@@ -34,6 +35,17 @@ def test_facts_match_sql(spark, data_dir):
     assert_same_rows(fact_profitability(sales), con.execute(with_views(FACT_PROFITABILITY_SQL, views)).df())
 
 
+def test_stored_lines_give_the_same_facts(spark):
+    # Invented lines: ids with several names, ids missing in part, and orders of several customers.
+    lines = [line(row_id=str(i), order_id=f"A-{i % 9}", customer_id=None if i % 5 == 0 else f"C-{i % 4}", customer_name=f"N {i % 3}",
+                  product_id=None if i % 7 == 0 else f"P-{i % 6}", product_name=f"Desk {i % 4}") for i in range(60)]
+    silver = silver_content(clean_orders(raw_frame(spark, lines + lines[:3])))
+    known = dim_customers(silver).filter("customer_id is null or customer_id != 'C-3'"), dim_products(silver).filter("product_id is null or product_id != 'P-2'")
+    want, got = fact_sales(silver, *known), stored_fact_sales(silver, *known)
+    assert got.columns == want.columns and want.count() > 100
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_published_tables_read_back(spark, small_dir):
     got = gold.publish_fact_profitability(spark, small_dir)
     store = gold.default_store(spark)

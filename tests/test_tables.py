@@ -43,3 +43,11 @@ def test_catalog_tables_are_overwritten_and_read_by_layer(spark, tmp_path):
     assert spark.sql("SELECT count(*) FROM silver.shown_lines").first()[0] == 5
     files = [f for f in os.listdir(tmp_path / "marts" / "silver" / "kept_lines") if f.endswith(".parquet")]
     assert sum(spark.read.parquet(str(tmp_path / "marts" / "silver" / "kept_lines" / f)).count() for f in files) == 5
+
+
+def test_catalog_tables_count_by_order_without_moving_lines(spark, tmp_path):
+    tables = CatalogTables(spark, str(tmp_path / "marts"))
+    lines = tables.replace(spark.range(90).selectExpr("concat('A-', id % 30) as order_id", "id % 7 as customer"), "bucketed_lines", "silver")
+    counts = lines.groupBy("customer", "order_id").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.agg({"count": "sum"}).first()[0] == 90
