@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.llm import exact_dedup, near_dedup, repeats
 from ordermart.llm.storage import new_folder
@@ -124,6 +125,32 @@ def test_linked_sets_have_equal_parts():
                 assert len(np.intersect1d(parts.keys(one), parts.keys(two))) >= near_dedup.EQUAL_PARTS, (percent, len(one), len(two))
 
 
+def test_few_unwanted_rows_pass_before_a_join_and_none_moves(spark):
+    rows = spark.range(0, 60000, 1, 4).select((F.col("id") * 7 - 9000).alias("doc_id"), F.lit("text").alias("text"))
+    wanted = rows.filter("doc_id % 10 = 0").select("doc_id")
+    found = near_dedup.likely_in(rows, wanted.union(wanted))
+    assert found.columns == rows.columns
+    assert wanted.join(found, "doc_id", "left_anti").isEmpty()
+    assert found.count() < wanted.count() + 0.05 * rows.count()
+    # The rows stay in the tasks that read them.
+    assert found.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_parts_of_different_sets_are_found_once(spark):
+    rng = random.Random(6)
+    rows = [(rng.randrange(900), rng.randrange(4)) for _ in range(1500)] + [(1000, k % 50) for k in range(400)]
+    sets: dict[int, set[int]] = {}
+    for key, name in rows:
+        sets.setdefault(key, set()).add(name)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = near_dedup.shared_parts(spark.createDataFrame([(name, key) for key, name in rows], "set long, key long")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted((r["key"], r["set"]) for r in found) == sorted((key, name) for key, names in sets.items() if len(names) > 1 for name in names)
+
+
 def test_repeated_passages_match_brute_force(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     first: dict[bytes, int] = {}
